@@ -70,3 +70,18 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def require_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure reliable checkpoints have a shared folder; return it.
+
+    Uses ``spark.checkpoint.dir`` when the SparkContext has no folder yet.
+    """
+    sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+    sc.setCheckpointDir(root)
+    return root
