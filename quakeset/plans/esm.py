@@ -99,6 +99,7 @@ def backfill(joined: DataFrame) -> DataFrame:
         "start_time": start,
         "region": F.lit(0).cast("bigint"),
         "source_error": source_error,
+        "start_time_error": F.when(times.unparseable(start_txt, start), F.lit("bad_source_value")),
     }
     for comp in ("h1", "h2"):
         low = H.own_number(comp, "LOW_CUT_FREQUENCY_HZ")
