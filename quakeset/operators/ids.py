@@ -1,9 +1,10 @@
 """Dense record ids without a global single-partition window.
 
-Rows are range-partitioned and sorted by the id order, the layout is pinned
-with a reliable ``checkpoint()`` (so a retried task can never see a different
-partitioning), and each row's id is its partition's offset plus its position
-inside the partition.  The offsets come from a table with one row per
+Rows are range-partitioned and sorted by the id order and tagged with their
+(partition, position) by ``monotonically_increasing_id``; that tagged table
+is written once to the shared checkpoint folder, so a retried task can never
+see a different layout, and each row's id is its partition's offset plus its
+position inside the partition.  The offsets come from a table with one row per
 (partition, group), whose size is bounded by the number of partitions and is
 therefore safe to broadcast.
 """
@@ -13,18 +14,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import require_checkpoint_dir
+from ..session import materialize
 
 
 def assign_dense_ids(df: DataFrame, order: list[str], by: str | None = None,
                      id_col: str = "id") -> DataFrame:
     """Number rows 1..n in ``order`` (ascending, NULLs first), restarting per ``by``."""
-    require_checkpoint_dir(df.sparkSession)
     keys = ([by] if by else []) + list(order)
     sort_cols = [F.col(k).asc_nulls_first() for k in keys]
     ordered = (df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
                .withColumn("_mid", F.monotonically_increasing_id()))
-    ordered = ordered.checkpoint(eager=True)
+    ordered = materialize(ordered, "ids")
     group = [F.col(by)] if by else []
     part = F.shiftright(F.col("_mid"), 33)
     counts = ordered.groupBy(part.alias("_pid"), *group).agg(

@@ -12,7 +12,7 @@ needle needs them as candidates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .paths import base_name
@@ -20,14 +20,17 @@ from .paths import base_name
 K = 4
 
 
+def grams_of(text: Column, n: int) -> Column:
+    """All substrings of length ``n`` of ``text`` (empty when it is shorter)."""
+    starts = F.when(F.length(text) >= n, F.sequence(F.lit(1), F.length(text) - n + 1)) \
+        .otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda i: F.substring(text, i, n))
+
+
 def name_grams(files: DataFrame, k: int = K) -> DataFrame:
     """Distinct (gram, path) pairs for grams of length 1..k of each base name."""
     name = base_name(F.col("path"))
-    grams = F.array_distinct(F.flatten(F.array(*[
-        F.transform(F.sequence(F.lit(1), F.greatest(F.length(name) - n + 1, F.lit(0))),
-                    lambda i, n=n: F.substring(name, i, n))
-        for n in range(1, k + 1)])))
-    grams = F.filter(grams, lambda g: F.length(g) > 0)
+    grams = F.array_distinct(F.flatten(F.array(*[grams_of(name, n) for n in range(1, k + 1)])))
     return files.select("path", F.explode(grams).alias("gram"))
 
 
@@ -43,9 +46,7 @@ def match_needles(needles: DataFrame, files: DataFrame, k: int = K) -> DataFrame
         F.when(F.col("n_files") == 1, F.col("one_path")).alias("path"))
 
     longer = distinct.filter(F.length("needle") > k)
-    ngrams = longer.select("needle", F.explode(F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.length("needle") - k + 1),
-        lambda i: F.substring("needle", i, k)))).alias("gram"))
+    ngrams = longer.select("needle", F.explode(F.array_distinct(grams_of(F.col("needle"), k))).alias("gram"))
     rated = ngrams.join(freq.select("gram", "n_files"), "gram", "left") \
         .withColumn("n_files", F.coalesce("n_files", F.lit(0)))
     rarest = rated.groupBy("needle").agg(F.min_by("gram", F.struct("n_files", "gram")).alias("gram"),

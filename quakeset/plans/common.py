@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import contract as C
 from ..operators import checks, ids
+from ..session import materialize
 
 
 @dataclass
@@ -66,6 +67,8 @@ def finish(records: DataFrame, source: str, **kw) -> Harmonized:
     rtol = kw.pop("rtol", checks.PGA_RTOL)
     checked = checks.validate(records, rtol=rtol, **{k: v for k, v in kw.items()
                                                      if k in ("check_pga", "check_times", "check_mandatory")})
+    # every output (duplicates, metadata, rejects, summaries) derives from this one copy
+    checked = materialize(checked.drop("consensus"), f"{source}-checked")
     checked = checks.resolve_duplicates(checked)
     return Harmonized(source=source, checked=checked,
                       samples=kw.get("samples"), skipped=kw.get("skipped"),

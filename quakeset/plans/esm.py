@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import times
-from ..operators import catalogs, checks, headers as H, records as R
+from ..operators import catalogs, headers as H, paths, records as R
+from ..session import materialize
 from ..sources import decoders
 from ..sources.files import scan_archives
 from .common import Harmonized, finish
@@ -136,7 +137,6 @@ def key_domain(catalog: DataFrame, components: DataFrame) -> DataFrame:
 
 def path_keys(expanded: DataFrame) -> DataFrame:
     """Event and station ids of accepted ESM file paths (whatever their content)."""
-    from ..operators import paths
     p = F.col("path")
     k = paths.esm_keys(p)
     return expanded.filter(paths.esm_accepted(p)).select(
@@ -164,21 +164,35 @@ def bad_archives(expanded: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("value"))
 
 
-def esm_backfilled(flatfile: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(records with final fields and key checks, expanded files, normalized catalog)."""
+def esm_backfilled(flatfile: DataFrame, files: DataFrame,
+                   materialized: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(records with final fields and key checks, expanded file index, normalized catalog).
+
+    With ``materialized`` the archives are expanded and decoded once: the
+    narrow components, the path keys and the bad-archive rows are written to
+    the shared checkpoint folder and every later branch reads that copy.
+    """
     expanded = esm_files(files)
+    if materialized:
+        index = materialize(expanded.select(
+            "path", "error", paths.esm_accepted(F.col("path")).alias("accepted")), "esm-files")
+        comps = materialize(esm_components(expanded), "esm-components")
+    else:
+        index = expanded.select("path", "error", paths.esm_accepted(F.col("path")).alias("accepted"))
+        comps = esm_components(expanded)
     catalog = catalogs.normalize_esm(flatfile)
-    joined = join_catalog(esm_records(expanded), catalog)
+    recs = R.assemble_components(comps, keys=("event_id", "station_id")).withColumn("consensus", H.consensus())
+    joined = join_catalog(recs, catalog)
     recs = backfill(joined)
-    domain = key_domain(catalog, path_keys(expanded))
-    return check_key_domain(recs, domain), expanded, catalog
+    domain = key_domain(catalog, path_keys(index))
+    return check_key_domain(recs, domain), index, catalog
 
 
 def harmonize_esm(flatfile: DataFrame, files: DataFrame, rtol: float = 0.25) -> Harmonized:
     """Build checked ESM records; see ``Harmonized`` for the outputs."""
-    recs, expanded, _ = esm_backfilled(flatfile, files)
+    recs, index, _ = esm_backfilled(flatfile, files)
 
     def samples() -> DataFrame:
-        return decoders.ingest_dyna(expanded, with_samples=True).select("path", "samples")
+        return decoders.ingest_dyna(esm_files(files), with_samples=True).select("path", "samples")
 
-    return finish(recs, "esm", rtol=rtol, samples=samples, extra_rejects=bad_archives(expanded))
+    return finish(recs, "esm", rtol=rtol, samples=samples, extra_rejects=bad_archives(index))

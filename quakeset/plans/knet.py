@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import catalogs, records as R
+from ..session import materialize
 from ..sources import decoders
 from .common import Harmonized, finish
 
@@ -21,8 +22,11 @@ def knet_components(files: DataFrame) -> DataFrame:
     return decoders.ingest_knet(files)
 
 
-def knet_records(files: DataFrame) -> DataFrame:
-    return R.assemble_components(knet_components(files), keys=("event_id", "station_id", "sensor"))
+def knet_records(files: DataFrame, materialized: bool = False) -> DataFrame:
+    comps = knet_components(files)
+    if materialized:
+        comps = materialize(comps, "knet-components")
+    return R.assemble_components(comps, keys=("event_id", "station_id", "sensor"))
 
 
 def catalog_matches(catalog: DataFrame, keys: list[str]) -> DataFrame:
@@ -50,7 +54,7 @@ def knet_catalog(flatfile: DataFrame, sites: DataFrame) -> DataFrame:
 def harmonize_knet(flatfile: DataFrame, sites: DataFrame, files: DataFrame,
                    rtol: float = 0.25) -> Harmonized:
     """Build checked K-NET records; see ``Harmonized`` for the outputs."""
-    joined = join_catalog(knet_records(files), knet_catalog(flatfile, sites))
+    joined = join_catalog(knet_records(files, materialized=True), knet_catalog(flatfile, sites))
     station = F.when(F.col("sensor") != "", F.concat("station_id", F.lit("_"), "sensor")) \
         .otherwise(F.col("station_id"))
     row_fields = [c for c in joined.schema["_row"].dataType.names]

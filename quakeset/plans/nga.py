@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..operators import catalogs, records as R
 from ..operators.paths import nga_anchor
+from ..session import materialize
 from ..sources import decoders
 from .common import Harmonized, finish
 
@@ -21,8 +22,10 @@ class DuplicateRSNError(ValueError):
     pass
 
 
-def nga_records(files: DataFrame) -> DataFrame:
+def nga_records(files: DataFrame, materialized: bool = False) -> DataFrame:
     comps = decoders.ingest_at2(files)
+    if materialized:
+        comps = materialize(comps, "nga-components")
     return R.nga_records(R.match_nga_siblings(files), comps)
 
 
@@ -47,7 +50,7 @@ def harmonize_nga(flatfile: DataFrame, files: DataFrame, rtol: float = 0.25,
     """Build checked NGA records; raises ``DuplicateRSNError`` on a repeated RSN."""
     if check_rsn:
         check_unique_rsn(flatfile)
-    recs = nga_records(files)
+    recs = materialize(nga_records(files, materialized=True), "nga-records")
     catalog = catalogs.normalize_nga(flatfile).filter(F.col("rsn").isNotNull())
     joined = recs.join(catalog, "rsn", "inner")
     skipped = recs.join(catalog.select("rsn"), "rsn", "left_anti")

@@ -36,12 +36,12 @@ GROUP BY ROLLUP (dataset, year)
 
 EVENT_STATION_SUMMARY = """
 WITH ev AS (
-  SELECT dataset, event_id, arg_min(event_latitude, id) AS event_latitude,
-         arg_min(event_longitude, id) AS event_longitude, arg_min(magnitude, id) AS magnitude
+  SELECT dataset, event_id, first(event_latitude ORDER BY id) AS event_latitude,
+         first(event_longitude ORDER BY id) AS event_longitude, first(magnitude ORDER BY id) AS magnitude
   FROM archive_metadata WHERE event_id IS NOT NULL GROUP BY dataset, event_id),
 st AS (
-  SELECT dataset, event_id, station_id, arg_min(station_latitude, id) AS station_latitude,
-         arg_min(station_longitude, id) AS station_longitude,
+  SELECT dataset, event_id, station_id, first(station_latitude ORDER BY id) AS station_latitude,
+         first(station_longitude ORDER BY id) AS station_longitude,
          CAST(sum(coalesce(length(available_components), 0)) AS BIGINT) AS n_waveforms
   FROM archive_metadata WHERE event_id IS NOT NULL AND station_id IS NOT NULL
   GROUP BY dataset, event_id, station_id)

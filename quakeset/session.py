@@ -85,3 +85,16 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     sc.setCheckpointDir(root)
     return root
+
+
+def materialize(df, name: str):
+    """Write ``df`` once under the shared checkpoint folder and read it back.
+
+    Cuts the lineage (a lost executor never replays the upstream plan) and
+    lets several branches of a job share one computation of ``df``.
+    """
+    spark = df.sparkSession
+    root = require_checkpoint_dir(spark)
+    path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
