@@ -73,6 +73,30 @@ def harmonize_all_sources(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def harmonize_custom_source(spark: SparkSession, root: str) -> DataFrame:
+    """K-NET files through a user-style adapter: path rules, column map and a Python reader."""
+    from .adapter import Adapter, harmonize, knet_text_reader
+
+    def catalog(flat: DataFrame) -> DataFrame:
+        cat = knet.knet_catalog(flat, _t(spark, root, "knet_sites"))
+        return cat.withColumnRenamed("station_code", "station_id")
+
+    def keys(p):
+        k = paths.knet_keys(p)
+        return {"record_key": k["record_key"], "component": k["component"],
+                "event_id": k["event_id"], "station_id": k["station_id"], "sensor": k["sensor"]}
+
+    def add_sensor(recs: DataFrame) -> DataFrame:
+        sid = F.when(F.col("sensor") != "", F.concat("station_id", F.lit("_"), "sensor")).otherwise(F.col("station_id"))
+        return recs.withColumn("station_id", sid)
+
+    adapter = Adapter(name="knet-custom", accept=paths.knet_accepted, keys=keys, catalog=catalog,
+                      join_keys=("event_id", "station_id"), join_policy="required",
+                      read_waveform=knet_text_reader, post_process=add_sensor)
+    h = harmonize(adapter, _t(spark, root, "knet_flatfile"), _t(spark, root, "knet_files"))
+    return _metadata(h)
+
+
 def harmonize_rejects_esm(spark: SparkSession, root: str) -> DataFrame:
     return esm_job(spark, root).rejects
 

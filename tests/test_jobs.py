@@ -69,3 +69,9 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == b
+
+
+def test_custom_adapter_with_python_reader_equals_builtin_knet(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    assert sorted(runs.harmonize_custom_source(spark, root).collect()) == \
+        sorted(runs.harmonize_knet(spark, root).collect())
