@@ -1,6 +1,8 @@
-"""Reference SQL (DuckDB dialect) for the archive reports, over a view ``archive_metadata``.
+"""Reference SQL (DuckDB dialect) for the jobs whose result plain SQL can state.
 
-Used by the tests to check the Spark reports against an independent engine.
+The SQL runs over views named like the archive tables (``archive_metadata``,
+``esm_flatfile``, ``knet_flatfile``, ``knet_sites``, ``nga_flatfile``) and is
+used by the tests to check the Spark jobs against an independent engine.
 """
 
 COUNT_EVENTS = """
@@ -57,3 +59,84 @@ ORACLES = {
     "records_rollup": RECORDS_ROLLUP,
     "event_station_summary": EVENT_STATION_SUMMARY,
 }
+
+ASSIGN_RECORD_IDS = """
+SELECT dataset, id, event_id, station_id,
+       CAST(row_number() OVER (PARTITION BY dataset ORDER BY event_id NULLS FIRST,
+                               station_id NULLS FIRST, id) AS BIGINT) AS new_id
+FROM archive_metadata
+"""
+
+CHECK_MANDATORY = """
+WITH m AS (
+  SELECT dataset, id, [
+    CASE WHEN epicentral_distance IS NULL OR isnan(epicentral_distance) THEN 'epicentral_distance' END,
+    CASE WHEN event_id IS NULL THEN 'event_id' END,
+    CASE WHEN origin_time IS NULL THEN 'origin_time' END,
+    CASE WHEN origin_time_resolution IS NULL THEN 'origin_time_resolution' END,
+    CASE WHEN event_latitude IS NULL OR isnan(event_latitude) THEN 'event_latitude' END,
+    CASE WHEN event_longitude IS NULL OR isnan(event_longitude) THEN 'event_longitude' END,
+    CASE WHEN magnitude IS NULL OR isnan(magnitude) THEN 'magnitude' END,
+    CASE WHEN event_depth IS NULL OR isnan(event_depth) THEN 'event_depth' END,
+    CASE WHEN station_id IS NULL THEN 'station_id' END,
+    CASE WHEN station_latitude IS NULL OR isnan(station_latitude) THEN 'station_latitude' END,
+    CASE WHEN station_longitude IS NULL OR isnan(station_longitude) THEN 'station_longitude' END,
+    CASE WHEN available_components IS NULL THEN 'available_components' END,
+    CASE WHEN sampling_rate IS NULL THEN 'sampling_rate' END] AS f
+  FROM archive_metadata),
+c AS (SELECT dataset, id, list_filter(f, lambda x: x IS NOT NULL) AS f FROM m)
+SELECT dataset, id, f[1] AS field, CAST(len(f) AS BIGINT) AS n_missing FROM c WHERE len(f) > 0
+"""
+
+CHECK_DOMAINS = """
+WITH c AS (
+  SELECT dataset, id, coalesce(
+    CASE WHEN origin_time_resolution NOT IN ('Y','M','D','H','m','s') THEN {'field': 'origin_time_resolution', 'value': origin_time_resolution} END,
+    CASE WHEN magnitude_type NOT IN ('ML','mb','Ms','Mw','MJ','MD','Md','MV','Mv') THEN {'field': 'magnitude_type', 'value': magnitude_type} END,
+    CASE WHEN fault_type NOT IN ('Strike-Slip','Normal','Reverse','Reverse-Oblique','Normal-Oblique') THEN {'field': 'fault_type', 'value': fault_type} END,
+    CASE WHEN region NOT IN (0,1,2,3,4,5) THEN {'field': 'region', 'value': CAST(region AS VARCHAR)} END,
+    CASE WHEN filter_type NOT IN ('O','A','C') THEN {'field': 'filter_type', 'value': filter_type} END,
+    CASE WHEN available_components NOT IN ('H','HH','HV','V','HHV') THEN {'field': 'available_components', 'value': available_components} END
+  ) AS v FROM archive_metadata)
+SELECT dataset, id, v.field AS field, v.value AS value FROM c WHERE v IS NOT NULL
+"""
+
+NGA_DUPLICATE_RSN = """
+WITH r AS (SELECT TRY_CAST(trim(record_sequence_number) AS DOUBLE) AS d FROM nga_flatfile)
+SELECT CASE WHEN d = floor(d) THEN CAST(d AS BIGINT) END AS rsn, CAST(count(*) AS BIGINT) AS n
+FROM r GROUP BY 1 HAVING count(*) > 1
+"""
+
+ESM_STATION_IDS = """
+SELECT event_id, network_code || '.' || station_code || '.' || coalesce(location_code, '') || '.' || instrument_code AS station_id
+FROM esm_flatfile
+WHERE trim(event_id, ' ') <> '' AND trim(network_code, ' ') <> '' AND trim(station_code, ' ') <> ''
+  AND trim(instrument_code, ' ') <> ''
+"""
+
+CATALOG_DUPLICATE_KEYS = """
+SELECT 'esm' AS source, event_id, station_id, CAST(count(*) AS BIGINT) AS n
+FROM (""" + ESM_STATION_IDS + """) GROUP BY event_id, station_id HAVING count(*) >= 2
+UNION ALL
+SELECT 'knet', eq_code, station_code, CAST(count(*) AS BIGINT)
+FROM knet_flatfile WHERE trim(eq_code, ' ') <> '' AND trim(station_code, ' ') <> ''
+GROUP BY eq_code, station_code HAVING count(*) >= 2
+"""
+
+KNET_SITE_FLAGS = """
+SELECT coalesce(bool_or(coalesce(trim(vs30_measured, ' ') = '1', false)), false) AS has_measured,
+       coalesce(bool_or(NOT coalesce(trim(vs30_measured, ' ') = '1', false)), false) AS has_inferred,
+       coalesce(bool_or(coalesce(trim(vs30_measured, ' ') = '1', false)), false)
+         AND coalesce(bool_or(NOT coalesce(trim(vs30_measured, ' ') = '1', false)), false) AS valid
+FROM knet_sites
+"""
+
+ORACLES.update({
+    "assign_record_ids": ASSIGN_RECORD_IDS,
+    "check_mandatory": CHECK_MANDATORY,
+    "check_domains": CHECK_DOMAINS,
+    "nga_duplicate_rsn": NGA_DUPLICATE_RSN,
+    "esm_station_ids": ESM_STATION_IDS,
+    "catalog_duplicate_keys": CATALOG_DUPLICATE_KEYS,
+    "knet_site_flags": KNET_SITE_FLAGS,
+})

@@ -25,7 +25,8 @@ def rows_of(rows):
 def test_report_matches_sql(spark, data_dir, scale, name):
     root = f"{data_dir}/{scale}"
     con = duckdb.connect()
-    con.execute(f"CREATE VIEW archive_metadata AS SELECT * FROM '{root}/archive_metadata.parquet'")
+    for table in ("archive_metadata", "esm_flatfile", "knet_flatfile", "knet_sites", "nga_flatfile"):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{root}/{table}.parquet'")
     want = con.execute(report_sql.ORACLES[name]).fetchall()
     got = [tuple(r) for r in getattr(runs, name)(spark, root).collect()]
     assert rows_of(got) == rows_of(want)
