@@ -70,17 +70,17 @@ FROM archive_metadata
 CHECK_MANDATORY = """
 WITH m AS (
   SELECT dataset, id, [
-    CASE WHEN epicentral_distance IS NULL OR isnan(epicentral_distance) THEN 'epicentral_distance' END,
+    CASE WHEN epicentral_distance IS NULL OR (NOT isfinite(epicentral_distance) AND NOT isinf(epicentral_distance)) THEN 'epicentral_distance' END,
     CASE WHEN event_id IS NULL THEN 'event_id' END,
     CASE WHEN origin_time IS NULL THEN 'origin_time' END,
     CASE WHEN origin_time_resolution IS NULL THEN 'origin_time_resolution' END,
-    CASE WHEN event_latitude IS NULL OR isnan(event_latitude) THEN 'event_latitude' END,
-    CASE WHEN event_longitude IS NULL OR isnan(event_longitude) THEN 'event_longitude' END,
-    CASE WHEN magnitude IS NULL OR isnan(magnitude) THEN 'magnitude' END,
-    CASE WHEN event_depth IS NULL OR isnan(event_depth) THEN 'event_depth' END,
+    CASE WHEN event_latitude IS NULL OR (NOT isfinite(event_latitude) AND NOT isinf(event_latitude)) THEN 'event_latitude' END,
+    CASE WHEN event_longitude IS NULL OR (NOT isfinite(event_longitude) AND NOT isinf(event_longitude)) THEN 'event_longitude' END,
+    CASE WHEN magnitude IS NULL OR (NOT isfinite(magnitude) AND NOT isinf(magnitude)) THEN 'magnitude' END,
+    CASE WHEN event_depth IS NULL OR (NOT isfinite(event_depth) AND NOT isinf(event_depth)) THEN 'event_depth' END,
     CASE WHEN station_id IS NULL THEN 'station_id' END,
-    CASE WHEN station_latitude IS NULL OR isnan(station_latitude) THEN 'station_latitude' END,
-    CASE WHEN station_longitude IS NULL OR isnan(station_longitude) THEN 'station_longitude' END,
+    CASE WHEN station_latitude IS NULL OR (NOT isfinite(station_latitude) AND NOT isinf(station_latitude)) THEN 'station_latitude' END,
+    CASE WHEN station_longitude IS NULL OR (NOT isfinite(station_longitude) AND NOT isinf(station_longitude)) THEN 'station_longitude' END,
     CASE WHEN available_components IS NULL THEN 'available_components' END,
     CASE WHEN sampling_rate IS NULL THEN 'sampling_rate' END] AS f
   FROM archive_metadata),
