@@ -119,21 +119,29 @@ def time_order_ok(origin: Column, p: Column, s: Column) -> Column:
     return F.coalesce(origin < p, F.lit(True)) & F.coalesce(p < s, F.lit(True))
 
 
-def conform_errors(unknown_keys: Column | None = None, mandatory: bool = True) -> list[Column]:
-    """Per contract field, in order: invalid_value or missing_mandatory."""
-    out = []
+def conform_error(unknown_keys: Column | None = None, mandatory: bool = True) -> Column:
+    """First contract-field failure in contract order: invalid_value or missing_mandatory.
+
+    Only fields that carry a check (value lists, the two keys, mandatory
+    fields) take part, as one CASE chain, so the expression stays small.
+    """
     required = set(C.mandatory_fields()) if mandatory else set()
+    chain = None
     for f in C.FIELDS:
         if f.name == "id":
             continue
-        bad = out_of_list(f.name) if f.values else F.lit(False)
+        bad = out_of_list(f.name) if f.values else None
         if unknown_keys is not None and f.name in ("event_id", "station_id"):
-            bad = bad | F.coalesce(F.array_contains(unknown_keys, f.name), F.lit(False))
-        e = F.when(bad, error("conform", "invalid_value", f.name, F.col(f.name)))
+            known = F.coalesce(F.array_contains(unknown_keys, f.name), F.lit(False))
+            bad = known if bad is None else (bad | known)
+        steps = []
+        if bad is not None:
+            steps.append((bad, error("conform", "invalid_value", f.name, F.col(f.name))))
         if f.name in required:
-            e = e.when(missing(f.name), error("conform", "missing_mandatory", f.name))
-        out.append(e)
-    return out
+            steps.append((missing(f.name), error("conform", "missing_mandatory", f.name)))
+        for cond, err in steps:
+            chain = F.when(cond, err) if chain is None else chain.when(cond, err)
+    return chain if chain is not None else F.lit(None).cast(ERROR_TYPE)
 
 
 def validate(records: DataFrame, rtol: float = PGA_RTOL, check_pga: bool = True,
@@ -145,33 +153,35 @@ def validate(records: DataFrame, rtol: float = PGA_RTOL, check_pga: bool = True,
     ``source_error`` and ``unknown_keys``.  Adds ``available_components``,
     ``sampling_rate``, ``computed_pga`` and ``errors``.
     """
-    df = records
-    for name, dtype in (("join_status", "string"), ("source_error", "string"),
-                        ("unknown_keys", "array<string>")):
-        if name not in df.columns:
-            df = df.withColumn(name, F.lit(None).cast(dtype))
-    for f in C.FIELDS:
-        if f.name not in df.columns and f.name != "id":
-            df = df.withColumn(f.name, F.lit(None).cast(C.spark_type(f)))
-    comp_fail = R.component_failure()
-    df = df.withColumns({
-        "_comp": comp_fail,
+    have = set(records.columns)
+    extra = {n: F.lit(None).cast(t) for n, t in (("join_status", "string"), ("source_error", "string"),
+                                                ("unknown_keys", "array<string>")) if n not in have}
+    extra.update({f.name: F.lit(None).cast(C.spark_type(f)) for f in C.FIELDS
+                  if f.name not in have and f.name != "id"})
+    generated = {
+        "_comp": R.component_failure(),
         "available_components": R.available_components(),
         "sampling_rate": R.sampling_rate(R.common_dt()),
         "computed_pga": R.peaks()["pga"],
-    })
-    df = with_defaults(df)
-    join_err = F.when(F.col("join_status").isin("no_catalog_row", "ambiguous_catalog_row"),
-                      error("join", F.col("join_status")))
+    }
+    defaults = {f.name: F.coalesce(F.col(f.name), F.lit(f.default).cast(C.spark_type(f)))
+                for f in C.FIELDS if f.default is not None and f.name not in generated}
+    base = [c for c in records.columns if c not in generated and c not in defaults]
+    df = records.select(*base, *[v.alias(k) for k, v in extra.items() if k not in defaults and k not in generated],
+                        *[v.alias(k) for k, v in generated.items()],
+                        *[(F.coalesce(F.col(k) if k in have else extra[k],
+                                      F.lit(C.BY_NAME[k].default).cast(C.spark_type(C.BY_NAME[k])))).alias(k)
+                          for k in defaults])
     comp = F.col("_comp")
     errs = [
-        join_err,
-        F.when(comp == "parse_error", error("parse", "parse_error")),
-        F.when(comp == "no_waveform", error("components", "no_waveform")),
-        F.when(comp == "dt_mismatch", error("components", "dt_mismatch")),
+        F.when(F.col("join_status").isin("no_catalog_row", "ambiguous_catalog_row"),
+               error("join", F.col("join_status"))),
+        F.when(comp == "parse_error", error("parse", "parse_error"))
+         .when(comp == "no_waveform", error("components", "no_waveform"))
+         .when(comp == "dt_mismatch", error("components", "dt_mismatch")),
         F.when(F.col("source_error").isNotNull(), error("conform", "bad_source_value")),
+        conform_error(F.col("unknown_keys"), mandatory=check_mandatory),
     ]
-    errs += conform_errors(F.col("unknown_keys"), mandatory=check_mandatory)
     if check_pga:
         errs.append(F.when(~pga_ok(F.col("computed_pga"), F.col("PGA"), rtol),
                            error("checks", "pga_mismatch")))
@@ -179,7 +189,8 @@ def validate(records: DataFrame, rtol: float = PGA_RTOL, check_pga: bool = True,
         errs.append(F.when(~time_order_ok(F.col("origin_time"), F.col("p_wave_arrival_time"),
                                           F.col("s_wave_arrival_time")), error("checks", "time_order")))
     errs.append(F.when(comp == "empty_waveform", error("components", "empty_waveform")))
-    return df.withColumn("errors", F.array_compact(F.array(*[e.cast(ERROR_TYPE) for e in errs]))).drop("_comp")
+    keep = [c for c in df.columns if c != "_comp"]
+    return df.select(*keep, F.array_compact(F.array(*[e.cast(ERROR_TYPE) for e in errs])).alias("errors"))
 
 
 def resolve_duplicates(checked: DataFrame, keys: tuple[str, ...] = ("event_id", "station_id")) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import paths
+from .files import spread
 
 G = 9.80665  # standard gravity, m/s^2 per g
 
@@ -89,7 +90,7 @@ def ingest_dyna(files: DataFrame, with_samples: bool = False) -> DataFrame:
     """
     p = F.col("path")
     keys = paths.esm_keys(p)
-    df = files.filter(paths.esm_accepted(p)).withColumns(keys).filter(F.col("component").isNotNull())
+    df = spread(files.filter(paths.esm_accepted(p))).withColumns(keys).filter(F.col("component").isNotNull())
     if "error" in df.columns:  # rows of unreadable archives carry no content
         df = df.filter(F.col("error").isNull())
     text, valid = file_text(F.col("content"))
@@ -125,7 +126,7 @@ def ingest_knet(files: DataFrame, with_samples: bool = False) -> DataFrame:
     scaled by the ``Scale Factor`` a(gal)/b to m/s^2 (DC offset kept).
     """
     p = F.col("path")
-    df = files.filter(paths.knet_accepted(p)).withColumns(paths.knet_keys(p))
+    df = spread(files.filter(paths.knet_accepted(p))).withColumns(paths.knet_keys(p))
     text, valid = file_text(F.col("content"))
     df = df.select("*", text.alias("_text"), valid.alias("_valid"))
     rate_txt = F.regexp_extract("_text", r"(?m)^Sampling Freq\(Hz\)[ \t]*([^\n]*)", 1)
@@ -156,7 +157,7 @@ AT2_HEADER = r"^\s*NPTS\s*=\s*([+-]?\d+)\s*,\s*DT\s*=\s*([^\s,]+)\s*SEC"
 def ingest_at2(files: DataFrame, with_samples: bool = False) -> DataFrame:
     """Decode PEER AT2 files: three title lines, ``NPTS=, DT=`` then samples in g."""
     p = F.col("path")
-    df = files.filter(paths.nga_candidate(p)).withColumns(paths.nga_keys(p))
+    df = spread(files.filter(paths.nga_candidate(p))).withColumns(paths.nga_keys(p))
     text, valid = file_text(F.col("content"))
     df = df.select("*", F.split(text, "\n", 5).alias("_lines"), valid.alias("_valid"))
     line4 = F.get(F.col("_lines"), 3)

@@ -99,6 +99,21 @@ def _expand_batches(batches):
                 ("length", pa.int64()), ("content", pa.binary()), ("error", pa.string())]))
 
 
+def spread(df: DataFrame, target: int | None = None) -> DataFrame:
+    """Round-robin a file table over the cluster when it arrives in too few splits.
+
+    A small archive table is often a single Parquet row group, which would
+    decode every file in one task.  When the scan already yields at least as
+    many partitions as the cluster runs tasks at once (any large archive),
+    the table is left as it is and nothing is shuffled.
+    """
+    sc = df.sparkSession.sparkContext
+    want = target or sc.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
 def is_archive(path_col: str = "path"):
     return F.lower(F.col(path_col)).endswith(".zip")
 
@@ -113,10 +128,10 @@ def scan_archives(files: DataFrame) -> DataFrame:
     Only the archives go through Python (``mapInArrow``); each is opened once.
     """
     base = files.select(*FILE_COLUMNS)
-    loose = base.filter(~is_archive()).select(
+    loose = spread(base.filter(~is_archive())).select(
         "path", F.lit(None).cast("string").alias("archive"), "modified", "length", "content",
         F.lit(None).cast("string").alias("error"))
-    zips = base.filter(is_archive()).select("path", "modified", "content")
+    zips = spread(base.filter(is_archive()).select("path", "modified", "content"))
     # Ship this module's code with the task so executors need no installed copy.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     members = zips.mapInArrow(_expand_batches, archive_schema(files.schema["modified"].dataType))

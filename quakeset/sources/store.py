@@ -47,11 +47,9 @@ def waveform_rows(h, keys: DataFrame | None = None) -> DataFrame:
     The decoded samples are joined to the accepted records' file paths on
     ``path`` and pivoted back per record; the arrays are shuffled once.
     """
-    acc = h.metadata.select("record_key", "event_id", "station_id")
-    rec = h.accepted.select("record_key", *[F.col(c)["path"].alias(f"{c}_path") for c in COMPONENTS],
-                            F.col("_dt_common").alias("dt") if "_dt_common" in h.accepted.columns
-                            else F.get(F.array_compact(F.array(*[F.col(c)["dt"] for c in COMPONENTS])), 0).alias("dt"))
-    rec = rec.join(acc, "record_key")
+    rec = h.accepted.select("record_key", "event_id", "station_id",
+                            *[F.col(c)["path"].alias(f"{c}_path") for c in COMPONENTS],
+                            F.get(F.array_compact(F.array(*[F.col(c)["dt"] for c in COMPONENTS])), 0).alias("dt"))
     if keys is not None:
         rec = rec.join(keys, ["event_id", "station_id"], "left_semi")
     long = rec.select("record_key", "event_id", "station_id", "dt", F.explode(F.array(*[
