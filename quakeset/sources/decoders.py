@@ -45,20 +45,23 @@ def _numbers(tokens: Column) -> Column:
     return F.transform(tokens, lambda t: t.try_cast("double"))
 
 
-def _peak(samples: Column) -> Column:
-    return F.array_max(F.transform(samples, lambda x: F.abs(x)))
+def _magnitudes(tokens: Column) -> Column:
+    """|token| as DOUBLE per token (NULL when not a number)."""
+    return F.transform(tokens, lambda t: F.abs(t.try_cast("double")))
 
 
-def _finish(df: DataFrame, keep: list[str], with_samples: bool) -> DataFrame:
+def _finish(df: DataFrame, keep: list[str], scale, with_samples: bool) -> DataFrame:
+    """Final columns.  ``scale(x)`` maps a raw value to m/s^2 with positive factors only,
+    which is monotonic under rounding, so the peak is the scaled largest magnitude."""
     ok = F.col("_error").isNull()
     cols = [F.col(c) for c in keep] + [
         F.when(ok, F.col("_dt")).alias("dt"),
-        F.when(ok, F.size("_samples").cast("bigint")).alias("n_samples"),
-        F.when(ok, _peak(F.col("_samples"))).alias("peak"),
+        F.when(ok, F.size("_tokens").cast("bigint")).alias("n_samples"),
+        F.when(ok, scale(F.array_max("_abs"))).alias("peak"),
         F.col("_error").alias("error"),
     ]
     if with_samples:
-        cols.append(F.when(ok, F.col("_samples")).alias("samples"))
+        cols.append(F.when(ok, F.transform(_numbers(F.col("_tokens")), scale)).alias("samples"))
     return df.select(*cols)
 
 
@@ -105,15 +108,14 @@ def ingest_dyna(files: DataFrame, with_samples: bool = False) -> DataFrame:
     factor = F.when(units.isNull(), F.lit(1.0)).otherwise(F.try_element_at(unit_map, units))
     dt = F.nanvl(F.try_element_at(h, F.lit("SAMPLING_INTERVAL_S")).try_cast("double"),
                  F.lit(None).cast("double"))
-    df = df.select("*", factor.alias("_factor"), dt.alias("_dt"),
-                   _numbers(_tokens(F.col("_body"))).alias("_values"))
-    bad_token = F.exists("_values", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
+    df = df.select("*", factor.alias("_factor"), dt.alias("_dt"), _tokens(F.col("_body")).alias("_tokens"))
+    df = df.select("*", _magnitudes(F.col("_tokens")).alias("_abs"))
+    bad_token = F.exists("_abs", lambda v: v.isNull() | F.isnan(v) | (v == float("inf")))
     bad = (~F.col("_valid") | (dtype.isNotNull() & (dtype != "ACCELERATION"))
            | F.col("_factor").isNull() | F.col("_dt").isNull() | bad_token)
-    df = df.select("*", F.when(bad, F.lit("parse_error")).alias("_error"),
-                   F.transform("_values", lambda v: v * F.col("_factor")).alias("_samples"))
+    df = df.select("*", F.when(bad, F.lit("parse_error")).alias("_error"))
     keep = ["path", "record_key", "component", "event_id", "station_id", "orientation"]
-    out = _finish(df, keep + ["header"], with_samples)
+    out = _finish(df, keep + ["header"], lambda x: x * F.col("_factor"), with_samples)
     return out.withColumn("header", F.when(F.col("error").isNull(), F.col("header")))
 
 
@@ -140,13 +142,13 @@ def ingest_knet(files: DataFrame, with_samples: bool = False) -> DataFrame:
     body = F.when(memo_at > 0, F.substring("_text", memo_at + F.length(memo_line), F.lit(1 << 30)))
     df = df.select("*", (F.lit(1.0) / F.nanvl(rate, F.lit(None))).alias("_dt"),
                    a.alias("_a"), b.alias("_b"), body.alias("_body"))
-    df = df.select("*", _numbers(_tokens(F.coalesce(F.col("_body"), F.lit("")))).alias("_values"))
+    df = df.select("*", _tokens(F.coalesce(F.col("_body"), F.lit(""))).alias("_tokens"))
+    df = df.select("*", _magnitudes(F.col("_tokens")).alias("_abs"))
     bad = (~F.col("_valid") | F.col("_dt").isNull() | F.col("_a").isNull() | F.col("_b").isNull()
-           | F.col("_body").isNull() | F.exists("_values", lambda v: v.isNull()))
-    samples = F.transform("_values", lambda v: v * F.col("_a") / F.col("_b") / F.lit(100.0))
-    df = df.select("*", F.when(bad, F.lit("parse_error")).alias("_error"), samples.alias("_samples"))
+           | F.col("_body").isNull() | F.exists("_abs", lambda v: v.isNull()))
+    df = df.select("*", F.when(bad, F.lit("parse_error")).alias("_error"))
     keep = ["path", "record_key", "component", "event_id", "station_id", "orientation", "sensor"]
-    return _finish(df, keep, with_samples)
+    return _finish(df, keep, lambda x: x * F.col("_a") / F.col("_b") / F.lit(100.0), with_samples)
 
 
 # ------------------------------------------------------------------ PEER AT2
@@ -163,8 +165,8 @@ def ingest_at2(files: DataFrame, with_samples: bool = False) -> DataFrame:
     line4 = F.get(F.col("_lines"), 3)
     dt = F.nanvl(F.regexp_extract(line4, AT2_HEADER, 2).try_cast("double"), F.lit(None))
     df = df.select("*", F.when(F.coalesce(line4.rlike(AT2_HEADER), F.lit(False)), dt).alias("_dt"),
-                   _numbers(_tokens(F.coalesce(F.get(F.col("_lines"), 4), F.lit("")))).alias("_values"))
-    bad = ~F.col("_valid") | F.col("_dt").isNull() | F.exists("_values", lambda v: v.isNull())
-    df = df.select("*", F.when(bad, F.lit("parse_error")).alias("_error"),
-                   F.transform("_values", lambda v: v * F.lit(G)).alias("_samples"))
-    return _finish(df, ["path", "rsn"], with_samples)
+                   _tokens(F.coalesce(F.get(F.col("_lines"), 4), F.lit(""))).alias("_tokens"))
+    df = df.select("*", _magnitudes(F.col("_tokens")).alias("_abs"))
+    bad = ~F.col("_valid") | F.col("_dt").isNull() | F.exists("_abs", lambda v: v.isNull())
+    df = df.select("*", F.when(bad, F.lit("parse_error")).alias("_error"))
+    return _finish(df, ["path", "rsn"], lambda x: x * F.lit(G), with_samples)

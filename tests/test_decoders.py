@@ -115,3 +115,20 @@ def test_scan_archives_and_zipped_equals_loose(spark):
     comps = {r.path: r for r in decoders.ingest_dyna(scan_archives(df)).collect()}
     z, loose = comps[f"/a/EV-1.zip/{member}"], comps[f"/a/EV-1/{member}"]
     assert (z.dt, z.n_samples, z.peak, z.event_id) == (loose.dt, loose.n_samples, loose.peak, loose.event_id)
+
+
+@pytest.mark.parametrize("name", ["esm_files", "knet_files", "nga_files"])
+def test_peak_equals_largest_decoded_sample(spark, data_dir, name):
+    from pyspark.sql import functions as F
+    from quakeset.sources.files import read_table
+    files = read_table(spark, f"{data_dir}/sf0.01", name)
+    decode = {"esm_files": lambda f: decoders.ingest_dyna(scan_archives(f), with_samples=True),
+              "knet_files": lambda f: decoders.ingest_knet(f, with_samples=True),
+              "nga_files": lambda f: decoders.ingest_at2(f, with_samples=True)}[name]
+    rows = decode(files).select(
+        "peak", "n_samples", F.array_max(F.transform("samples", lambda x: F.abs(x))).alias("brute"),
+        F.size("samples").alias("size")).collect()
+    assert rows
+    for r in rows:
+        if r.peak is not None and r.peak == r.peak:
+            assert r.peak == r.brute and r.n_samples == r.size
