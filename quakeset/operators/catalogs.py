@@ -123,7 +123,7 @@ def normalize_knet(flatfile: DataFrame) -> DataFrame:
     st = times.parse_compact("new_record_start_utc")
     tp = times.parse_compact("tp_jma")
     ts = times.parse_compact("ts_jma")
-    bad = (st.isNull() | tp.isNull() | ts.isNull() | times.unparseable("origin_meta", ot))
+    bad = st.isNull() | tp.isNull() | ts.isNull()
     fc0, fc1 = to_double("fc0"), to_double("fc1")
     cols = {
         "origin_time": ot,
@@ -213,7 +213,7 @@ def nga_origin_time() -> dict[str, Column]:
 
 def nga_station_id() -> Column:
     raw = F.col("station_id_no")
-    use_seq = F.coalesce(F.trim(raw).startswith("-999"), F.lit(True))
+    use_seq = F.trim(raw).startswith("-999")
     seq = F.coalesce(to_whole("station_sequence_number").cast("string"),
                      clean_text("station_sequence_number"))
     return F.when(use_seq, F.concat(F.lit("SSN_"), seq)).otherwise(raw)
