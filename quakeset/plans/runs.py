@@ -356,10 +356,11 @@ def _esm_backfilled(spark, root):
 
 def esm_header_backfill(spark: SparkSession, root: str) -> DataFrame:
     cols = ["event_id", "station_id", "event_latitude", "event_longitude", "event_depth",
-            "station_latitude", "station_longitude", "epicentral_distance", "hypocentral_distance",
-            "vs30", "vs30measured"]
+            "station_latitude", "station_longitude", "epicentral_distance", "hypocentral_distance", "vs30"]
+    # a flag no source sets takes the contract default (true), as in the published record
     return _esm_backfilled(spark, root).select(
-        "record_key", *cols, F.when(F.col("event_id").isNull(), F.lit("missing_mandatory")).alias("error"))
+        "record_key", *cols, F.coalesce("vs30measured", F.lit(True)).alias("vs30measured"),
+        F.when(F.col("event_id").isNull(), F.lit("missing_mandatory")).alias("error"))
 
 
 def esm_header_event(spark: SparkSession, root: str) -> DataFrame:

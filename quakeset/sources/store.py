@@ -174,3 +174,32 @@ def scan_datasets(spark: SparkSession, root: str, columns: list[str] | None = No
     label = F.regexp_extract(F.url_decode(F.col("_metadata.file_path")), r"/([^/]+)/metadata/[^/]*$", 1)
     cols = columns or df.columns
     return df.select(label.alias("dataset"), *cols)
+
+
+def publish_manifest(h, dest: str, max_error_ratio: float = 0.05, after: int = 100) -> Published:
+    """Publish the manifest job: metadata as CSV and Parquet, waveforms, rejects.
+
+    Rows without all three components count as errors, as do rejected rows;
+    the run fails when errors exceed ``max_error_ratio`` once more than
+    ``after`` rows were read.  Nothing is written at the destination then.
+    """
+    spark = h.checked.sparkSession
+    require_checkpoint_dir(spark)
+    stage = scratch_folder(spark, "publish-manifest")
+    h.checked.write.mode("overwrite").parquet(f"{stage}/checked")
+    checked = spark.read.parquet(f"{stage}/checked")
+    row = checked.agg(F.count(F.lit(1)).alias("rows"),
+                      F.count_if((F.size("errors") > 0) | (F.col("n_files") < 3)).alias("errors"),
+                      F.count_if(F.size("errors") > 0).alias("rejected")).first()
+    if not template_budget(row["rows"], row["errors"], max_error_ratio, after):
+        raise BudgetExceeded(f"manifest: {row['errors']} errors in {row['rows']} rows")
+    staged = type(h)(source=h.source, checked=checked, samples=h.samples)
+    metadata_for_write(staged.metadata).write.mode("overwrite").parquet(f"{stage}/metadata")
+    meta = spark.read.parquet(f"{stage}/metadata")
+    write_waveforms(staged, f"{stage}/waveforms")
+    meta.write.mode("overwrite").parquet(f"{dest}/metadata")
+    export_metadata_csv(meta, f"{dest}/metadata_csv")
+    spark.read.parquet(f"{stage}/waveforms").write.mode("overwrite").parquet(f"{dest}/waveforms")
+    staged.rejects.write.mode("overwrite").parquet(f"{dest}/rejects")
+    return Published(dest=dest, records=row["rows"], rejected=row["rejected"],
+                     added_waveforms=spark.read.parquet(f"{dest}/waveforms").count())

@@ -43,3 +43,16 @@ def test_arrival_counts_cover_every_row(spark, data_dir):
     got = arrivals.stream_file_arrivals(spark, root)
     total = sum(runs._t(spark, root, f"{s}_files").count() for s in ("esm", "knet", "nga"))
     assert got.agg(F.sum("n_files")).first()[0] == total
+
+
+def test_manifest_publish_writes_csv(spark, data_dir, tmp_path):
+    import csv
+    import glob
+    dest = str(tmp_path / "manifest")
+    out = store.publish_manifest(runs.manifest_job(spark, f"{data_dir}/sf0.01"), dest)
+    parts = glob.glob(f"{dest}/metadata_csv/*.csv")
+    rows = [r for p in parts for r in csv.DictReader(open(p))]
+    assert len(rows) == out.records - out.rejected
+    assert all(len(r["origin_time"]) in (0, 19) and "T" in (r["origin_time"] or "T") for r in rows)
+    assert list(rows[0].keys())[:2] == ["id", "epicentral_distance"]
+    assert any(r["rupture_distance"] == "" for r in rows)
