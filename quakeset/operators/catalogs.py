@@ -175,12 +175,13 @@ def site_values(z_scale: float = 1.0) -> dict[str, Column]:
 def enrich_sites(catalog: DataFrame, sites: DataFrame, code_col: str = "station_code") -> DataFrame:
     """Attach Vs30, its flag and basin depths by exact site code (no site: flag false).
 
-    The site table is fixed-size reference data (one row per station of a
-    network), so it is broadcast after reduction to one row per code.
+    The site table is reference data (one row per station of a network); it is
+    reduced to one row per code and Spark broadcasts it when its measured size
+    is under the broadcast threshold, else it shuffles.
     """
     site = latest_sites(sites)
     site = site.select(F.col("site_code").alias(code_col), *[v.alias(k) for k, v in site_values().items()])
-    out = catalog.join(F.broadcast(site), code_col, "left")
+    out = catalog.join(site, code_col, "left")
     return out.withColumn("vs30measured", F.coalesce("vs30measured", F.lit(False)))
 
 

@@ -193,6 +193,6 @@ def harmonize_esm(flatfile: DataFrame, files: DataFrame, rtol: float = 0.25) ->
     recs, index, _ = esm_backfilled(flatfile, files)
 
     def samples() -> DataFrame:
-        return decoders.ingest_dyna(esm_files(files), with_samples=True).select("path", "samples")
+        return decoders.ingest_dyna(esm_files(files), with_samples=True).select("record_key", "path", "samples")
 
     return finish(recs, "esm", rtol=rtol, samples=samples, extra_rejects=bad_archives(index))

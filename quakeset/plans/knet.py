@@ -65,6 +65,6 @@ def harmonize_knet(flatfile: DataFrame, sites: DataFrame, files: DataFrame,
         *[F.col("_row")[c].alias(c) for c in row_fields])
 
     def samples() -> DataFrame:
-        return decoders.ingest_knet(files, with_samples=True).select("path", "samples")
+        return decoders.ingest_knet(files, with_samples=True).select("record_key", "path", "samples")
 
     return finish(recs, "knet", rtol=rtol, samples=samples)

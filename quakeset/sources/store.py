@@ -44,22 +44,33 @@ def template_budget(n_rows: int, n_errors: int, max_error_ratio: float = 0.05,
 def waveform_rows(h, keys: DataFrame | None = None) -> DataFrame:
     """``event_id, station_id, dt, h1, h2, v`` of accepted records (empty array when absent).
 
-    The decoded samples are joined to the accepted records' file paths on
-    ``path`` and pivoted back per record; the arrays are shuffled once.
+    When the decoded samples carry their ``record_key`` (files grouped by
+    path), they are joined to the accepted records on it and grouped by it,
+    so the arrays cross the network once and the grouping reuses the join's
+    partitioning.  Otherwise (NGA, whose records are matched by name) the
+    samples are joined on ``path`` first.
     """
     rec = h.accepted.select("record_key", "event_id", "station_id",
                             *[F.col(c)["path"].alias(f"{c}_path") for c in COMPONENTS],
                             F.get(F.array_compact(F.array(*[F.col(c)["dt"] for c in COMPONENTS])), 0).alias("dt"))
     if keys is not None:
         rec = rec.join(keys, ["event_id", "station_id"], "left_semi")
-    long = rec.select("record_key", "event_id", "station_id", "dt", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("component"), F.col(f"{c}_path").alias("path")) for c in COMPONENTS
-    ])).alias("m")).select("record_key", "event_id", "station_id", "dt", "m.component", "m.path") \
-        .filter(F.col("path").isNotNull())
     samples = h.samples()
-    joined = long.join(samples, "path")
+    if "record_key" in samples.columns:
+        joined = samples.select("record_key", "path", "samples").join(rec, "record_key")
+        joined = joined.withColumn("component", F.when(F.col("path") == F.col("h1_path"), "h1")
+                                   .when(F.col("path") == F.col("h2_path"), "h2")
+                                   .when(F.col("path") == F.col("v_path"), "v"))
+    else:
+        long = rec.select("record_key", F.explode(F.array(*[
+            F.struct(F.lit(c).alias("component"), F.col(f"{c}_path").alias("path")) for c in COMPONENTS
+        ])).alias("m")).select("record_key", "m.component", "m.path").filter(F.col("path").isNotNull())
+        joined = long.join(samples.select("path", "samples"), "path").join(
+            rec.select("record_key", "event_id", "station_id", "dt"), "record_key")
     empty = F.array().cast("array<double>")
-    out = joined.groupBy("record_key", "event_id", "station_id", "dt").agg(
+    out = joined.groupBy("record_key").agg(
+        F.first("event_id").alias("event_id"), F.first("station_id").alias("station_id"),
+        F.first("dt").alias("dt"),
         *[F.first(F.when(F.col("component") == c, F.col("samples")), ignorenulls=True).alias(c)
           for c in COMPONENTS])
     return out.select("event_id", "station_id", "dt",
