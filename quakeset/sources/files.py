@@ -107,6 +107,8 @@ def spread(df: DataFrame, target: int | None = None) -> DataFrame:
     many partitions as the cluster runs tasks at once (any large archive),
     the table is left as it is and nothing is shuffled.
     """
+    if df.isStreaming:  # micro-batches are sized by the source options instead
+        return df
     sc = df.sparkSession.sparkContext
     want = target or sc.defaultParallelism
     if df.rdd.getNumPartitions() >= want:
