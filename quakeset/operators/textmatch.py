@@ -27,18 +27,24 @@ def grams_of(text: Column, n: int) -> Column:
     return F.transform(starts, lambda i: F.substring(text, i, n))
 
 
-def name_grams(files: DataFrame, k: int = K) -> DataFrame:
-    """Distinct (gram, path) pairs for grams of length 1..k of each base name."""
+def name_grams(files: DataFrame, lengths: list[int]) -> DataFrame:
+    """Distinct (gram, path) pairs for grams of the given lengths of each base name."""
     name = base_name(F.col("path"))
-    grams = F.array_distinct(F.flatten(F.array(*[grams_of(name, n) for n in range(1, k + 1)])))
+    grams = F.array_distinct(F.flatten(F.array(*[grams_of(name, n) for n in lengths])))
     return files.select("path", F.explode(grams).alias("gram"))
 
 
 def match_needles(needles: DataFrame, files: DataFrame, k: int = K) -> DataFrame:
-    """For each distinct ``needle``: ``hits`` (files containing it) and ``path`` when hits == 1."""
-    grams = name_grams(files.select("path"), k)
-    freq = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n_files"), F.min("path").alias("one_path"))
+    """For each distinct ``needle``: ``hits`` (files containing it) and ``path`` when hits == 1.
+
+    Only the gram lengths that some needle needs are generated: K for the
+    long needles, plus the lengths of the short ones (at most K values).
+    """
     distinct = needles.select("needle").filter(F.col("needle").isNotNull() & (F.length("needle") > 0)).distinct()
+    short_lengths = [r[0] for r in distinct.filter(F.length("needle") <= k)
+                     .select(F.length("needle")).distinct().collect()]
+    grams = name_grams(files.select("path"), sorted(set(short_lengths) | {k}))
+    freq = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n_files"), F.min("path").alias("one_path"))
 
     short = distinct.filter(F.length("needle") <= k).join(
         freq.withColumnRenamed("gram", "needle"), "needle", "left").select(
