@@ -203,7 +203,7 @@ def resolve_duplicates(checked: DataFrame, keys: tuple[str, ...] = ("event_id",
     clean = checked.filter(F.size("errors") == 0)
     best = clean.groupBy(*keys).agg(F.min("record_key").alias("_keep_key"),
                                     F.count(F.lit(1)).alias("n_sets"))
-    out = checked.join(best, list(keys), "left")
+    out = left_join_skipping_nulls(checked, best, list(keys))
     dup = (F.size("errors") == 0) & (F.col("record_key") != F.col("_keep_key"))
     return out.withColumn(
         "errors", F.when(dup, F.array(error("dedupe", "duplicate_key").cast(ERROR_TYPE)))
@@ -211,6 +211,21 @@ def resolve_duplicates(checked: DataFrame, keys: tuple[str, ...] = ("event_id",
         "keep", F.size("errors") == 0)
 
 
+def left_join_skipping_nulls(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join on nullable keys without hashing every NULL-key row into one task.
+
+    Rows with a NULL key can never match, so they bypass the join and get
+    NULL right-side columns; only keyed rows are shuffled.
+    """
+    has_null = F.lit(False)
+    for k in keys:
+        has_null = has_null | F.col(k).isNull()
+    matched = left.filter(~has_null).join(right, keys, "left")
+    extra = [f for f in right.schema.fields if f.name not in keys]
+    unmatched = left.filter(has_null).select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
+    return matched.unionByName(unmatched)
+
+
 def rejects(checked: DataFrame) -> DataFrame:
     """One row per rejected record with its first failure."""
     first = F.get(F.col("errors"), 0)

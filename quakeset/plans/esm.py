@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import times
 from ..operators import catalogs, headers as H, paths, records as R
+from ..operators.checks import left_join_skipping_nulls
 from ..session import materialize
 from ..sources import decoders
 from ..sources.files import scan_archives
@@ -147,7 +148,7 @@ def check_key_domain(recs: DataFrame, domain: DataFrame) -> DataFrame:
     """Add ``event_known``, ``station_known`` and ``unknown_keys`` for the final ids."""
     ev = domain.filter("kind = 'event'").select(F.col("id").alias("event_id"), F.lit(True).alias("event_known"))
     st = domain.filter("kind = 'station'").select(F.col("id").alias("station_id"), F.lit(True).alias("station_known"))
-    out = recs.join(ev, "event_id", "left").join(st, "station_id", "left")
+    out = left_join_skipping_nulls(left_join_skipping_nulls(recs, ev, ["event_id"]), st, ["station_id"])
     ek = F.coalesce("event_known", F.lit(False))
     sk = F.coalesce("station_known", F.lit(False))
     unknown = F.array_compact(F.array(
