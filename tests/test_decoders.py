@@ -132,3 +132,16 @@ def test_peak_equals_largest_decoded_sample(spark, data_dir, name):
     for r in rows:
         if r.peak is not None and r.peak == r.peak:
             assert r.peak == r.brute and r.n_samples == r.size
+
+
+def test_scan_catalog_with_preamble(spark, tmp_path):
+    from quakeset.sources.catalogs import scan_catalog
+    # a made-up site table: two preamble lines, a header, one unit row to drop, then data
+    text = ("Site Database,,\nversion 1,,\nSite Code,VS30,VS30  \n-,m/s,m/s\n"
+            "ABC001,300.5,NA\nABC002,,250\n")
+    p = tmp_path / "sites.csv"
+    p.write_text(text)
+    df = scan_catalog(spark, str(p), sep=",", skip_before=2, skip_after=1)
+    assert df.columns == ["Site Code", "VS30", "VS30  "]
+    rows = sorted(tuple(r) for r in df.collect())
+    assert rows == [("ABC001", "300.5", "NA"), ("ABC002", None, "250")]

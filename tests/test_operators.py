@@ -69,3 +69,26 @@ def test_conform_schema_casts(spark):
     assert rows["E1"].filter_order == 4 and rows["E1"].field == "vs30measured"
     assert rows["E2"].field == "filter_order" and rows["E2"].vs30measured is True and rows["E2"].vs30 is None
     assert rows["E3"].filter_order == 0 and rows["E3"].vs30measured is False and rows["E3"].field == "vs30"
+
+
+def test_header_consensus_matches_brute_force(spark, data_dir):
+    from quakeset.plans import runs
+    root = f"{data_dir}/sf0.01"
+    comps = {r.path: r for r in runs.ingest_dyna(spark, root).collect()}
+    entries = runs.esm_headers(spark, root).collect()
+    per_file = {}
+    for e in entries:
+        per_file.setdefault(e.path, {})[e.key] = e.value
+    by_record = {}
+    for path, c in comps.items():
+        by_record.setdefault(c.record_key, []).append((path, c.error))
+    want = set()
+    for rk, files in by_record.items():
+        if any(err is not None for _, err in files):
+            continue
+        maps = [per_file.get(p, {}) for p, _ in files]
+        for k, v in maps[0].items():
+            if all(m.get(k) == v for m in maps):
+                want.add((rk, k, v))
+    got = {(r.record_key, r.key, r.value) for r in runs.header_consensus_esm(spark, root).collect()}
+    assert got == want and got
