@@ -140,3 +140,55 @@ ORACLES.update({
     "catalog_duplicate_keys": CATALOG_DUPLICATE_KEYS,
     "knet_site_flags": KNET_SITE_FLAGS,
 })
+
+# A catalog cell as a number: NULL when blank, a missing-value token, not a number, or NaN.
+_NUM = ("CASE WHEN trim({c}, ' ') IN ('', 'NA', 'N/A', 'NaN', 'null') THEN NULL "
+        "ELSE nullif(TRY_CAST(trim({c}, ' ') AS DOUBLE), 'NaN'::DOUBLE) END")
+_PRESENT = "(trim({c}, ' ') NOT IN ('', 'NA', 'N/A', 'NaN', 'null'))"
+_ESM_KEYED = ("FROM esm_flatfile WHERE trim(event_id, ' ') <> '' AND trim(network_code, ' ') <> '' "
+              "AND trim(station_code, ' ') <> '' AND trim(instrument_code, ' ') <> ''")
+_SID = "network_code || '.' || station_code || '.' || coalesce(location_code, '') || '.' || instrument_code"
+
+ESM_MAGNITUDE = f"""
+SELECT event_id, {_SID} AS station_id,
+       coalesce({_NUM.format(c='EMEC_Mw')}, {_NUM.format(c='Mw')}, {_NUM.format(c='Ms')},
+                {_NUM.format(c='ML')}) AS magnitude,
+       CASE WHEN {_NUM.format(c='EMEC_Mw')} IS NOT NULL THEN 'Mw'
+            WHEN {_NUM.format(c='Mw')} IS NOT NULL THEN 'Mw'
+            WHEN {_NUM.format(c='Ms')} IS NOT NULL THEN 'Ms'
+            WHEN {_NUM.format(c='ML')} IS NOT NULL THEN 'ML' END AS magnitude_type
+{_ESM_KEYED}
+"""
+
+ESM_FAULT_VS30 = f"""
+SELECT event_id, {_SID} AS station_id,
+       CASE fm_type_code WHEN 'SS' THEN 'Strike-Slip' WHEN 'NF' THEN 'Normal'
+                         WHEN 'TF' THEN 'Reverse' WHEN 'O' THEN 'Normal-Oblique' END AS fault_type,
+       coalesce({_NUM.format(c='vs30_m_sec')}, {_NUM.format(c='vs30_m_sec_WA')}) AS vs30,
+       CASE WHEN {_NUM.format(c='vs30_m_sec')} IS NOT NULL THEN true
+            WHEN {_NUM.format(c='vs30_m_sec_WA')} IS NOT NULL THEN false
+            ELSE coalesce({_PRESENT.format(c='vs30_meas_type')}, false) END AS vs30measured
+{_ESM_KEYED}
+"""
+
+KNET_SITE_ENRICHMENT = f"""
+WITH codes AS (SELECT DISTINCT station_code FROM knet_flatfile WHERE trim(station_code, ' ') <> ''),
+latest AS (SELECT site_code, arg_max(vs30, row_no) AS vs30, arg_max(vs30_inferred, row_no) AS vs30_inferred,
+                  arg_max(vs30_measured, row_no) AS vs30_measured, arg_max(zp1_0, row_no) AS zp1_0,
+                  arg_max(zp2_5, row_no) AS zp2_5, count(*) AS n
+           FROM (SELECT * FROM knet_sites WHERE site_code IN (SELECT station_code FROM codes)
+                 QUALIFY row_number() OVER (PARTITION BY site_code ORDER BY row_no DESC) = 1)
+           GROUP BY site_code)
+SELECT c.station_code,
+       CASE WHEN coalesce(trim(l.vs30_measured, ' ') = '1', false) THEN {_NUM.format(c='l.vs30')}
+            ELSE {_NUM.format(c='l.vs30_inferred')} END AS vs30,
+       coalesce(trim(l.vs30_measured, ' ') = '1', false) AS vs30measured,
+       {_NUM.format(c='l.zp1_0')} AS z1, {_NUM.format(c='l.zp2_5')} AS z2pt5
+FROM codes c LEFT JOIN latest l ON l.site_code = c.station_code
+"""
+
+ORACLES.update({
+    "esm_magnitude": ESM_MAGNITUDE,
+    "esm_fault_vs30": ESM_FAULT_VS30,
+    "knet_site_enrichment": KNET_SITE_ENRICHMENT,
+})
