@@ -21,10 +21,11 @@ from ..sources import decoders
 KNET_COMPONENT_COLUMNS = ("path", "record_key", "component", "dt", "n_samples", "peak", "error", "sensor")
 
 
-def file_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """Parquet file tables ``<folder>/<table>.parquet*`` read as a stream, oldest files first."""
-    path = f"{folder.rstrip('/')}/{table}.parquet"
-    schema = spark.read.parquet(path).schema
+def file_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1,
+                schema=None) -> DataFrame:
+    """Parquet files ``<folder>/<table>.parquet*`` read as a stream, oldest files first."""
+    if schema is None:
+        schema = spark.read.option("pathGlobFilter", f"{table}.parquet*").parquet(folder).schema
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .option("latestFirst", "false").option("pathGlobFilter", f"{table}.parquet*")
             .parquet(folder))
@@ -51,13 +52,23 @@ def run_to_parquet(stream: DataFrame, sink: str, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+def ingest_knet_arrivals(spark: SparkSession, folder: str, sink: str, checkpoint: str,
+                         table: str = "knet_files") -> DataFrame:
+    """Decode every K-NET file table that has landed in ``folder`` and not been seen yet.
+
+    Rerunning with the same ``checkpoint`` picks up only new files; the
+    Parquet sink's commit log keeps each row exactly once across restarts.
+    """
+    stream = knet_component_stream(file_stream(spark, folder, table))
+    run_to_parquet(stream, sink, checkpoint)
+    return spark.read.parquet(sink)
+
+
 def stream_ingest_knet_files(spark: SparkSession, root: str) -> DataFrame:
     """Decode ``knet_files`` read as a stream; the sink ends up equal to the batch decode."""
     require_checkpoint_dir(spark)
     base = scratch_folder(spark, "knet-stream")
-    stream = knet_component_stream(file_stream(spark, root, "knet_files"))
-    run_to_parquet(stream, f"{base}/components", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/components")
+    return ingest_knet_arrivals(spark, root, f"{base}/components", f"{base}/checkpoint")
 
 
 def arrival_keys(files: DataFrame, source: str) -> DataFrame:

@@ -56,3 +56,22 @@ def test_manifest_publish_writes_csv(spark, data_dir, tmp_path):
     assert all(len(r["origin_time"]) in (0, 19) and "T" in (r["origin_time"] or "T") for r in rows)
     assert list(rows[0].keys())[:2] == ["id", "epicentral_distance"]
     assert any(r["rupture_distance"] == "" for r in rows)
+
+
+def test_stream_restart_neither_repeats_nor_loses(spark, data_dir, tmp_path):
+    import pyarrow.parquet as pq
+    table = pq.read_table(f"{data_dir}/sf0.01/knet_files.parquet")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), landing / "knet_files.parquet.1")
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    first = arrivals.ingest_knet_arrivals(spark, str(landing), sink, ckpt).count()
+    assert 0 < first <= half
+    pq.write_table(table.slice(half), landing / "knet_files.parquet.2")
+    out = arrivals.ingest_knet_arrivals(spark, str(landing), sink, ckpt)
+    again = arrivals.ingest_knet_arrivals(spark, str(landing), sink, ckpt)
+    rows = sorted(again.collect())
+    assert sorted(out.collect()) == rows
+    assert len({r.path for r in rows}) == len(rows)
+    assert rows == sorted(runs.ingest_knet(spark, f"{data_dir}/sf0.01").collect())
