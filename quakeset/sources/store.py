@@ -214,3 +214,13 @@ def publish_manifest(h, dest: str, max_error_ratio: float = 0.05, after: int = 1
     staged.rejects.write.mode("overwrite").parquet(f"{dest}/rejects")
     return Published(dest=dest, records=row["rows"], rejected=row["rejected"],
                      added_waveforms=spark.read.parquet(f"{dest}/waveforms").count())
+
+
+def publish_archive(jobs: dict, root: str, mode: str = "rebuild") -> dict[str, Published]:
+    """Publish several source jobs as ``<root>/<dataset>/{metadata,waveforms,rejects,contract}``.
+
+    ``jobs`` maps a dataset name to its ``Harmonized`` result.  Each dataset
+    keeps its own ids and rejects; ``scan_datasets(root)`` reads the metadata
+    back as one table labelled by dataset.
+    """
+    return {name: publish(h, f"{root.rstrip('/')}/{name}", mode=mode) for name, h in jobs.items()}

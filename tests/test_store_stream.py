@@ -75,3 +75,14 @@ def test_stream_restart_neither_repeats_nor_loses(spark, data_dir, tmp_path):
     assert sorted(out.collect()) == rows
     assert len({r.path for r in rows}) == len(rows)
     assert rows == sorted(runs.ingest_knet(spark, f"{data_dir}/sf0.01").collect())
+
+
+def test_archive_round_trip_labels_datasets(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.01"
+    out = str(tmp_path / "archive")
+    store.publish_archive({"knet": runs.knet_job(spark, root), "ngawest2": runs.nga_job(spark, root)}, out)
+    back = store.scan_datasets(spark, out)
+    got = sorted(tuple(r) for r in back.collect())
+    want = sorted(tuple(r) for r in runs.harmonize_all_sources(spark, root)
+                  .filter("dataset IN ('knet', 'ngawest2')").collect())
+    assert got == want
