@@ -29,6 +29,15 @@ KNET_MAGNITUDE_TYPES = {"J": "MJ", "D": "MD", "d": "Md", "V": "MV", "v": "Mv",
 ESM_MAGNITUDES = (("EMEC_Mw", "Mw"), ("Mw", "Mw"), ("Ms", "Ms"), ("ML", "ML"))
 
 
+def map_columns(df: DataFrame, mapping: dict[str, str | None]) -> DataFrame:
+    """Keep the listed columns, renaming those that have a target name.
+
+    Names are matched exactly (backticked), so provider headers with dots,
+    spaces or trailing blanks need no cleaning first.
+    """
+    return df.select(*[F.col(f"`{src}`").alias(dst or src) for src, dst in mapping.items()])
+
+
 def lookup(mapping: dict, key: Column) -> Column:
     m = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
     return F.try_element_at(m, key)

@@ -6,7 +6,8 @@ An ``Adapter`` describes a source as data plus a few functions:
 * ``keys``     - path -> columns ``record_key``, ``component`` ('h1', 'h2' or
   'v') and the join keys, all derived from the path
 * ``catalog``  - catalog DataFrame -> contract-named columns plus the join keys
-  (and optionally ``source_error``)
+  (and optionally ``source_error``); ``column_map`` (source -> contract name,
+  or None to keep a helper column) is applied first when given
 * ``join_policy`` - 'required' (exactly one row), 'optional' (zero rows keep
   the record) or 'inner' (records without a row are skipped)
 * a decoder: either ``decoder`` (files -> ``path, dt, n_samples, peak,
@@ -32,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import records as R
+from ..operators.catalogs import map_columns
 from .common import Harmonized, finish
 
 METRICS_SCHEMA = T.StructType([
@@ -51,6 +53,7 @@ class Adapter:
     decoder: Callable[[DataFrame], DataFrame] | None = None
     read_waveform: Callable[[str, bytes], tuple[float, Sequence[float]]] | None = None
     post_process: Callable[[DataFrame], DataFrame] | None = None
+    column_map: dict[str, str | None] | None = None
     rtol: float = 0.25
 
 
@@ -94,6 +97,8 @@ def harmonize(adapter: Adapter, catalog: DataFrame, files: DataFrame) -> Harmoni
     keyed = accepted.select("path", *[v.alias(k) for k, v in key_cols.items()])
     comps = keyed.join(metrics, "path", "left").filter(F.col("component").isNotNull())
     recs = R.assemble_components(comps, keys=tuple(carried))
+    if adapter.column_map:
+        catalog = map_columns(catalog, adapter.column_map)
     cat = adapter.catalog(catalog)
     fields = [c for c in cat.columns if c not in adapter.join_keys]
     matches = cat.groupBy(*adapter.join_keys).agg(F.count(F.lit(1)).alias("n_rows"),

@@ -77,6 +77,9 @@ def harmonize_custom_source(spark: SparkSession, root: str) -> DataFrame:
     """K-NET files through a user-style adapter: path rules, column map and a Python reader."""
     from .adapter import Adapter, harmonize, knet_text_reader
 
+    # provider column -> name used below (None keeps the name)
+    column_map = {c: None for c in _t(spark, root, "knet_flatfile").columns}
+
     def catalog(flat: DataFrame) -> DataFrame:
         cat = knet.knet_catalog(flat, _t(spark, root, "knet_sites"))
         return cat.withColumnRenamed("station_code", "station_id")
@@ -92,7 +95,7 @@ def harmonize_custom_source(spark: SparkSession, root: str) -> DataFrame:
 
     adapter = Adapter(name="knet-custom", accept=paths.knet_accepted, keys=keys, catalog=catalog,
                       join_keys=("event_id", "station_id"), join_policy="required",
-                      read_waveform=knet_text_reader, post_process=add_sensor)
+                      read_waveform=knet_text_reader, post_process=add_sensor, column_map=column_map)
     h = harmonize(adapter, _t(spark, root, "knet_flatfile"), _t(spark, root, "knet_files"))
     return _metadata(h)
 

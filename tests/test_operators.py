@@ -92,3 +92,10 @@ def test_header_consensus_matches_brute_force(spark, data_dir):
                 want.add((rk, k, v))
     got = {(r.record_key, r.key, r.value) for r in runs.header_consensus_esm(spark, root).collect()}
     assert got == want and got
+
+
+def test_map_columns_keeps_and_renames_exact_names(spark):
+    from quakeset.operators.catalogs import map_columns
+    df = spark.createDataFrame([("a", "b", "c")], "`evLat._Meta` string, `VS30  ` string, extra string")
+    out = map_columns(df, {"evLat._Meta": "event_latitude", "VS30  ": None})
+    assert out.columns == ["event_latitude", "VS30  "] and out.first()[0] == "a"
