@@ -21,6 +21,28 @@ EC8_VS30 = {"A": 900.0, "B": 580.0, "C": 270.0, "D": 150.0, "E": 100.0}
 FAULT_TYPES = ("Strike-Slip", "Normal", "Reverse", "Reverse-Oblique", "Normal-Oblique")
 
 
+# Header keys the ESM job reads: agreed values first, then per-component values.
+USED_KEYS = (
+    "EVENT_ID", "NETWORK", "STATION_CODE", "LOCATION", "INSTRUMENT",
+    "EVENT_LATITUDE_DEGREE", "EVENT_LONGITUDE_DEGREE", "EVENT_DEPTH_KM",
+    "STATION_LATITUDE_DEGREE", "STATION_LONGITUDE_DEGREE", "EPICENTRAL_DISTANCE_KM",
+    "VS30_M/S", "SITE_CLASSIFICATION_EC8", "MAGNITUDE_W", "MAGNITUDE_L", "FOCAL_MECHANISM",
+    "EVENT_DATE_YYYYMMDD", "EVENT_TIME_HHMMSS", "FILTER_TYPE", "FILTER_ORDER",
+    "DATE_TIME_FIRST_SAMPLE_YYYYMMDD_HHMMSS",
+    "PGA_CM/S^2", "LOW_CUT_FREQUENCY_HZ", "HIGH_CUT_FREQUENCY_HZ",
+)
+
+
+def keep_used_keys(components: DataFrame) -> DataFrame:
+    """Drop header entries the job never reads, before components are shuffled.
+
+    Agreement on a key depends only on that key's values, so the consensus of
+    every kept key is unchanged.
+    """
+    used = F.array(*[F.lit(k) for k in USED_KEYS])
+    return components.withColumn("header", F.map_filter("header", lambda k, v: F.array_contains(used, k)))
+
+
 def present_components() -> Column:
     return F.array_compact(F.array(*[F.col(c) for c in COMPONENTS]))
 

@@ -177,10 +177,10 @@ def esm_backfilled(flatfile: DataFrame, files: DataFrame,
     if materialized:
         index = materialize(expanded.select(
             "path", "error", paths.esm_accepted(F.col("path")).alias("accepted")), "esm-files")
-        comps = materialize(esm_components(expanded), "esm-components")
+        comps = materialize(H.keep_used_keys(esm_components(expanded)), "esm-components")
     else:
         index = expanded.select("path", "error", paths.esm_accepted(F.col("path")).alias("accepted"))
-        comps = esm_components(expanded)
+        comps = H.keep_used_keys(esm_components(expanded))
     catalog = catalogs.normalize_esm(flatfile)
     recs = R.assemble_components(comps, keys=("event_id", "station_id")).withColumn("consensus", H.consensus())
     joined = join_catalog(recs, catalog)
