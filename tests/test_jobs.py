@@ -75,3 +75,15 @@ def test_custom_adapter_with_python_reader_equals_builtin_knet(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     assert sorted(runs.harmonize_custom_source(spark, root).collect()) == \
         sorted(runs.harmonize_knet(spark, root).collect())
+
+
+@pytest.mark.parametrize("job", ["harmonize_esm", "harmonize_nga"])
+def test_other_sources_do_not_depend_on_partitioning(spark, data_dir, job):
+    root = f"{data_dir}/sf0.01"
+    a = sorted(getattr(runs, job)(spark, root).collect())
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        b = sorted(getattr(runs, job)(spark, root).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert a == b

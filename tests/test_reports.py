@@ -58,3 +58,28 @@ def test_approx_distinct_within_five_percent(spark, data_dir):
     for r in runs.approx_distinct_stations(spark, root).collect():
         s, e = exact[r.dataset]
         assert abs(r.n_stations - s) <= 0.05 * s and abs(r.n_events - e) <= 0.05 * e
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_pga_percentiles_are_members_near_their_rank(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
+    con = duckdb.connect()
+    rows = con.execute(
+        f"SELECT floor(magnitude * 2) / 2 AS bin, PGA FROM '{root}/archive_metadata.parquet' "
+        "WHERE magnitude IS NOT NULL AND PGA IS NOT NULL AND isfinite(magnitude) AND isfinite(PGA) AND PGA > 0"
+    ).fetchall()
+    bins = {}
+    for b, v in rows:
+        bins.setdefault(b, []).append(v)
+    got = runs.pga_percentiles_by_magnitude(spark, root).collect()
+    assert {r.bin for r in got} == set(bins)
+    for r in got:
+        vals = sorted(bins[r.bin])
+        assert r.n == len(vals)
+        for q, est in ((0.5, r.p50), (0.9, r.p90)):
+            assert est in vals
+            lo = vals.index(est) + 1
+            hi = len(vals) - vals[::-1].index(est)
+            # some rank of the estimate lies within 0.01 of q (or it is the value nearest q)
+            fractions = [k / len(vals) for k in range(lo, hi + 1)]
+            assert min(abs(f - q) for f in fractions) <= max(0.01, 1 / len(vals))
