@@ -174,13 +174,12 @@ def esm_backfilled(flatfile: DataFrame, files: DataFrame,
     the shared checkpoint folder and every later branch reads that copy.
     """
     expanded = esm_files(files)
+    # one pass over the expanded archive serves the file index and the components
+    decoded = H.keep_used_keys(decoders.ingest_dyna(expanded, keep_all=True))
     if materialized:
-        index = materialize(expanded.select(
-            "path", "error", paths.esm_accepted(F.col("path")).alias("accepted")), "esm-files")
-        comps = materialize(H.keep_used_keys(esm_components(expanded)), "esm-components")
-    else:
-        index = expanded.select("path", "error", paths.esm_accepted(F.col("path")).alias("accepted"))
-        comps = H.keep_used_keys(esm_components(expanded))
+        decoded = materialize(decoded, "esm-decoded")
+    index = decoded.select("path", F.col("archive_error").alias("error"), "accepted")
+    comps = decoded.filter("decoded").drop("accepted", "archive_error", "decoded")
     catalog = catalogs.normalize_esm(flatfile)
     recs = R.assemble_components(comps, keys=("event_id", "station_id")).withColumn("consensus", H.consensus())
     joined = join_catalog(recs, catalog)

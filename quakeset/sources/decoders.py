@@ -84,18 +84,25 @@ def esm_header_map(head: Column) -> Column:
     return F.map_from_entries(kept)
 
 
-def ingest_dyna(files: DataFrame, with_samples: bool = False) -> DataFrame:
+def ingest_dyna(files: DataFrame, with_samples: bool = False, keep_all: bool = False) -> DataFrame:
     """Decode ESM ASCII accelerograms (loose files and archive members alike).
 
     Keeps files whose extension starts with ``.ASC`` and whose orientation
     letter is N, E or Z.  Header lines run up to the first line without a
     colon; every later whitespace-separated token must be a finite number.
+    With ``keep_all`` every input row stays, flagged by ``decoded`` (and
+    ``accepted`` for the name rule), so one pass over an expanded archive
+    serves both the file index and the components.
     """
     p = F.col("path")
     keys = paths.esm_keys(p)
-    df = spread(files.filter(paths.esm_accepted(p))).withColumns(keys).filter(F.col("component").isNotNull())
-    if "error" in df.columns:  # rows of unreadable archives carry no content
-        df = df.filter(F.col("error").isNull())
+    archive_error = F.col("error") if "error" in files.columns else F.lit(None).cast("string")
+    df = files.select("*", paths.esm_accepted(p).alias("accepted"), archive_error.alias("archive_error"))
+    df = spread(df).withColumns(keys)
+    use = F.col("accepted") & F.col("component").isNotNull() & F.col("archive_error").isNull()
+    df = df.withColumn("decoded", use)
+    if not keep_all:
+        df = df.filter("decoded")
     text, valid = file_text(F.col("content"))
     df = df.select("*", text.alias("_text"), valid.alias("_valid"))
     df = df.select("*", F.regexp_extract("_text", HEADER_BLOCK, 1).alias("_head"))
@@ -115,7 +122,13 @@ def ingest_dyna(files: DataFrame, with_samples: bool = False) -> DataFrame:
            | F.col("_factor").isNull() | F.col("_dt").isNull() | bad_token)
     df = df.select("*", F.when(bad, F.lit("parse_error")).alias("_error"))
     keep = ["path", "record_key", "component", "event_id", "station_id", "orientation"]
+    if keep_all:
+        keep += ["accepted", "archive_error", "decoded"]
     out = _finish(df, keep + ["header"], lambda x: x * F.col("_factor"), with_samples)
+    if keep_all:
+        gate = F.col("decoded")
+        out = out.select(*[F.when(gate, F.col(c)).alias(c) if c in ("dt", "n_samples", "peak", "error", "header")
+                           else F.col(c) for c in out.columns])
     return out.withColumn("header", F.when(F.col("error").isNull(), F.col("header")))
 
 
