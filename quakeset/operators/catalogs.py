@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import times
-from ..functions.values import (clean_text, first_present, present, to_bool, to_double,
+from ..functions.values import (clean_text, first_present, present, to_double,
                                 to_double_no_sentinel, to_whole)
 from ..sources.decoders import G
 

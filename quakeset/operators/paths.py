@@ -55,7 +55,7 @@ def esm_accepted(path: Column) -> Column:
 
 
 def knet_accepted(path: Column) -> Column:
-    return base_name(path).rlike(KNET_EXTENSION + "")
+    return base_name(path).rlike(KNET_EXTENSION)
 
 
 def nga_candidate(path: Column) -> Column:

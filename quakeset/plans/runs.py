@@ -258,9 +258,10 @@ def _all_records(spark, root) -> DataFrame:
     nga_recs, skipped = _nga_records_all(spark, root)
     parts.append(nga_recs)
     # union over the shared file fields (ESM structs also carry the header map)
-    cols = lambda df: [F.col("record_key")] + [
-        F.col(c).dropFields("header").alias(c) if "header" in df.schema[c].dataType.names else F.col(c)
-        for c in R.COMPONENTS]
+    def cols(df: DataFrame) -> list:
+        return [F.col("record_key")] + [
+            F.col(c).dropFields("header").alias(c) if "header" in df.schema[c].dataType.names else F.col(c)
+            for c in R.COMPONENTS]
     out = parts[0].select(*cols(parts[0]))
     for p in parts[1:]:
         out = out.unionByName(p.select(*cols(p)))
