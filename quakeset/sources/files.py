@@ -11,6 +11,7 @@ from __future__ import annotations
 import io
 import sys
 import zipfile
+from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -99,19 +100,41 @@ def _expand_batches(batches):
                 ("length", pa.int64()), ("content", pa.binary()), ("error", pa.string())]))
 
 
+def _row_groups(files: list[str]) -> int | None:
+    """Row groups of a few local Parquet files, from their footers; None when unreadable."""
+    try:
+        import pyarrow.parquet as pq
+        total = 0
+        for f in files:
+            url = urlparse(f)
+            if url.scheme not in ("", "file"):
+                return None
+            total += pq.ParquetFile(unquote(url.path)).metadata.num_row_groups
+        return total
+    except Exception:  # remote or non-Parquet input: fall back to the split count
+        return None
+
+
 def spread(df: DataFrame, target: int | None = None) -> DataFrame:
     """Round-robin a file table over the cluster when it arrives in too few splits.
 
     A small archive table is often a single Parquet row group, which would
-    decode every file in one task.  When the scan already yields at least as
-    many partitions as the cluster runs tasks at once (any large archive),
-    the table is left as it is and nothing is shuffled.
+    decode every file in one task.  The usable parallelism is the split
+    count, or, when the table comes from fewer files than the cluster runs
+    tasks at once, the row groups of those files (a bounded footer read).
+    A large archive already has enough splits and is never reshuffled.
     """
     if df.isStreaming:  # micro-batches are sized by the source options instead
         return df
     sc = df.sparkSession.sparkContext
     want = target or sc.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
+    usable = df.rdd.getNumPartitions()
+    inputs = df.inputFiles()
+    if 0 < len(inputs) < want:
+        groups = _row_groups(inputs)
+        if groups is not None:
+            usable = min(usable, groups)
+    if usable >= want:
         return df
     return df.repartition(want)
 
