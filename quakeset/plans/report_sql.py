@@ -192,3 +192,30 @@ ORACLES.update({
     "esm_fault_vs30": ESM_FAULT_VS30,
     "knet_site_enrichment": KNET_SITE_ENRICHMENT,
 })
+
+# A catalog cell as a whole number ('1015.0' counts), NULL otherwise.
+_WHOLE = ("CASE WHEN {n} = floor({n}) AND abs({n}) < 9e18 THEN CAST({n} AS BIGINT) END")
+
+NGA_ORIGIN_TIME = f"""
+WITH p AS (
+  SELECT {_WHOLE.format(n=_NUM.format(c='record_sequence_number'))} AS rsn,
+         {_WHOLE.format(n=_NUM.format(c='eq_year'))} AS y,
+         {_WHOLE.format(n=_NUM.format(c='mody'))} AS mody,
+         {_WHOLE.format(n=_NUM.format(c='hrmn'))} AS hrmn
+  FROM nga_flatfile),
+t AS (
+  SELECT rsn, hrmn IS NULL OR hrmn = -999 AS no_time,
+         CASE WHEN y IS NOT NULL AND mody IS NOT NULL AND mody <> -999 AND mody >= 0
+                   AND (hrmn IS NULL OR hrmn = -999 OR (hrmn >= 0 AND hrmn % 100 < 60))
+              THEN TRY(make_timestamp(y, mody // 100, mody % 100,
+                                      CASE WHEN hrmn IS NULL OR hrmn = -999 THEN 0 ELSE hrmn // 100 END,
+                                      CASE WHEN hrmn IS NULL OR hrmn = -999 THEN 0 ELSE hrmn % 100 END, 0.0))
+         END AS ts
+  FROM p)
+SELECT rsn, ts AS origin_time,
+       CASE WHEN ts IS NULL THEN NULL WHEN no_time THEN 'D' ELSE 'm' END AS origin_time_resolution,
+       CASE WHEN ts IS NULL THEN 'bad_source_value' END AS error
+FROM t
+"""
+
+ORACLES["nga_origin_time"] = NGA_ORIGIN_TIME
