@@ -219,3 +219,21 @@ FROM t
 """
 
 ORACLES["nga_origin_time"] = NGA_ORIGIN_TIME
+
+
+def _corner(code: str, suffix: str) -> str:
+    """The value of the last channel among U, V, W whose code is ``code``."""
+    branches = " ".join(f"WHEN trim({ch}_channel_code, ' ') = '{code}' THEN {_NUM.format(c=f'{ch}_{suffix}')}"
+                        for ch in ("W", "V", "U"))
+    return f"CASE {branches} END"
+
+
+ESM_CORNER_FREQUENCIES = f"""
+SELECT event_id, {_SID} AS station_id,
+       {_corner('N', 'hp')} AS lower_cutoff_frequency_h1, {_corner('E', 'hp')} AS lower_cutoff_frequency_h2,
+       {_corner('N', 'lp')} AS upper_cutoff_frequency_h1, {_corner('E', 'lp')} AS upper_cutoff_frequency_h2,
+       {_corner('N', 'hp')} AS lowest_usable_frequency_h1, {_corner('E', 'hp')} AS lowest_usable_frequency_h2
+{_ESM_KEYED}
+"""
+
+ORACLES["esm_corner_frequencies"] = ESM_CORNER_FREQUENCIES
