@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from .values import clean_text, col_
 
 # ISO date-time: 'T' or space between date and time, optional fraction.
-ISO_DATETIME = r"^(\d{4})-(\d{1,2})-(\d{1,2})[T ](\d{1,2}):(\d{1,2}):(\d{1,2}(?:\.\d{1,9})?)$"
+ISO_DATETIME = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2}(?:\.\d{1,9})?)$"
 # Compact date-time yyyyMMddHHmmss.
 COMPACT_DATETIME = r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})(\d{2})$"
 # yyyyMMdd_HHmmss with an optional fraction of a second.

@@ -237,3 +237,21 @@ SELECT event_id, {_SID} AS station_id,
 """
 
 ORACLES["esm_corner_frequencies"] = ESM_CORNER_FREQUENCIES
+
+# ISO date-time accepted by the catalog parsers: 'T' or space, optional fraction.
+_ISO = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+
+ESM_CATALOG_PGA_TIME = f"""
+WITH k AS (
+  SELECT event_id, {_SID} AS station_id, {_NUM.format(c='rotD50_pga')} AS pga,
+         CASE WHEN regexp_full_match(trim(event_time, ' '), '{_ISO}')
+              THEN TRY_CAST(replace(trim(event_time, ' '), 'T', ' ') AS TIMESTAMP) END AS ot,
+         coalesce({_PRESENT.format(c='event_time')}, false) AS present
+  {_ESM_KEYED})
+SELECT event_id, station_id, abs(pga) / 100.0 AS PGA, ot AS origin_time,
+       CASE WHEN ot IS NOT NULL THEN 's' END AS origin_time_resolution,
+       CASE WHEN present AND ot IS NULL THEN 'bad_source_value' END AS error
+FROM k
+"""
+
+ORACLES["esm_catalog_pga_time"] = ESM_CATALOG_PGA_TIME
