@@ -119,6 +119,8 @@ class SecretFormats:
             return  # too few to learn a format: nothing is added to the fixed patterns
         self.secret, self.plain = (FormatAutomaton([s for k, s in enumerate(strings) if k % 3])
                                    for strings in (credentials, ordinary))
+        likely = sorted(self.secret.likelihood(s) for s in credentials[::3])
+        self.least = likely[len(likely) // 100] - 0.25
         good = sorted(self.excess(s) for s in credentials[::3])
         bad = sorted(self.excess(s) for s in ordinary[::3])
         # the margin lets one in a hundred ordinary strings pass at most, and asks for no more than needed
@@ -129,7 +131,9 @@ class SecretFormats:
         return self.secret.likelihood(string) - self.plain.likelihood(string)
 
     def matches(self, string: str) -> bool:
-        return self.secret is not None and self.excess(string) >= self.margin
+        """Whether a string is as likely as the learned credentials, and more so than as an ordinary string."""
+        return (self.secret is not None and self.secret.likelihood(string) >= self.least
+                and self.excess(string) >= self.margin)
 
 
 def learn_formats(docs: DataFrame, text_column: str = "text", limit: int = 3000) -> SecretFormats:

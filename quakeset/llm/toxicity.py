@@ -19,6 +19,8 @@ from quakeset.llm.samples import labelled_sample
 STEMS = (4, 5, 6, 7)
 #: Words per window, and bytes of the text that both dictionaries share.
 WINDOW, SHARED = 128, 8192
+#: Times as often as ordinary texts that toxic ones have what goes into their dictionary.
+LEANING = 3
 #: Codes of words that a worker remembers.
 CACHED_WORDS = 200_000
 
@@ -75,11 +77,13 @@ class ToxicityModel:
             size[bool(labels[k])] += 1
 
         def leaning(code: bytes) -> float:
-            return (toxic[code] + 0.5) / (size[True] + 1) / ((ordinary[code] + 0.5) / (size[False] + 1))
+            """How many times as often toxic texts have a code, at the low end of what the counts allow."""
+            a, b = toxic[code] + 0.5, ordinary[code] + 0.5
+            return a / (size[True] + 1) / (b / (size[False] + 1)) * np.exp(-1.6 * np.sqrt(1 / a + 1 / b))
 
         # what lies last in a dictionary is cheapest to refer to
-        own = sorted((c for c, n in toxic.items() if n >= 3 and leaning(c) > 5), key=lambda c: (toxic[c], c))
-        common = sorted((c for c in ordinary if leaning(c) <= 5), key=lambda c: (-ordinary[c], c))[:SHARED // 8]
+        own = sorted((c for c, n in toxic.items() if n >= 3 and leaning(c) > LEANING), key=lambda c: (toxic[c], c))
+        common = sorted((c for c in ordinary if leaning(c) <= LEANING), key=lambda c: (-ordinary[c], c))[:SHARED // 8]
         self.shared = b"".join(reversed(common))
         self.toxic = b"".join(own)
         judged = [k for n, k in enumerate(chosen) if not n % 3] or [0]
