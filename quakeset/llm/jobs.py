@@ -21,7 +21,7 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def tokenizer_file(folder: str | None = None) -> str:
     """Path of the byte-level BPE vocabulary in ``folder``, or else in the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def find_secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-import os
 import re
+from base64 import b64decode
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack as pack_ids
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tiktoken import Encoding
 
 #: Documents packed together by one task: enough that the few sequences left partly empty do not count.
 DOCS_PER_SHARD = 4096
@@ -19,18 +21,33 @@ DOCS_PER_SHARD = 4096
 CACHED_WORDS, CACHED_LENGTH = 400_000, 48
 
 
+#: How the byte-level vocabulary splits a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 class WordCache(dict):
-    """Token ids of words as little-endian unsigned 32-bit integers."""
+    """Token ids of words as little-endian unsigned 32-bit integers.
+
+    ``path`` names a file of byte-level ranks: one token per line in Base64,
+    and its id.  Special tokens in a text are ordinary text.
+    """
 
     def __init__(self, path: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # such strings in a text are ordinary text
+        with open(path, "rb") as lines:
+            ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.encoding = Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> bytes:
+        ids = self.encoding.encode_ordinary(text)
+        return pack_ids(f"<{len(ids)}I", *ids)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [b"".join(i.to_bytes(4, "little") for i in x.ids) for x in found]
+    def __missing__(self, word: str) -> bytes:
+        ids = self.encode(word)
+        if len(word) <= CACHED_LENGTH:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
 
 
 @lru_cache(maxsize=1)
@@ -42,32 +59,17 @@ def word_cache(path: str) -> WordCache:
 JOINED_SPACE = re.compile(r"\s ")
 
 
-def encode_texts(texts: list[str], words: WordCache) -> list[bytes]:
-    """Token ids of each text, each 4 bytes.
+def encode_text(text: str, words: WordCache) -> bytes:
+    """Token ids of a text, each 4 bytes.
 
-    The tokenizer never joins a word to the space behind it, so a text is the
+    The vocabulary never joins a word to the space behind it, so a text is the
     chain of its words, each with the space before it, and most words have
     been seen before.  Texts with runs of white space are encoded as a whole.
     """
-    if len(words) > CACHED_WORDS:
-        words.clear()
-    parts, whole, missing = [], {}, {}
-    for place, text in enumerate(texts):
-        if JOINED_SPACE.search(text) or text.startswith(" ") or text.endswith(" "):
-            whole[place] = text
-            parts.append([])
-            continue
-        first, *rest = text.split(" ")
-        spaced = [first, *(" " + word for word in rest)]
-        parts.append(spaced)
-        missing.update(dict.fromkeys(w for w in spaced if w not in words))
-    words.update(zip(missing, words.encode(list(missing))))
-    done = [b"".join(map(words.__getitem__, spaced)) for spaced in parts]
-    for place, ids in zip(whole, words.encode(list(whole.values()))):
-        done[place] = ids
-    for word in [w for w in missing if len(w) > CACHED_LENGTH]:
-        del words[word]
-    return done
+    if JOINED_SPACE.search(text) or text.startswith(" ") or text.endswith(" "):
+        return words.encode(text)
+    first, *rest = text.split(" ")
+    return words[first] + b"".join([words[" " + word] for word in rest])
 
 
 def tokenize(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0,
@@ -78,8 +80,8 @@ def tokenize(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int
     Longer documents are cut from the end, so that all pieces but the first
     are full.  Returns ``doc_id, piece, start, length, ids``: ``start`` counts
     the ids before the piece, ``ids`` holds them as little-endian unsigned
-    32-bit integers.  ``tokenizer`` is the path of a ``tokenizers`` file, which
-    every executor can read.
+    32-bit integers.  ``tokenizer`` is the path of a file of byte-level
+    ranks, which every executor can read.
     """
     id_type = docs.schema[id_column].dataType
     schema = T.StructType([T.StructField("doc_id", id_type), T.StructField("piece", T.IntegerType()),
@@ -93,8 +95,8 @@ def tokenize(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int
             for low in range(0, len(batch), 256):
                 part = batch.iloc[low:low + 256]
                 rows = []
-                for doc, ids in zip(part["doc_id"], encode_texts(part["text"].tolist(), words)):
-                    ids += end
+                for doc, text in zip(part["doc_id"], part["text"]):
+                    ids = encode_text(text, words) + end
                     total = len(ids) // 4
                     first = total % capacity or capacity
                     edges = [0, *range(first, total + 1, capacity)]
