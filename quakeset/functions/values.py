@@ -17,6 +17,10 @@ MISSING_TOKENS = ("NA", "N/A", "NaN", "null")
 SENTINELS = (-999.0, -999999.0)
 
 
+# Decimal numbers; a cast alone also takes forms such as 12d or 0x1p3.
+DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -33,8 +37,9 @@ def present(c: str | Column) -> Column:
 
 
 def to_double(c: str | Column) -> Column:
-    """Text to DOUBLE; missing, unparseable and NaN become NULL."""
-    d = clean_text(c).try_cast("double")
+    """Decimal text to DOUBLE; missing, unparseable and NaN become NULL."""
+    t = clean_text(c)
+    d = F.when(t.rlike(DECIMAL), t).try_cast("double")
     return F.nanvl(d, F.lit(None).cast("double"))
 
 

@@ -204,7 +204,7 @@ def site_flags(sites: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ NGA-West2
 
 def nga_origin_time() -> dict[str, Column]:
-    year = to_whole("eq_year")
+    year = F.nullif(to_whole("eq_year"), F.lit(-999))
     mody = to_whole("mody")
     hrmn = to_whole("hrmn")
     no_time = hrmn.isNull() | (hrmn == -999)
@@ -281,4 +281,4 @@ def normalize_nga(flatfile: DataFrame) -> DataFrame:
 def duplicate_rsn(flatfile: DataFrame) -> DataFrame:
     """Record sequence numbers that occur in two or more flatfile rows."""
     return (flatfile.select(to_whole("record_sequence_number").alias("rsn"))
-            .groupBy("rsn").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
+            .where("rsn IS NOT NULL").groupBy("rsn").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))

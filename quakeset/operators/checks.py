@@ -52,28 +52,22 @@ def cast_text(raw: Column, kind: str) -> Column:
     return clean_text(raw)
 
 
-def with_defaults(df: DataFrame) -> DataFrame:
-    """Apply the contract defaults to NULL cells of the fields present."""
-    cols = {f.name: F.coalesce(F.col(f.name), F.lit(f.default).cast(C.spark_type(f)))
-            for f in C.FIELDS if f.default is not None and f.name in df.columns}
-    return df.withColumns(cols)
-
-
 def conform_schema(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cast the contract fields present in a text table; mark the first failed cast.
 
-    Extra columns go (except ``keep``).  Null, blank or NaN take the default.
+    Extra columns go (except ``keep``).  Only null, blank and NaN take the default.
     ``error`` is 'invalid_value' and ``field`` the first contract field, in
     contract order, whose present text did not cast; that field is NULL.
     """
     present = [f for f in C.FIELDS if f.name in df.columns]
-    casted = {f.name: cast_text(F.col(f.name).cast("string"), f.kind) for f in present}
-    failed = [F.when(clean_text(F.col(f.name).cast("string")).isNotNull() & casted[f.name].isNull(),
-                     F.lit(f.name)) for f in present]
+    text = {f.name: F.trim(F.col(f.name).cast("string")) for f in present}
+    given = {n: F.coalesce((t != "") & (F.lower(t) != "nan"), F.lit(False)) for n, t in text.items()}
+    casted = {f.name: text[f.name] if f.kind not in ("float", "int", "bool", "datetime")
+              else cast_text(text[f.name], f.kind) for f in present}
+    failed = [F.when(given[f.name] & casted[f.name].isNull(), F.lit(f.name)) for f in present]
     first_failed = F.coalesce(*failed) if failed else F.lit(None).cast("string")
-    out = df.select(*keep, *[casted[f.name].alias(f.name) for f in present],
-                    first_failed.alias("field"))
-    out = with_defaults(out)
+    out = df.select(*keep, *[F.when(given[f.name], casted[f.name]).otherwise(F.lit(f.default)).cast(C.spark_type(f))
+                             .alias(f.name) for f in present], first_failed.alias("field"))
     return out.select(*keep, *[f.name for f in present],
                       F.when(F.col("field").isNotNull(), F.lit("invalid_value")).alias("error"),
                       "field")

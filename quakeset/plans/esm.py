@@ -189,8 +189,13 @@ def esm_backfilled(flatfile: DataFrame, files: DataFrame,
 
 
 def harmonize_esm(flatfile: DataFrame, files: DataFrame, rtol: float = 0.25) -> Harmonized:
-    """Build checked ESM records; see ``Harmonized`` for the outputs."""
-    recs, index, _ = esm_backfilled(flatfile, files)
+    """Build checked ESM records; see ``Harmonized`` for the outputs.
+
+    Raises ``ValueError`` when catalog and files have no station in common.
+    """
+    recs, index, catalog = esm_backfilled(flatfile, files)
+    if catalog.join(path_keys(index), "station_id", "left_semi").isEmpty():
+        raise ValueError("the catalog and the files have no station in common")
 
     def samples() -> DataFrame:
         return decoders.ingest_dyna(esm_files(files), with_samples=True).select("record_key", "path", "samples")

@@ -53,7 +53,12 @@ def knet_catalog(flatfile: DataFrame, sites: DataFrame) -> DataFrame:
 
 def harmonize_knet(flatfile: DataFrame, sites: DataFrame, files: DataFrame,
                    rtol: float = 0.25) -> Harmonized:
-    """Build checked K-NET records; see ``Harmonized`` for the outputs."""
+    """Build checked K-NET records; see ``Harmonized`` for the outputs.
+
+    Raises ``ValueError`` when the site table lacks measured or inferred Vs30 rows.
+    """
+    if not catalogs.site_flags(sites).first()["valid"]:
+        raise ValueError("the site table must hold both measured and inferred Vs30 rows")
     joined = join_catalog(knet_records(files, materialized=True), knet_catalog(flatfile, sites))
     station = F.when(F.col("sensor") != "", F.concat("station_id", F.lit("_"), "sensor")) \
         .otherwise(F.col("station_id"))

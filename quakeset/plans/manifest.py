@@ -34,7 +34,11 @@ def match_manifest_files(manifest: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def harmonize_manifest(manifest: DataFrame, files: DataFrame) -> Harmonized:
-    """Contract records of manifest rows with at least one readable component."""
+    """Contract records of manifest rows with at least one readable component.
+
+    Rows that match no file stay among the checked records and are rejected as
+    ``no_waveform``, so that the error budget counts them.
+    """
     fields = [f.name for f in C.FIELDS if f.name in manifest.columns]
     row = F.struct(*[F.col(c) for c in manifest.columns])
     keyed = manifest.select(F.xxhash64(F.to_json(row)).alias("_h"), "*")
@@ -51,14 +55,15 @@ def harmonize_manifest(manifest: DataFrame, files: DataFrame) -> Harmonized:
     comp_rows = paths.join(comps, "path", "left")
     recs = R.assemble_components(comp_rows, keys=())
     conformed = checks.conform_schema(keyed.select("record_key", *fields), keep=("record_key",))
-    joined = recs.join(conformed, "record_key", "inner")
+    joined = conformed.join(recs, "record_key", "left").withColumn("n_files", F.coalesce("n_files", F.lit(0)))
     joined = joined.withColumnRenamed("error", "_cast_error").withColumnRenamed("field", "_cast_field")
     cast_err = F.when(F.col("_cast_error").isNotNull(),
                       checks.error("conform", "invalid_value", F.col("_cast_field")))
     checked = checks.validate(joined, check_pga=False, check_times=False, check_mandatory=False)
     parse = R.component_failure() == "parse_error"
     errs = F.array_compact(F.array(
-        F.when(parse, checks.error("parse", "parse_error")).cast(checks.ERROR_TYPE),
+        F.when(parse, checks.error("parse", "parse_error"))
+         .when(F.col("n_files") == 0, checks.error("components", "no_waveform")).cast(checks.ERROR_TYPE),
         cast_err.cast(checks.ERROR_TYPE),
         *[F.when(checks.out_of_list(f.name), checks.error("conform", "invalid_value", f.name, F.col(f.name)))
           .cast(checks.ERROR_TYPE) for f in C.value_list_fields()]))

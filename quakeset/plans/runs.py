@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import catalogs, checks, headers as H, paths, records as R
-from ..sources import decoders
+from ..session import scratch_folder
+from ..sources import decoders, store
 from ..sources.files import read_table, scan_archives
 from . import esm, knet, manifest, nga, reports
 from .common import Harmonized
@@ -49,16 +50,23 @@ def _metadata(h: Harmonized) -> DataFrame:
     return h.metadata.drop("record_key")
 
 
+def _stored(spark: SparkSession, h: Harmonized) -> DataFrame:
+    """Publish a source to a fresh folder and return its stored metadata."""
+    dest = scratch_folder(spark, f"{h.source}-dataset")
+    store.publish(h, dest)
+    return spark.read.parquet(f"{dest}/metadata")
+
+
 def harmonize_knet(spark: SparkSession, root: str) -> DataFrame:
-    return _metadata(knet_job(spark, root))
+    return _stored(spark, knet_job(spark, root))
 
 
 def harmonize_esm(spark: SparkSession, root: str) -> DataFrame:
-    return _metadata(esm_job(spark, root))
+    return _stored(spark, esm_job(spark, root))
 
 
 def harmonize_nga(spark: SparkSession, root: str) -> DataFrame:
-    return _metadata(nga_job(spark, root))
+    return _stored(spark, nga_job(spark, root))
 
 
 def harmonize_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -66,11 +74,10 @@ def harmonize_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def harmonize_all_sources(spark: SparkSession, root: str) -> DataFrame:
-    out = None
-    for source, job in (("esm", esm_job), ("knet", knet_job), ("nga", nga_job)):
-        df = _metadata(job(spark, root)).select(F.lit(DATASET_NAMES[source]).alias("dataset"), "*")
-        out = df if out is None else out.unionByName(df)
-    return out
+    dest = scratch_folder(spark, "datasets")
+    store.publish_archive({DATASET_NAMES[source]: job(spark, root) for source, job in
+                           (("esm", esm_job), ("knet", knet_job), ("nga", nga_job))}, dest)
+    return store.scan_datasets(spark, dest)
 
 
 def harmonize_custom_source(spark: SparkSession, root: str) -> DataFrame:
@@ -235,12 +242,9 @@ def _knet_records(spark, root):
     return knet.knet_records(_t(spark, root, "knet_files"))
 
 
-def _nga_records_all(spark, root):
+def _nga_records(spark, root):
     files = _t(spark, root, "nga_files")
-    sib = R.match_nga_siblings(files)
-    recs = R.nga_records(sib, decoders.ingest_at2(files))
-    skipped = sib.filter("skipped").select("record_key", *[F.lit(None).alias(c) for c in R.COMPONENTS])
-    return recs.select("record_key", *R.COMPONENTS), skipped
+    return R.nga_records(R.match_nga_siblings(files), decoders.ingest_at2(files))
 
 
 def assemble_records(spark: SparkSession, root: str) -> DataFrame:
@@ -254,9 +258,8 @@ def assemble_records(spark: SparkSession, root: str) -> DataFrame:
 
 def _all_records(spark, root) -> DataFrame:
     parts = [_esm_records(spark, root).select("record_key", *R.COMPONENTS),
-             _knet_records(spark, root).select("record_key", *R.COMPONENTS)]
-    nga_recs, skipped = _nga_records_all(spark, root)
-    parts.append(nga_recs)
+             _knet_records(spark, root).select("record_key", *R.COMPONENTS),
+             _nga_records(spark, root).select("record_key", *R.COMPONENTS)]
     # union over the shared file fields (ESM structs also carry the header map)
     def cols(df: DataFrame) -> list:
         return [F.col("record_key")] + [
@@ -265,8 +268,7 @@ def _all_records(spark, root) -> DataFrame:
     out = parts[0].select(*cols(parts[0]))
     for p in parts[1:]:
         out = out.unionByName(p.select(*cols(p)))
-    typed = skipped.select("record_key", *[F.lit(None).cast(out.schema[c].dataType).alias(c) for c in R.COMPONENTS])
-    return out.unionByName(typed)
+    return out
 
 
 def check_components(spark: SparkSession, root: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Some catalogs carry lines before their header (and a row to drop after it).
 The file is read as lines; the first ``skip_before + 1 + skip_after`` lines
-(a bounded handful) are fetched to learn the column names, every line equal
-to one of them is filtered out, and the rest is parsed with ``from_csv``
+(a bounded handful) are fetched to learn the column names and left out by
+their position, and the rest is parsed with ``from_csv``
 against a positional all-string schema.  Column names are kept exactly as
 written, trailing spaces included, and can be renamed by position.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 def scan_catalog(spark: SparkSession, path: str, sep: str = ",", skip_before: int = 0,
                  skip_after: int = 0, names: list[str] | None = None) -> DataFrame:
-    """Read a delimited catalog; ``names`` replaces the header names by position."""
+    """Read a delimited catalog from one file; ``names`` replaces the header names by position."""
     lines = spark.read.text(path)
     head = [r.value for r in lines.limit(skip_before + 1 + skip_after).collect()]
     if len(head) <= skip_before:
@@ -28,6 +28,9 @@ def scan_catalog(spark: SparkSession, path: str, sep: str = ",", skip_before: in
     header = next(csv.reader(io.StringIO(head[skip_before]), delimiter=sep))
     cols = names or header
     schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(cols))])
-    body = lines.filter(~F.col("value").isin(*head) & (F.length(F.trim("value")) > 0))
+    # the first block of a file opens a partition, and ids count up from its first line
+    placed = lines.select("value", F.col("_metadata.file_block_start").alias("block"),
+                          (F.monotonically_increasing_id() % (1 << 33)).alias("place"))
+    body = placed.where(~((F.col("block") == 0) & (F.col("place") < len(head))) & (F.length(F.trim("value")) > 0))
     parsed = body.select(F.from_csv("value", schema.simpleString(), {"sep": sep}).alias("r"))
     return parsed.select(*[F.col(f"r.c{i}").alias(name) for i, name in enumerate(cols)])

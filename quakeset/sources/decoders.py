@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.values import to_double
 from ..operators import paths
-from .files import spread
 
 G = 9.80665  # standard gravity, m/s^2 per g
 
@@ -41,6 +41,14 @@ def _tokens(body: Column) -> Column:
     return F.regexp_extract_all(body, F.lit(r"\S+"), 0)
 
 
+def only_numbers(body: Column) -> Column:
+    """True when a text has no character that decimal numbers lack.
+
+    A cast alone would also take the suffixes and hexadecimal forms of program text, such as ``12d``.
+    """
+    return ~F.coalesce(body, F.lit("")).rlike(r"[^0-9eE+\-.\s]")
+
+
 def _numbers(tokens: Column) -> Column:
     return F.transform(tokens, lambda t: t.try_cast("double"))
 
@@ -75,7 +83,7 @@ def esm_header_map(head: Column) -> Column:
     lines = F.filter(F.split(head, "\n"), lambda l: F.instr(l, ":") > 0)
     entries = F.transform(lines, lambda l: F.struct(
         strip(F.substring_index(l, ":", 1)).alias("key"),
-        strip(F.substring(l, F.instr(l, ":") + 1, F.lit(1 << 30))).alias("value")))
+        strip(F.substr(l, F.instr(l, ":") + 1)).alias("value")))
     keys = F.transform(entries, lambda e: e["key"])
     last = F.filter(entries, lambda e, i: ~F.exists(
         F.slice(keys, i + 2, F.greatest(F.size(keys), F.lit(1))), lambda k: k == e["key"]))
@@ -98,7 +106,7 @@ def ingest_dyna(files: DataFrame, with_samples: bool = False, keep_all: bool = F
     keys = paths.esm_keys(p)
     archive_error = F.col("error") if "error" in files.columns else F.lit(None).cast("string")
     df = files.select("*", paths.esm_accepted(p).alias("accepted"), archive_error.alias("archive_error"))
-    df = spread(df).withColumns(keys)
+    df = df.withColumns(keys)
     use = F.col("accepted") & F.col("component").isNotNull() & F.col("archive_error").isNull()
     df = df.withColumn("decoded", use)
     if not keep_all:
@@ -107,7 +115,7 @@ def ingest_dyna(files: DataFrame, with_samples: bool = False, keep_all: bool = F
     df = df.select("*", text.alias("_text"), valid.alias("_valid"))
     df = df.select("*", F.regexp_extract("_text", HEADER_BLOCK, 1).alias("_head"))
     df = df.select("*", esm_header_map(F.col("_head")).alias("header"),
-                   F.substring("_text", F.length("_head") + 1, F.lit(1 << 30)).alias("_body"))
+                   F.substr("_text", F.length("_head") + 1).alias("_body"))
     h = F.col("header")
     units = F.try_element_at(h, F.lit("UNITS"))
     dtype = F.try_element_at(h, F.lit("DATA_TYPE"))
@@ -117,7 +125,7 @@ def ingest_dyna(files: DataFrame, with_samples: bool = False, keep_all: bool = F
                  F.lit(None).cast("double"))
     df = df.select("*", factor.alias("_factor"), dt.alias("_dt"), _tokens(F.col("_body")).alias("_tokens"))
     df = df.select("*", _magnitudes(F.col("_tokens")).alias("_abs"))
-    bad_token = F.exists("_abs", lambda v: v.isNull() | F.isnan(v) | (v == float("inf")))
+    bad_token = ~only_numbers(F.col("_body")) | F.exists("_abs", lambda v: v.isNull() | F.isnan(v) | (v == float("inf")))
     bad = (~F.col("_valid") | (dtype.isNotNull() & (dtype != "ACCELERATION"))
            | F.col("_factor").isNull() | F.col("_dt").isNull() | bad_token)
     df = df.select("*", F.when(bad, F.lit("parse_error")).alias("_error"))
@@ -141,24 +149,24 @@ def ingest_knet(files: DataFrame, with_samples: bool = False) -> DataFrame:
     scaled by the ``Scale Factor`` a(gal)/b to m/s^2 (DC offset kept).
     """
     p = F.col("path")
-    df = spread(files.filter(paths.knet_accepted(p))).withColumns(paths.knet_keys(p))
+    df = files.filter(paths.knet_accepted(p)).withColumns(paths.knet_keys(p))
     text, valid = file_text(F.col("content"))
     df = df.select("*", text.alias("_text"), valid.alias("_valid"))
     rate_txt = F.regexp_extract("_text", r"(?m)^Sampling Freq\(Hz\)[ \t]*([^\n]*)", 1)
-    rate = F.regexp_replace(strip(rate_txt), r"(?i)hz$", "").try_cast("double")
+    rate = to_double(F.regexp_replace(strip(rate_txt), r"(?i)hz$", ""))
     scale_txt = strip(F.regexp_extract("_text", r"(?m)^Scale Factor[ \t]*([^\n]*)", 1))
     scale_re = r"^([^(\s]+)\s*\(gal\)\s*/\s*(\S+)$"
-    a = F.regexp_extract(scale_txt, scale_re, 1).try_cast("double")
-    b = F.regexp_extract(scale_txt, scale_re, 2).try_cast("double")
+    a = to_double(F.regexp_extract(scale_txt, scale_re, 1))
+    b = F.nullif(to_double(F.regexp_extract(scale_txt, scale_re, 2)), F.lit(0.0))
     memo_line = F.regexp_extract("_text", r"(?m)^Memo[^\n]*", 0)
     memo_at = F.regexp_instr("_text", F.lit(r"(?m)^Memo"))
-    body = F.when(memo_at > 0, F.substring("_text", memo_at + F.length(memo_line), F.lit(1 << 30)))
-    df = df.select("*", (F.lit(1.0) / F.nanvl(rate, F.lit(None))).alias("_dt"),
+    body = F.when(memo_at > 0, F.substr("_text", memo_at + F.length(memo_line)))
+    df = df.select("*", F.try_divide(F.lit(1.0), rate).alias("_dt"),
                    a.alias("_a"), b.alias("_b"), body.alias("_body"))
     df = df.select("*", _tokens(F.coalesce(F.col("_body"), F.lit(""))).alias("_tokens"))
     df = df.select("*", _magnitudes(F.col("_tokens")).alias("_abs"))
     bad = (~F.col("_valid") | F.col("_dt").isNull() | F.col("_a").isNull() | F.col("_b").isNull()
-           | F.col("_body").isNull() | F.exists("_abs", lambda v: v.isNull()))
+           | F.col("_body").isNull() | ~only_numbers(F.col("_body")) | F.exists("_abs", lambda v: v.isNull()))
     df = df.select("*", F.when(bad, F.lit("parse_error")).alias("_error"))
     keep = ["path", "record_key", "component", "event_id", "station_id", "orientation", "sensor"]
     return _finish(df, keep, lambda x: x * F.col("_a") / F.col("_b") / F.lit(100.0), with_samples)
@@ -172,7 +180,7 @@ AT2_HEADER = r"^\s*NPTS\s*=\s*([+-]?\d+)\s*,\s*DT\s*=\s*([^\s,]+)\s*SEC"
 def ingest_at2(files: DataFrame, with_samples: bool = False) -> DataFrame:
     """Decode PEER AT2 files: three title lines, ``NPTS=, DT=`` then samples in g."""
     p = F.col("path")
-    df = spread(files.filter(paths.nga_candidate(p))).withColumns(paths.nga_keys(p))
+    df = files.filter(paths.nga_candidate(p)).withColumns(paths.nga_keys(p))
     text, valid = file_text(F.col("content"))
     df = df.select("*", F.split(text, "\n", 5).alias("_lines"), valid.alias("_valid"))
     line4 = F.get(F.col("_lines"), 3)
@@ -180,6 +188,7 @@ def ingest_at2(files: DataFrame, with_samples: bool = False) -> DataFrame:
     df = df.select("*", F.when(F.coalesce(line4.rlike(AT2_HEADER), F.lit(False)), dt).alias("_dt"),
                    _tokens(F.coalesce(F.get(F.col("_lines"), 4), F.lit(""))).alias("_tokens"))
     df = df.select("*", _magnitudes(F.col("_tokens")).alias("_abs"))
-    bad = ~F.col("_valid") | F.col("_dt").isNull() | F.exists("_abs", lambda v: v.isNull())
+    bad = (~F.col("_valid") | F.col("_dt").isNull() | ~only_numbers(F.get(F.col("_lines"), 4))
+           | F.exists("_abs", lambda v: v.isNull()))
     df = df.select("*", F.when(bad, F.lit("parse_error")).alias("_error"))
     return _finish(df, ["path", "rsn"], lambda x: x * F.lit(G), with_samples)

@@ -11,7 +11,6 @@ from __future__ import annotations
 import io
 import sys
 import zipfile
-from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -22,7 +21,6 @@ from pyspark.sql import types as T
 FILE_COLUMNS = ("path", "modified", "length", "content")
 
 
-
 def archive_schema(modified_type: T.DataType) -> T.StructType:
     """Output of scan_archives: loose files pass through, zip members are added."""
     return T.StructType([
@@ -69,74 +67,44 @@ def _raw_member_name(info: zipfile.ZipInfo) -> str:
         return info.filename
 
 
+#: Unpacked bytes after which the members read so far are sent on.
+MEMBER_BATCH_BYTES = 32 << 20
+
+
+def _archive_members(path: str, data: bytes):
+    """Lists of member rows of one archive; checks every member before the first list."""
+    try:
+        with zipfile.ZipFile(io.BytesIO(data)) as zf:
+            if zf.testzip() is not None:
+                raise zipfile.BadZipFile(path)
+            rows, size = [], 0
+            for info in zf.infolist():
+                if info.is_dir():
+                    continue
+                rows.append((f"{path}/{_raw_member_name(info)}", path, info.file_size, zf.read(info), None))
+                size += info.file_size
+                if size >= MEMBER_BATCH_BYTES:
+                    yield rows
+                    rows, size = [], 0
+            yield rows
+    except Exception:  # any damage makes the whole archive unreadable
+        yield [(path, path, None, None, "bad_archive")]
+
+
 def _expand_batches(batches):
-    """Arrow batches of zip archives -> batches of members, one archive at a time."""
+    """Arrow batches of zip archives -> bounded batches of their members."""
     for batch in batches:
-        paths = batch.column("path").to_pylist()
         modified = batch.column("modified")
         contents = batch.column("content")
-        for i, path in enumerate(paths):
-            mod = modified[i]
-            rows = []
-            try:
-                data = contents[i].as_py() or b""
-                with zipfile.ZipFile(io.BytesIO(data)) as zf:
-                    for info in zf.infolist():
-                        if info.is_dir():
-                            continue
-                        rows.append((f"{path}/{_raw_member_name(info)}", path,
-                                     info.file_size, zf.read(info), None))
-            except Exception:  # any damage makes the whole archive unreadable
-                rows = [(path, path, None, None, "bad_archive")]
-            yield pa.RecordBatch.from_arrays([
-                pa.array([r[0] for r in rows], pa.string()),
-                pa.array([r[1] for r in rows], pa.string()),
-                pa.array([mod.value] * len(rows), modified.type),
-                pa.array([r[2] for r in rows], pa.int64()),
-                pa.array([r[3] for r in rows], pa.binary()),
-                pa.array([r[4] for r in rows], pa.string()),
-            ], schema=pa.schema([
-                ("path", pa.string()), ("archive", pa.string()), ("modified", modified.type),
-                ("length", pa.int64()), ("content", pa.binary()), ("error", pa.string())]))
-
-
-def _row_groups(files: list[str]) -> int | None:
-    """Row groups of a few local Parquet files, from their footers; None when unreadable."""
-    try:
-        import pyarrow.parquet as pq
-        total = 0
-        for f in files:
-            url = urlparse(f)
-            if url.scheme not in ("", "file"):
-                return None
-            total += pq.ParquetFile(unquote(url.path)).metadata.num_row_groups
-        return total
-    except Exception:  # remote or non-Parquet input: fall back to the split count
-        return None
-
-
-def spread(df: DataFrame, target: int | None = None) -> DataFrame:
-    """Round-robin a file table over the cluster when it arrives in too few splits.
-
-    A small archive table is often a single Parquet row group, which would
-    decode every file in one task.  The usable parallelism is the split
-    count, or, when the table comes from fewer files than the cluster runs
-    tasks at once, the row groups of those files (a bounded footer read).
-    A large archive already has enough splits and is never reshuffled.
-    """
-    if df.isStreaming:  # micro-batches are sized by the source options instead
-        return df
-    sc = df.sparkSession.sparkContext
-    want = target or sc.defaultParallelism
-    usable = df.rdd.getNumPartitions()
-    inputs = df.inputFiles()
-    if 0 < len(inputs) < want:
-        groups = _row_groups(inputs)
-        if groups is not None:
-            usable = min(usable, groups)
-    if usable >= want:
-        return df
-    return df.repartition(want)
+        schema = pa.schema([("path", pa.string()), ("archive", pa.string()), ("modified", modified.type),
+                            ("length", pa.int64()), ("content", pa.binary()), ("error", pa.string())])
+        for i, path in enumerate(batch.column("path").to_pylist()):
+            for rows in _archive_members(path, contents[i].as_py() or b""):
+                names, archives, lengths, datas, errors = zip(*rows) if rows else ((),) * 5
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(names, pa.string()), pa.array(archives, pa.string()),
+                    pa.array([modified[i].value] * len(rows), modified.type), pa.array(lengths, pa.int64()),
+                    pa.array(datas, pa.binary()), pa.array(errors, pa.string())], schema=schema)
 
 
 def is_archive(path_col: str = "path"):
@@ -150,13 +118,15 @@ def scan_archives(files: DataFrame) -> DataFrame:
     ``<archive path>/<member name>``, its length the uncompressed size.  An
     archive that cannot be read gives exactly one row with ``error`` =
     'bad_archive' and no content; archives inside archives stay closed.
-    Only the archives go through Python (``mapInArrow``); each is opened once.
+    Only the archives go through Python (``mapInArrow``), a few members at a time.
+    Rows keep the partitions that the file table has; repartition a table that
+    holds many files in few row groups before passing it in.
     """
     base = files.select(*FILE_COLUMNS)
-    loose = spread(base.filter(~is_archive())).select(
+    loose = base.filter(~is_archive()).select(
         "path", F.lit(None).cast("string").alias("archive"), "modified", "length", "content",
         F.lit(None).cast("string").alias("error"))
-    zips = spread(base.filter(is_archive()).select("path", "modified", "content"))
+    zips = base.filter(is_archive()).select("path", "modified", "content")
     # Ship this module's code with the task so executors need no installed copy.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     members = zips.mapInArrow(_expand_batches, archive_schema(files.schema["modified"].dataType))

@@ -4,8 +4,9 @@ A dataset folder holds ``metadata`` (the 48 contract fields, contract kept in
 the schema's field metadata and as a ``contract`` table), ``waveforms``
 (``event_id, station_id, dt, h1, h2, v``) and ``rejects``.  Publishing first
 stages every table under the shared checkpoint folder, checks the error
-budget, and only then replaces the destination, so a failed or stopped run
-never leaves a half-written dataset and a rerun writes identical tables.
+budget, and only then replaces the tables of the destination one by one.  A run
+that fails before that leaves the destination as it was; a rerun writes
+identical tables.
 """
 
 from __future__ import annotations
@@ -84,6 +85,11 @@ def write_waveforms(h, dest: str, keys: DataFrame | None = None, mode: str = "ov
         .write.mode(mode).parquet(dest)
 
 
+def _sorted_copy(spark: SparkSession, staged: str, dest: str, mode: str) -> None:
+    """Copy staged waveforms; a task may read several files, so each sorts what it writes."""
+    spark.read.parquet(staged).sortWithinPartitions("event_id", "station_id").write.mode(mode).parquet(dest)
+
+
 def scan_waveforms(spark: SparkSession, dest: str, keys: DataFrame | None = None) -> DataFrame:
     """Read stored waveforms back, optionally only those of the given keys."""
     df = spark.read.parquet(dest)
@@ -161,11 +167,11 @@ def publish(h, dest: str, mode: str = "rebuild", min_success: float = MIN_SUCCES
         added = new_keys.count()
         if added:
             write_waveforms(staged, f"{stage}/waveforms_new", keys=new_keys)
-            spark.read.parquet(f"{stage}/waveforms_new").write.mode("append").parquet(waveforms)
+            _sorted_copy(spark, f"{stage}/waveforms_new", waveforms, "append")
     else:
         write_waveforms(staged, f"{stage}/waveforms")
         added = spark.read.parquet(f"{stage}/waveforms").count()
-        spark.read.parquet(f"{stage}/waveforms").write.mode("overwrite").parquet(waveforms)
+        _sorted_copy(spark, f"{stage}/waveforms", waveforms, "overwrite")
     spark.read.parquet(f"{stage}/metadata").write.mode("overwrite").parquet(f"{dest}/metadata")
     spark.read.parquet(f"{stage}/rejects").write.mode("overwrite").parquet(f"{dest}/rejects")
     contract_table(spark).coalesce(1).write.mode("overwrite").parquet(f"{dest}/contract")
@@ -179,12 +185,36 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def scan_datasets(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
-    """Every published ``<root>/<dataset>/metadata`` table, labelled by its dataset folder."""
-    df = spark.read.option("ignoreCorruptFiles", "true").parquet(f"{root.rstrip('/')}/*/metadata")
-    label = F.regexp_extract(F.url_decode(F.col("_metadata.file_path")), r"/([^/]+)/metadata/[^/]*$", 1)
-    cols = columns or df.columns
-    return df.select(label.alias("dataset"), *cols)
+def dataset_folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders under ``root`` that hold a ``metadata`` table."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/*/metadata")
+    found = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(target)
+    return sorted(status.getPath().getParent().getName() for status in found)
+
+
+def scan_datasets(spark: SparkSession, root: str, columns: list[str] | None = None,
+                  damaged: dict[str, str] | None = None) -> DataFrame:
+    """Every published ``<root>/<dataset>/metadata`` table, labelled by its dataset folder.
+
+    Each table is read once beforehand.  One that cannot be read whole is left
+    out whole and named in ``damaged`` with the reason; without ``damaged`` it
+    raises.
+    """
+    out = None
+    for name in dataset_folders(spark, root):
+        try:
+            df = spark.read.parquet(f"{root.rstrip('/')}/{name}/metadata")
+            df = df.select(F.lit(name).alias("dataset"), *(columns or df.columns))
+            df.write.format("noop").mode("overwrite").save()
+        except Exception as problem:
+            if damaged is None:
+                raise
+            damaged[name] = str(problem).split("\n")[0]
+            continue
+        out = df if out is None else out.unionByName(df, allowMissingColumns=True)
+    if out is None:
+        raise FileNotFoundError(f"no readable dataset under {root}")
+    return out
 
 
 def publish_manifest(h, dest: str, max_error_ratio: float = 0.05, after: int = 100) -> Published:
@@ -210,7 +240,7 @@ def publish_manifest(h, dest: str, max_error_ratio: float = 0.05, after: int = 1
     write_waveforms(staged, f"{stage}/waveforms")
     meta.write.mode("overwrite").parquet(f"{dest}/metadata")
     export_metadata_csv(meta, f"{dest}/metadata_csv")
-    spark.read.parquet(f"{stage}/waveforms").write.mode("overwrite").parquet(f"{dest}/waveforms")
+    _sorted_copy(spark, f"{stage}/waveforms", f"{dest}/waveforms", "overwrite")
     staged.rejects.write.mode("overwrite").parquet(f"{dest}/rejects")
     return Published(dest=dest, records=row["rows"], rejected=row["rejected"],
                      added_waveforms=spark.read.parquet(f"{dest}/waveforms").count())

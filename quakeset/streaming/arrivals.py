@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import paths
-from ..session import require_checkpoint_dir, scratch_folder
+from ..session import is_folder, require_checkpoint_dir, scratch_folder
 from ..sources import decoders
 
 KNET_COMPONENT_COLUMNS = ("path", "record_key", "component", "dt", "n_samples", "peak", "error", "sensor")
@@ -23,12 +23,17 @@ KNET_COMPONENT_COLUMNS = ("path", "record_key", "component", "dt", "n_samples",
 
 def file_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1,
                 schema=None) -> DataFrame:
-    """Parquet files ``<folder>/<table>.parquet*`` read as a stream, oldest files first."""
+    """A Parquet table read as a stream, oldest files first.
+
+    ``<folder>/<table>.parquet`` may be a folder of part files; else the table
+    is all files ``<table>.parquet*`` in ``folder``.
+    """
+    own = f"{folder.rstrip('/')}/{table}.parquet"
+    files, glob = (own, "*.parquet") if is_folder(spark, own) else (folder, f"{table}.parquet*")
     if schema is None:
-        schema = spark.read.option("pathGlobFilter", f"{table}.parquet*").parquet(folder).schema
+        schema = spark.read.option("pathGlobFilter", glob).parquet(files).schema
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", "false").option("pathGlobFilter", f"{table}.parquet*")
-            .parquet(folder))
+            .option("latestFirst", "false").option("pathGlobFilter", glob).parquet(files))
 
 
 def landing_stream(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
