@@ -29,9 +29,9 @@ class FormatAutomaton:
 
     The strings form a prefix tree whose states count how often they are
     reached, left by each character and ended in.  Going outwards from the
-    root, each state is merged into the first earlier state whose relative
+    root, each state is merged into the most similar earlier state whose relative
     frequencies, and those of all that follows, do not differ significantly
-    (Hoeffding's bound at level ``alpha``); otherwise it stays a state.
+    (Hoeffding's bound at level ``alpha``); where there is none, it stays a state.
     """
 
     def __init__(self, strings: Sequence[str], alpha: float = 0.05) -> None:
@@ -57,7 +57,8 @@ class FormatAutomaton:
             state = self.next[source][char][0]
             if state in kept:
                 continue
-            match = next((old for old in kept if self._compatible(old, state)), None)
+            match = min((old for old in kept if self._compatible(old, state)), default=None,
+                        key=lambda old: self._distance(old, state))
             if match is None:
                 kept.append(state)
                 border += [(state, c) for c in sorted(self.next[state])]
@@ -86,6 +87,11 @@ class FormatAutomaton:
                     pairs.append((one[0], two[0]))
         return True
 
+    def _distance(self, a: int, b: int) -> float:
+        """Sum of the differences in relative frequency of the next characters."""
+        share = [{char: count / self.reached[s] for char, (_, count) in self.next[s].items()} for s in (a, b)]
+        return sum(abs(share[0].get(c, 0) - share[1].get(c, 0)) for c in share[0].keys() | share[1].keys())
+
     def _fold(self, into: int, state: int) -> None:
         pairs = [(into, state)]
         while pairs:
@@ -123,8 +129,8 @@ class SecretFormats:
         self.least = likely[len(likely) // 100] - 0.25
         good = sorted(self.excess(s) for s in credentials[::3])
         bad = sorted(self.excess(s) for s in ordinary[::3])
-        # the margin lets one in a hundred ordinary strings pass at most, and asks for no more than needed
-        self.margin = max(0.25, (bad[int(0.99 * (len(bad) - 1))] + good[len(good) // 20]) / 2)
+        # closer to nearly all credentials than to most other strings, as some of those are unlabelled secrets
+        self.margin = max(0.25, 0.2 * bad[int(0.75 * (len(bad) - 1))] + 0.8 * good[len(good) // 20])
 
     def excess(self, string: str) -> float:
         """Mean log-likelihood ratio per character of a credential to an ordinary string."""

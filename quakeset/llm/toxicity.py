@@ -86,11 +86,12 @@ class ToxicityModel:
         common = sorted((c for c in ordinary if leaning(c) <= LEANING), key=lambda c: (-ordinary[c], c))[:SHARED // 8]
         self.shared = b"".join(reversed(common))
         self.toxic = b"".join(own)
-        judged = [k for n, k in enumerate(chosen) if not n % 3] or [0]
-        if len({bool(labels[k]) for k in judged}) < 2:
-            judged = range(len(texts))
-        self.calibration = Logistic(self.features([texts[k] for k in judged]),
-                                    np.array([labels[k] for k in judged])) if len(texts) else None
+        self.calibration = None
+        if len({bool(label) for label in labels}) == 2:
+            judged = [k for n, k in enumerate(chosen) if not n % 3]
+            if len({bool(labels[k]) for k in judged}) < 2:
+                judged = range(len(texts))
+            self.calibration = Logistic(self.features([texts[k] for k in judged]), np.array([labels[k] for k in judged]))
 
     def features(self, texts: Sequence[str], codes: WordCodes | None = None) -> np.ndarray:
         """How much shorter the toxic dictionary makes the windows of each text."""
