@@ -32,5 +32,5 @@ def scan_catalog(spark: SparkSession, path: str, sep: str = ",", skip_before: in
     placed = lines.select("value", F.col("_metadata.file_block_start").alias("block"),
                           (F.monotonically_increasing_id() % (1 << 33)).alias("place"))
     body = placed.where(~((F.col("block") == 0) & (F.col("place") < len(head))) & (F.length(F.trim("value")) > 0))
-    parsed = body.select(F.from_csv("value", schema.simpleString(), {"sep": sep}).alias("r"))
+    parsed = body.select(F.from_csv("value", schema.simpleString(), {"sep": sep, "escape": '"'}).alias("r"))
     return parsed.select(*[F.col(f"r.c{i}").alias(name) for i, name in enumerate(cols)])
