@@ -8,32 +8,41 @@ An ``Adapter`` describes a source as data plus a few functions:
 * ``catalog``  - catalog DataFrame -> contract-named columns plus the join keys
   (and optionally ``source_error``); ``column_map`` (source -> contract name,
   or None to keep a helper column) is applied first when given
+* ``csv_options`` - how ``harmonize_files`` reads the catalog: ``sep``,
+  ``skip_before``, ``skip_after`` and ``names`` of ``scan_catalog``
 * ``join_policy`` - 'required' (exactly one row), 'optional' (zero rows keep
   the record) or 'inner' (records without a row are skipped)
 * a decoder: either ``decoder`` (files -> ``path, dt, n_samples, peak,
-  error``, best written with native expressions) or ``read_waveform``, a
-  plain Python function ``(path, content) -> (dt, samples)`` that runs per
-  file inside ``mapInArrow``; raising marks the file as a parse error.
+  error, samples``, best written with native expressions) or ``read_waveform``,
+  a plain Python function ``(path, content) -> (dt, samples)`` that runs per
+  file inside ``mapInArrow``; raising marks the file as a parse error.  Samples
+  are in m/s^2
+* ``rtol`` and ``min_success`` - how far a peak may be from the catalog's PGA,
+  and the least share of accepted records with which the source is published
 
 ``harmonize`` then assembles records, joins, validates, resolves duplicates
-and numbers the accepted records exactly like the built-in sources.
+and numbers the accepted records exactly like the built-in sources; its result
+can be published like theirs.
 """
 
 from __future__ import annotations
 
 import sys
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import records as R
 from ..operators.catalogs import map_columns
+from ..sources.catalogs import scan_catalog
+from ..sources.files import only_files, scan_files
+from ..sources.store import MIN_SUCCESS_RATIO
 from .common import Harmonized, finish
 
 METRICS_SCHEMA = T.StructType([
@@ -55,33 +64,35 @@ class Adapter:
     post_process: Callable[[DataFrame], DataFrame] | None = None
     column_map: dict[str, str | None] | None = None
     rtol: float = 0.25
+    min_success: float = MIN_SUCCESS_RATIO
+    csv_options: dict = field(default_factory=dict)
 
 
-def python_decoder(read_waveform: Callable[[str, bytes], tuple[float, Sequence[float]]]):
-    """Wrap a per-file Python reader into an Arrow-batched ``files -> metrics`` decoder."""
+def python_decoder(read_waveform: Callable[[str, bytes], tuple[float, Sequence[float]]], with_samples: bool = False):
+    """Wrap a per-file Python reader into an Arrow-batched decoder of files."""
+    types = [("path", pa.string()), ("dt", pa.float64()), ("n_samples", pa.int64()), ("peak", pa.float64()),
+             ("error", pa.string())] + [("samples", pa.list_(pa.float64()))] * with_samples
 
     def run(batches):
         for batch in batches:
             paths = batch.column("path").to_pylist()
             contents = batch.column("content")
-            out = {"path": [], "dt": [], "n_samples": [], "peak": [], "error": []}
+            rows = []
             for i, path in enumerate(paths):
                 try:
                     dt, samples = read_waveform(path, contents[i].as_py() or b"")
                     arr = np.asarray(samples, dtype=float)
-                    vals = (float(dt), int(arr.size), float(np.max(np.abs(arr))) if arr.size else None, None)
+                    vals = (float(dt), int(arr.size), float(np.max(np.abs(arr))) if arr.size else None, None, arr)
                 except Exception:  # a reader that cannot read the file marks it unreadable
-                    vals = (None, None, None, "parse_error")
-                out["path"].append(path)
-                for k, v in zip(("dt", "n_samples", "peak", "error"), vals):
-                    out[k].append(v)
-            yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-                ("path", pa.string()), ("dt", pa.float64()), ("n_samples", pa.int64()),
-                ("peak", pa.float64()), ("error", pa.string())]))
+                    vals = (None, None, None, "parse_error", None)
+                rows.append((path, *vals))
+            yield pa.RecordBatch.from_arrays([pa.array([row[k] for row in rows], kind)
+                                              for k, (_, kind) in enumerate(types)], schema=pa.schema(types))
 
     def decode(files: DataFrame) -> DataFrame:
         cloudpickle.register_pickle_by_value(sys.modules[__name__])
-        return files.select("path", "content").mapInArrow(run, METRICS_SCHEMA)
+        schema = METRICS_SCHEMA.simpleString()[len("struct<"):-1] + ", samples array<double>" * with_samples
+        return files.select("path", "content").mapInArrow(run, schema)
 
     return decode
 
@@ -95,7 +106,7 @@ def harmonize(adapter: Adapter, catalog: DataFrame, files: DataFrame) -> Harmoni
     key_cols = adapter.keys(p)
     carried = [k for k in key_cols if k not in ("record_key", "component")]
     keyed = accepted.select("path", *[v.alias(k) for k, v in key_cols.items()])
-    comps = keyed.join(metrics, "path", "left").filter(F.col("component").isNotNull())
+    comps = keyed.join(metrics.drop("samples"), "path", "left").filter(F.col("component").isNotNull())
     recs = R.assemble_components(comps, keys=tuple(carried))
     if adapter.column_map:
         catalog = map_columns(catalog, adapter.column_map)
@@ -113,7 +124,18 @@ def harmonize(adapter: Adapter, catalog: DataFrame, files: DataFrame) -> Harmoni
                         status.alias("join_status"), *[F.col("_row")[c].alias(c) for c in fields])
     if adapter.post_process is not None:
         out = adapter.post_process(out)
-    return finish(out, adapter.name, rtol=adapter.rtol)
+
+    def samples(wanted: DataFrame | None = None) -> DataFrame:
+        read = adapter.decoder or python_decoder(adapter.read_waveform, with_samples=True)
+        return read(only_files(accepted, wanted).select("path", "content")).select(
+            key_cols["record_key"].alias("record_key"), "path", "samples")
+
+    return finish(out, adapter.name, rtol=adapter.rtol, samples=samples, min_success=adapter.min_success)
+
+
+def harmonize_files(spark: SparkSession, adapter: Adapter, catalog: str, folder: str) -> Harmonized:
+    """Run a user-defined source from its delimited catalog and its folder of waveform files."""
+    return harmonize(adapter, scan_catalog(spark, catalog, **adapter.csv_options), scan_files(spark, folder))
 
 
 # ------------------------------------------------------------------ an example reader

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from .. import contract as C
 from ..operators import checks, ids
 from ..session import materialize
+from ..sources.store import MIN_SUCCESS_RATIO
 
 
 @dataclass
@@ -24,14 +25,16 @@ class Harmonized:
 
     ``checked`` has one row per record with its ``errors``; ``metadata`` the
     accepted records in contract order with ids; ``rejects`` the first
-    failure of every rejected record; ``samples`` decodes the files of given
-    paths into ``(path, samples)`` for the waveform store.
+    failure of every rejected record; ``samples`` decodes all files, or those whose
+    ``path`` is in a given table, into ``(path, samples)`` for the waveform
+    store.  Publishing needs a share of at least ``min_success`` accepted records.
     """
     source: str
     checked: DataFrame
-    samples: Callable[[], DataFrame] | None = None
+    samples: Callable[[DataFrame | None], DataFrame] | None = None
     skipped: DataFrame | None = None
     extra_rejects: DataFrame | None = None
+    min_success: float = MIN_SUCCESS_RATIO
     _metadata: DataFrame | None = field(default=None, repr=False)
 
     @property
@@ -72,4 +75,5 @@ def finish(records: DataFrame, source: str, **kw) -> Harmonized:
     checked = checks.resolve_duplicates(checked)
     return Harmonized(source=source, checked=checked,
                       samples=kw.get("samples"), skipped=kw.get("skipped"),
-                      extra_rejects=kw.get("extra_rejects"))
+                      extra_rejects=kw.get("extra_rejects"),
+                      min_success=kw.get("min_success", MIN_SUCCESS_RATIO))

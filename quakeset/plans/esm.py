@@ -17,7 +17,7 @@ from ..operators import catalogs, headers as H, paths, records as R
 from ..operators.checks import left_join_skipping_nulls
 from ..session import materialize
 from ..sources import decoders
-from ..sources.files import scan_archives
+from ..sources.files import only_files, scan_archives
 from .common import Harmonized, finish
 from .knet import catalog_matches
 
@@ -197,7 +197,10 @@ def harmonize_esm(flatfile: DataFrame, files: DataFrame, rtol: float = 0.25) ->
     if catalog.join(path_keys(index), "station_id", "left_semi").isEmpty():
         raise ValueError("the catalog and the files have no station in common")
 
-    def samples() -> DataFrame:
-        return decoders.ingest_dyna(esm_files(files), with_samples=True).select("record_key", "path", "samples")
+    def samples(wanted: DataFrame | None = None) -> DataFrame:
+        archives = None if wanted is None else wanted.select(F.explode(F.array(
+            "path", F.regexp_extract("path", r"(?i)^(.*?\.zip)/", 1))).alias("path"))
+        members = only_files(esm_files(only_files(files, archives)), wanted)
+        return decoders.ingest_dyna(members, with_samples=True).select("record_key", "path", "samples")
 
     return finish(recs, "esm", rtol=rtol, samples=samples, extra_rejects=bad_archives(index))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..operators import catalogs, records as R
 from ..session import materialize
 from ..sources import decoders
+from ..sources.files import only_files
 from .common import Harmonized, finish
 
 
@@ -69,7 +70,7 @@ def harmonize_knet(flatfile: DataFrame, sites: DataFrame, files: DataFrame,
         "event_id", station.alias("station_id"),
         *[F.col("_row")[c].alias(c) for c in row_fields])
 
-    def samples() -> DataFrame:
-        return decoders.ingest_knet(files, with_samples=True).select("record_key", "path", "samples")
+    def samples(wanted: DataFrame | None = None) -> DataFrame:
+        return decoders.ingest_knet(only_files(files, wanted), with_samples=True).select("record_key", "path", "samples")
 
     return finish(recs, "knet", rtol=rtol, samples=samples)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from .. import contract as C
 from ..operators import checks, records as R, textmatch
 from ..sources import decoders
+from ..sources.files import only_files
 from .common import Harmonized
 
 NEEDLES = {"h1": "fpath_h1", "h2": "fpath_h2", "v": "fpath_v"}
@@ -69,8 +70,8 @@ def harmonize_manifest(manifest: DataFrame, files: DataFrame) -> Harmonized:
           .cast(checks.ERROR_TYPE) for f in C.value_list_fields()]))
     checked = checked.withColumn("errors", errs).withColumn("keep", F.size("errors") == 0)
 
-    def samples() -> DataFrame:
-        return decoders.ingest_knet(files, with_samples=True).select("path", "samples")
+    def samples(wanted: DataFrame | None = None) -> DataFrame:
+        return decoders.ingest_knet(only_files(files, wanted), with_samples=True).select("path", "samples")
 
     return Harmonized(source="manifest", checked=checked, samples=samples)
 

@@ -15,6 +15,7 @@ from ..operators import catalogs, records as R
 from ..operators.paths import nga_anchor
 from ..session import materialize
 from ..sources import decoders
+from ..sources.files import only_files
 from .common import Harmonized, finish
 
 
@@ -55,7 +56,7 @@ def harmonize_nga(flatfile: DataFrame, files: DataFrame, rtol: float = 0.25,
     joined = recs.join(catalog, "rsn", "inner")
     skipped = recs.join(catalog.select("rsn"), "rsn", "left_anti")
 
-    def samples() -> DataFrame:
-        return decoders.ingest_at2(files, with_samples=True).select("path", "samples")
+    def samples(wanted: DataFrame | None = None) -> DataFrame:
+        return decoders.ingest_at2(only_files(files, wanted), with_samples=True).select("path", "samples")
 
     return finish(joined, "nga", rtol=rtol, samples=samples, skipped=skipped)

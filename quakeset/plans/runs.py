@@ -103,8 +103,7 @@ def harmonize_custom_source(spark: SparkSession, root: str) -> DataFrame:
     adapter = Adapter(name="knet-custom", accept=paths.knet_accepted, keys=keys, catalog=catalog,
                       join_keys=("event_id", "station_id"), join_policy="required",
                       read_waveform=knet_text_reader, post_process=add_sensor, column_map=column_map)
-    h = harmonize(adapter, _t(spark, root, "knet_flatfile"), _t(spark, root, "knet_files"))
-    return _metadata(h)
+    return _stored(spark, harmonize(adapter, _t(spark, root, "knet_flatfile"), _t(spark, root, "knet_files")))
 
 
 def harmonize_rejects_esm(spark: SparkSession, root: str) -> DataFrame:
@@ -163,8 +162,9 @@ def incremental_update_esm(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_waveforms_esm(spark: SparkSession, root: str) -> DataFrame:
-    from ..sources.store import waveform_rows
-    return waveform_rows(esm_job(spark, root))
+    dest = scratch_folder(spark, "esm-waveforms")
+    store.write_waveforms(esm_job(spark, root), dest)
+    return store.scan_waveforms(spark, dest)
 
 
 def read_back_waveforms(spark: SparkSession, root: str) -> DataFrame:

@@ -107,6 +107,11 @@ def _expand_batches(batches):
                     pa.array(datas, pa.binary()), pa.array(errors, pa.string())], schema=schema)
 
 
+def only_files(files: DataFrame, wanted: DataFrame | None) -> DataFrame:
+    """The files whose ``path`` is in ``wanted``; all of them where that is None."""
+    return files if wanted is None else files.join(wanted.select("path"), "path", "left_semi")
+
+
 def is_archive(path_col: str = "path"):
     return F.lower(F.col(path_col)).endswith(".zip")
 

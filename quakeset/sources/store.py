@@ -3,10 +3,10 @@
 A dataset folder holds ``metadata`` (the 48 contract fields, contract kept in
 the schema's field metadata and as a ``contract`` table), ``waveforms``
 (``event_id, station_id, dt, h1, h2, v``) and ``rejects``.  Publishing first
-stages every table under the shared checkpoint folder, checks the error
-budget, and only then replaces the tables of the destination one by one.  A run
-that fails before that leaves the destination as it was; a rerun writes
-identical tables.
+stages the checked records under the shared checkpoint folder and checks the
+error budget, and only then writes the tables of the destination one by one.
+Waveforms are written once, unless they replace older ones: those stay until
+the new ones are staged.  A rerun writes identical tables.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import contract as C
-from ..session import require_checkpoint_dir, scratch_folder
+from ..session import materialize, require_checkpoint_dir, scratch_folder
 
 MIN_SUCCESS_RATIO = 0.01
 COMPONENTS = ("h1", "h2", "v")
@@ -56,7 +56,8 @@ def waveform_rows(h, keys: DataFrame | None = None) -> DataFrame:
                             F.get(F.array_compact(F.array(*[F.col(c)["dt"] for c in COMPONENTS])), 0).alias("dt"))
     if keys is not None:
         rec = rec.join(keys, ["event_id", "station_id"], "left_semi")
-    samples = h.samples()
+    wanted = None if keys is None else rec.select(F.explode(F.array(*[f"{c}_path" for c in COMPONENTS])).alias("path"))
+    samples = h.samples(wanted)
     if "record_key" in samples.columns:
         joined = samples.select("record_key", "path", "samples").join(rec, "record_key")
         joined = joined.withColumn("component", F.when(F.col("path") == F.col("h1_path"), "h1")
@@ -135,14 +136,14 @@ class Published:
     added_waveforms: int
 
 
-def publish(h, dest: str, mode: str = "rebuild", min_success: float = MIN_SUCCESS_RATIO) -> Published:
+def publish(h, dest: str, mode: str = "rebuild", min_success: float | None = None) -> Published:
     """Publish a harmonized source to ``dest`` (``metadata``, ``waveforms``, ``rejects``, ``contract``).
 
     ``mode`` 'rebuild' rewrites everything; 'update' rewrites the metadata and
-    rejects and appends waveforms only for keys not stored yet.  The checked
-    records are written once to the shared checkpoint folder, every table is
-    derived from that copy, the budget is checked there, and the destination
-    is touched only after all staged writes succeeded.
+    rejects and appends waveforms only for keys not stored yet, decoding no
+    other files.  The checked records are written once to the shared checkpoint
+    folder, every table is derived from that copy, and the budget (``min_success``,
+    or else that of the source) is checked there before the destination is touched.
     """
     spark = h.checked.sparkSession
     require_checkpoint_dir(spark)
@@ -152,26 +153,29 @@ def publish(h, dest: str, mode: str = "rebuild", min_success: float = MIN_SUCCES
     checked = spark.read.parquet(f"{stage}/checked")
     staged = type(h)(source=h.source, checked=checked, samples=h.samples,
                      skipped=h.skipped, extra_rejects=h.extra_rejects)
+    min_success = h.min_success if min_success is None else min_success
     row = budget(checked, min_success).first()
     if not row["publish"]:
         raise BudgetExceeded(f"{h.source}: success ratio {row['success_ratio']} below {min_success}")
     metadata = staged.metadata
     metadata_for_write(metadata).write.mode("overwrite").parquet(f"{stage}/metadata")
     staged.rejects.write.mode("overwrite").parquet(f"{stage}/rejects")
-    added = 0
     waveforms = f"{dest}/waveforms"
-    if mode == "update" and _exists(spark, waveforms):
+    complete = _exists(spark, f"{waveforms}/_SUCCESS")
+    if complete and mode == "update":
         stored = spark.read.parquet(waveforms).select("event_id", "station_id")
-        new_keys = spark.read.parquet(f"{stage}/metadata").select("event_id", "station_id") \
-            .join(stored, ["event_id", "station_id"], "left_anti")
+        new_keys = materialize(spark.read.parquet(f"{stage}/metadata").select("event_id", "station_id")
+                               .join(stored, ["event_id", "station_id"], "left_anti"), "new-keys")
         added = new_keys.count()
         if added:
-            write_waveforms(staged, f"{stage}/waveforms_new", keys=new_keys)
-            _sorted_copy(spark, f"{stage}/waveforms_new", waveforms, "append")
+            write_waveforms(staged, waveforms, keys=new_keys, mode="append")
     else:
-        write_waveforms(staged, f"{stage}/waveforms")
-        added = spark.read.parquet(f"{stage}/waveforms").count()
-        _sorted_copy(spark, f"{stage}/waveforms", waveforms, "overwrite")
+        if complete:
+            write_waveforms(staged, f"{stage}/waveforms")
+            _sorted_copy(spark, f"{stage}/waveforms", waveforms, "overwrite")
+        else:
+            write_waveforms(staged, waveforms)
+        added = spark.read.parquet(waveforms).count()
     spark.read.parquet(f"{stage}/metadata").write.mode("overwrite").parquet(f"{dest}/metadata")
     spark.read.parquet(f"{stage}/rejects").write.mode("overwrite").parquet(f"{dest}/rejects")
     contract_table(spark).coalesce(1).write.mode("overwrite").parquet(f"{dest}/contract")

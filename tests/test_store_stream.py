@@ -86,3 +86,31 @@ def test_archive_round_trip_labels_datasets(spark, data_dir, tmp_path):
     want = sorted(tuple(r) for r in runs.harmonize_all_sources(spark, root)
                   .filter("dataset IN ('knet', 'ngawest2')").collect())
     assert got == want
+
+
+def test_update_decodes_only_new_records_and_stores_their_samples(spark, data_dir, tmp_path):
+    """One stored record is taken away; the update must bring back exactly its samples."""
+    dest = str(tmp_path / "knet")
+    job = runs.knet_job(spark, f"{data_dir}/sf0.001")
+    store.publish(job, dest)
+    full = {(r.event_id, r.station_id): r for r in spark.read.parquet(f"{dest}/waveforms").collect()}
+    gone = min(full)
+    less = spark.createDataFrame([r for key, r in full.items() if key != gone], spark.read.parquet(f"{dest}/waveforms").schema)
+    less.write.mode("overwrite").parquet(f"{dest}/waveforms")
+    asked = []
+
+    def samples(wanted=None):
+        asked.extend(r.path for r in wanted.collect())
+        return decode(wanted)
+
+    decode, job.samples = job.samples, samples
+    assert store.publish(job, dest, mode="update").added_waveforms == 1
+    assert 1 <= len([path for path in asked if path]) <= 3
+    again = {(r.event_id, r.station_id): r for r in spark.read.parquet(f"{dest}/waveforms").collect()}
+    assert again == full
+
+
+def test_custom_source_publishes_the_same_metadata(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    assert sorted(map(tuple, runs.harmonize_custom_source(spark, root).collect()), key=str) == sorted(
+        map(tuple, runs.harmonize_knet(spark, root).collect()), key=str)
