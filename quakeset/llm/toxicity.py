@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -15,8 +19,16 @@ from pyspark.sql import functions as F
 from quakeset.llm.logistic import Logistic
 from quakeset.llm.samples import labelled_sample
 
-#: Lengths of the word beginnings that stand for a word.
-STEMS = (4, 5, 6, 7)
+#: Lengths of the word beginnings that stand for a word, and of the pieces that stand for what follows.
+STEMS, INNER = (4, 5, 6, 7), 5
+#: Scripts that set no blanks between words, or have words of very few signs, and the lengths of the pieces they are read in.
+DENSE = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\uf900-\ufaff\uff66-\uff9f"
+                   "\U00020000-\U0003ffff]")
+DENSE_PIECES = (2, 4)
+#: Characters that are read as one word at most; what is longer is cut, and no piece is lost at a cut.
+LONGEST = 16
+#: Signs that enclose or end a word and are no part of it.
+AROUND = ".,;:!?…\"'()[]{}«»“”‘’„"
 #: Words per window, and bytes of the text that both dictionaries share.
 WINDOW, SHARED = 128, 8192
 #: Times as often as ordinary texts that toxic ones have what goes into their dictionary.
@@ -25,8 +37,42 @@ LEANING = 3
 CACHED_WORDS = 200_000
 
 
+def words_of(text: str) -> list[str]:
+    """What stands between blanks, in lower case; long words and unbroken text as overlapping cuts."""
+    words = text.lower().split()
+    if len(max(words, key=len, default="")) <= LONGEST:
+        return words
+    step = LONGEST - INNER + 1
+    return [word[k:k + LONGEST] for word in words for k in range(0, max(1, len(word) - INNER + 1), step)]
+
+
+@lru_cache(65536)
+def _kind(char: str) -> str:
+    """Characters of one kind belong together; signs have the empty kind."""
+    return "dense" if DENSE.match(char) else "word" if unicodedata.category(char)[0] in "LMN" else ""
+
+
+def pieces(word: str) -> Iterator[str]:
+    """Overlapping pieces that hold every letter and digit of a word, and its beginnings if signs stand within it."""
+    runs = [(kind, "".join(run)) for kind, run in groupby(word.strip(AROUND), _kind)]
+    for kind, run in runs:
+        if kind == "dense":
+            yield from [run[k:k + n] for n in DENSE_PIECES for k in range(len(run) - n + 1)] or [run]
+        elif kind:
+            yield from [run[:n] for n in STEMS if len(run) >= n] or [run]
+            yield from (run[k:k + INNER] for k in range(1, len(run) - INNER + 1))
+    if len(runs) > 1:  # as in words with letters struck out
+        whole = "".join(run for _, run in runs)
+        yield from [whole[:n] for n in STEMS if len(whole) >= n] or [whole]
+
+
+def signs(words: Sequence[str]) -> bytes:
+    """Codes of all signs in some words, each once."""
+    return b"".join(xxhash.xxh64_digest(c) for c in sorted(set("".join(words))) if not _kind(c))
+
+
 class WordCodes(dict):
-    """Each word as the 8-byte hashes of its beginnings.
+    """Each word as the 8-byte hashes of its pieces.
 
     In this form two related words have whole codes in common and unrelated
     ones nothing, so the compressed length of a window tells how many of its
@@ -36,14 +82,14 @@ class WordCodes(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        digest = xxhash.xxh64_digest
-        self[word] = codes = b"".join(digest(word[:k]) for k in STEMS if len(word) >= k) or digest(word)
+        self[word] = codes = b"".join(map(xxhash.xxh64_digest, pieces(word)))
         return codes
 
 
 def stems(text: str, codes: WordCodes) -> set[bytes]:
     """All codes that occur in a text."""
-    known = [codes[word] for word in set(text.lower().split())]
+    words = set(words_of(text))
+    known = [signs(words), *(codes[word] for word in words)]
     return {c[k:k + 8] for c in known for k in range(0, len(c), 8)}
 
 
@@ -102,10 +148,11 @@ class ToxicityModel:
             for d in (self.shared or bytes(8), (self.shared + self.toxic) or bytes(8)))
         rows = []
         for text in texts:
-            words = text.lower().split()
+            words = words_of(text)
             gains = []
             for k in range(0, len(words), WINDOW):
-                window = b"".join([codes[word] for word in words[k:k + WINDOW]])
+                part = words[k:k + WINDOW]
+                window = b"".join([codes[word] for word in part]) + signs(part)
                 gains.append(len(plain(window)) - len(toxic(window)))
             total = max(0, sum(gains))
             rows.append((np.log1p(total), np.log1p(100 * total / (len(words) + 10)), np.log1p(len(words)),

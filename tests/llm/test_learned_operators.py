@@ -43,6 +43,25 @@ def test_toxicity_on_held_out_documents(tables):
     assert ((judged["score"] >= 0.5) == judged["toxic"]).mean() > 0.9
 
 
+def test_toxic_words_count_wherever_they_stand():
+    """The texts are random signs and invented words."""
+    rows = list(made_up_documents())
+    model = toxicity.ToxicityModel([r[1] for r in rows], [r[2] for r in rows])
+    calm = rows[1][1].split()[:40]
+    rude = ("zorgle", "quixxan", "wuzzle", "zorglery", "quixxa")
+    hidden = [calm + [form.format(word) for word in rude] for form in ("({})", "mno-{}", "abc/def_{}", "bcdefghijklm{}")]
+    assert model.score([" ".join(calm)])[0] < 0.5 < min(model.score([" ".join(words) for words in hidden]))
+
+    rng = random.Random(5)
+    unbroken = ["".join(chr(0x4E00 + rng.randrange(400)) for _ in range(rng.randint(60, 200))) for _ in range(600)]
+    rude = "龘靐 齉爩 麤灪 籱驫 鱻龗".split()
+    texts = [text[:40] + "".join(sign + word for sign, word in zip(text, rng.sample(rude, 4))) + text[40:] if k % 4 == 0
+             else text for k, text in enumerate(unbroken)]
+    labels = [int(k % 4 == 0) for k in range(600)]
+    scores = toxicity.ToxicityModel(texts[:450], labels[:450]).score(texts[450:])
+    assert ((scores >= 0.5) == np.array(labels[450:])).mean() > 0.95
+
+
 def test_quality_on_held_out_documents_and_sparse_sites(tables):
     docs, labels = tables
     model = quality.fit_quality(docs, labels)
