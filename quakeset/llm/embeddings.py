@@ -27,6 +27,11 @@ def unit_rows(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def from_bytes(rows: pd.Series, kind: type) -> np.ndarray:
+    """Rows of one length that were stored as bytes."""
+    return np.frombuffer(b"".join(rows), kind).reshape(len(rows), -1)
+
+
 def spherical_kmeans(rows: np.ndarray, cells: int, rounds: int = 10) -> np.ndarray:
     """Unit centres that maximise the cosine of each row with its nearest centre."""
     centres = rows[np.linspace(0, len(rows) - 1, cells).astype(int)]
@@ -39,13 +44,24 @@ def spherical_kmeans(rows: np.ndarray, cells: int, rounds: int = 10) -> np.ndarr
     return centres
 
 
-def compare_blocks(a: np.ndarray, b: np.ndarray, home_a: np.ndarray, home_b: np.ndarray, cell: int,
+def visited(visits: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """Which of some cells each row visits, by the packed bits of its visits."""
+    return (visits[:, cells >> 3] >> (7 - (cells & 7)).astype(np.uint8) & 1).astype(bool)
+
+
+def compare_blocks(a: np.ndarray, b: np.ndarray, visits_a: np.ndarray, home_b: np.ndarray, cell: int,
                    same: bool, threshold: float) -> np.ndarray:
-    """Which rows of two blocks of a cell are linked; a pair of visitors belongs to another cell."""
+    """Which rows of a block of a cell's own vectors are linked with those of another block there.
+
+    A pair whose rows visit each other's cells meets twice and belongs to the
+    lower-numbered cell.
+    """
     linked = np.zeros((len(a), len(b)), bool)
     for k in range(0, len(a), 512):
         linked[k:k + 512] = a[k:k + 512] @ b.T >= threshold
-    linked &= (home_a == cell)[:, None] | (home_b == cell)[None, :]
+    row, column = np.flatnonzero(linked.any(1)), np.flatnonzero(linked.any(0))
+    home = home_b[column]
+    linked[np.ix_(row, column)] &= (home >= cell) | ~visited(visits_a[row], home)
     if same:
         np.fill_diagonal(linked, False)
     return linked
@@ -67,7 +83,7 @@ def spanning_links(linked: np.ndarray, ids_a: np.ndarray, ids_b: np.ndarray) ->
 
 
 def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",
-                           threshold: float = 0.95, reach: float = 0.5) -> DataFrame:
+                           threshold: float = 0.95) -> DataFrame:
     """Link vectors with a cosine of at least ``threshold`` and keep one per group.
 
     Returns one row per input row: ``vec_id, n_links`` (other vectors linked
@@ -80,11 +96,11 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
 
     Cells are fitted by spherical k-means on at most ``SAMPLE`` vectors; every
     vector then goes to its nearest cell.  Partners of a vector may lie across a
-    cell's border, so it also visits each lower-numbered cell whose border is
-    near: within ``reach`` times the distance that any partner can have.  With
-    ``reach`` 1 no link can be missed; 0.5 misses one only where a partner lies
-    almost straight across the border, which in many dimensions practically
-    never happens, and needs far fewer visits.  The pairs of a cell are
+    cell's border, so it also visits each cell whose border is within half the
+    distance that partners can have.  Of two partners in different cells, at
+    least one is that near to the border between them, as their distances from
+    it add up to no more than the distance between them: no link is missed.
+    Vectors travel as bytes, and the pairs of a cell are
     compared in blocks, so no task holds more than two blocks however full a
     cell is.
     """
@@ -98,7 +114,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
                         .withColumn("dims", F.size("vector")), "vectors")
     found = []
     for dims, count in nodes.groupBy("dims").count().orderBy("dims").collect():  # one row per vector length
-        found.append(_links(nodes.where(F.col("dims") == dims), count, threshold, reach))
+        found.append(_links(nodes.where(F.col("dims") == dims), count, threshold))
     if found:
         links = found[0]
         for more in found[1:]:
@@ -118,40 +134,48 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
         (F.col("vec_id") == component).alias("kept"))
 
 
-def _links(nodes: DataFrame, count: int, threshold: float, reach: float) -> DataFrame:
+def _links(nodes: DataFrame, count: int, threshold: float) -> DataFrame:
     """Links among distinct vectors of one length: rows ``node, n`` to sum up and rows ``node, other``."""
     sample = nodes.orderBy(F.xxhash64("node"), "node").limit(SAMPLE).select("vector").toPandas()["vector"]
     centres = spherical_kmeans(unit_rows(sample), int(min(MAX_CELLS, max(1, count // PER_CELL), len(sample))))
-    across = reach * np.sqrt(max(0.0, 2 - 2 * threshold)) * np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
+    # the slack is for rounding, which must not keep both partners at home
+    across = 0.5 * np.sqrt(max(0.0, 2 - 2 * threshold)) * np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T)) + 1e-9
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            near = unit_rows(batch["vector"]) @ centres.T
+            rows = unit_rows(batch["vector"])
+            near = rows @ centres.T
             home = near.argmax(1)
             visits = near >= near.max(1, keepdims=True) - across[home]
-            visits &= np.arange(len(centres)) < home[:, None]
             visits[np.arange(len(batch)), home] = True
+            packed = np.packbits(visits, axis=1)
+            batch = batch[["node", "copies"]].assign(home=home, vector=[row.tobytes() for row in rows],
+                                                     visits=[row.tobytes() for row in packed])
             row, cell = np.nonzero(visits)
-            yield batch.iloc[row].assign(cell=cell, home=home[row])
+            yield batch.iloc[row].assign(cell=cell)
 
-    kind = nodes.schema["vector"].dataType.simpleString()
     assigned = materialize(nodes.select("node", "copies", "vector").mapInPandas(
-        assign, f"node long, copies long, vector {kind}, cell long, home long"), "cells")
-    blocks = assigned.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))  # at most MAX_CELLS rows
-    own = F.pmod(F.xxhash64("node"), "blocks")
-    pairs = assigned.join(F.broadcast(blocks), "cell").withColumn("block", own).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        assign, "node long, copies long, home long, vector binary, visits binary, cell long"), "cells")
+    # a cell's own vectors meet all that are there; two visitors never need to meet; at most MAX_CELLS rows
+    at_home = F.col("home") == F.col("cell")
+    blocks = assigned.groupBy("cell").agg(F.ceil(F.count_if(at_home) / BLOCK).alias("own"),
+                                          F.ceil(F.count_if(~at_home) / BLOCK).alias("guests")).where("own > 0")
+    place = F.xxhash64("node")
+    pairs = assigned.join(F.broadcast(blocks), "cell").withColumn(
+        "block", F.when(at_home, F.pmod(place, "own")).otherwise(F.col("own") + F.pmod(place, F.greatest("guests", F.lit(1))))
+    ).withColumn("other", F.explode(F.sequence(
+        F.lit(0).cast("long"), F.col("own") - 1 + F.when(at_home, F.col("guests")).otherwise(0)))).select(
         "cell", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-        "block", "node", "copies", "vector", "home")
+        "block", "node", "copies", "vector", "home", "visits")
 
     def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         cell, i, j = key
         a, b = rows[rows["block"] == i], rows[rows["block"] == j]
         if not len(a) or not len(b):
             return pd.DataFrame({"node": [], "n": [], "other": []})
-        x = unit_rows(a["vector"])
-        linked = compare_blocks(x, x if i == j else unit_rows(b["vector"]), a["home"].to_numpy(), b["home"].to_numpy(),
-                                cell, i == j, threshold)
+        x = from_bytes(a["vector"], np.float64)
+        linked = compare_blocks(x, x if i == j else from_bytes(b["vector"], np.float64), from_bytes(a["visits"], np.uint8),
+                                b["home"].to_numpy(), cell, i == j, threshold)
         counts = [(a, linked @ b["copies"].to_numpy())] + ([] if i == j else [(b, a["copies"].to_numpy() @ linked)])
         links = spanning_links(linked, a["node"].to_numpy(), b["node"].to_numpy())
         return pd.concat([*(pd.DataFrame({"node": side["node"], "n": n})[n > 0] for side, n in counts),

@@ -138,3 +138,12 @@ def test_vector_groups_match_comparison_of_all_pairs(spark, monkeypatch, block):
     odd = found.loc[[9001, 9002, 9003, 9004, 9005, 9008]]
     assert (odd["n_links"] == 0).all() and odd["kept"].all()
     assert found.loc[9007, "component_id"] == 9006
+
+
+def test_no_vector_link_is_missed_across_cells_in_few_dimensions(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "PER_CELL", 40)
+    vectors = np.random.default_rng(1).normal(size=(1500, 6))
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = embeddings.near_duplicate_vectors(rows).toPandas().set_index("vec_id").sort_index()
+    assert list(found["n_links"]) == list((unit @ unit.T >= 0.95).sum(1) - 1)
