@@ -33,13 +33,13 @@ def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return spread.where(~close).select("key").unionByName(exact.select("key"))
 
 
-def remove_shared_lines(docs: DataFrame, site_column: str = "source", min_sites: int = 10, min_chars: int = 16,
+def remove_shared_lines(docs: DataFrame, site_column: str = "source", min_sites: int = 10,
                         id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Delete lines that stand on at least ``min_sites`` different sites from all documents.
 
     Returns one row per input row: ``doc_id, text, removed_lines``.  Lines are
-    compared without the white space around them; those of fewer than
-    ``min_chars`` characters always stay, as short sentences recur by chance.  A null
+    compared without the white space around them and count whatever their length;
+    blank lines always stay.  A null
     text stays null; a null site does not count as a site; repeated rows get
     equal results; an empty table gives an empty result; other columns are
     ignored.
@@ -47,9 +47,9 @@ def remove_shared_lines(docs: DataFrame, site_column: str = "source", min_sites:
     source = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"),
                          F.col(site_column).cast("string").alias("site"))
     pieces = F.split("text", "\n")
-    long_lines = F.filter(pieces, lambda line: F.length(F.btrim(line, F.lit(" \t\r\x0b\x0c"))) >= min_chars)
+    filled = F.filter(pieces, lambda line: F.btrim(line, F.lit(" \t\r\x0b\x0c")) != "")
     lines = materialize(
-        source.select("doc_id", "site", F.explode(F.array_distinct(F.transform(long_lines, line_key))).alias("key")),
+        source.select("doc_id", "site", F.explode(F.array_distinct(F.transform(filled, line_key))).alias("key")),
         "lines")
     shared = materialize(shared_lines(lines, min_sites), "shared-lines")
     found = (lines.join(shared, "key", "left_semi").groupBy(F.col("doc_id").alias("id"))

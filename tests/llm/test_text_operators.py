@@ -136,14 +136,14 @@ def test_targets_stop_at_the_most_repeats(spark):
 
 
 def test_shared_lines_go_and_others_stay(spark):
-    rows = [(k, f"own line number {k} here\n  All rights reserved by all. \nshort\nseen on few sites only {k % 2}", f"s{k % 12}")
+    rows = [(k, f"own line number {k} here\n  All rights reserved by all. \nLog in\n\nseen on few sites only {k % 2}", f"s{k % 12}")
             for k in range(60)] + [(60, None, "s1"), (61, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     found = {r.doc_id: r for r in lines.remove_shared_lines(docs, min_sites=7).collect()}
-    assert found[5].text == "own line number 5 here\nshort\nseen on few sites only 1" and found[5].removed_lines == 1
+    assert found[5].text == "own line number 5 here\n\nseen on few sites only 1" and found[5].removed_lines == 2
     assert (found[60].text, found[61].text, found[61].removed_lines) == (None, "", 0)
     near = {r.doc_id: r for r in lines.remove_shared_lines(docs, min_sites=6).collect()}
-    assert near[5].removed_lines == 2  # six sites exactly
+    assert near[5].removed_lines == 3  # six sites exactly
 
 
 def test_shard_table_is_even_and_stable():
