@@ -7,9 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quakeset.llm import (embeddings, exact_dedup, lines, mixing, packing, quality, secrets, sharding, simhash,
-                          toxicity)
+from quakeset.llm import (embeddings, exact_dedup, lines, mixing, packing, quality, search, secrets, sharding, simhash,
+                          toxicity, warc)
 from quakeset.llm.samples import held_out
+from quakeset.session import scratch_folder
 
 #: Shards that the corpus is spread over.
 SHARDS = tuple(f"shard-{k:03d}" for k in range(64))
@@ -96,3 +97,17 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the shard that holds it."""
     placed = sharding.place_on_shards(table(spark, folder, "documents"), SHARDS)
     return placed.select("doc.*", "slot", "shard")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC archives, read these back, and list what they say of every page."""
+    pages = table(spark, folder, "pages")
+    archives = scratch_folder(spark, "warc")
+    warc.write_pages(pages, archives)
+    ids = pages.schema["page_id"].dataType
+    return warc.read_pages(spark, archives).withColumns({c: F.col(c).cast(ids) for c in ("page_id", "refers_to")})
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to see what the corpus gives away of it."""
+    return search.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
