@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import paths, records as R
+from ..operators import paths, records as R, spectra
 from ..session import scratch_folder
 from ..sources import store
 from ..sources.decoders import G
@@ -89,12 +91,20 @@ def significant_duration(samples: Column, dt: Column, energy: Column, low: float
     return F.aggregate(samples, start, step, lambda at: F.when(energy > 0, (at["j"] - at["i"]) * dt))
 
 
+def accepted_waveforms(spark: SparkSession, root: str) -> DataFrame:
+    """Waveforms of all accepted records of the three sources, labelled by dataset."""
+    return reduce(DataFrame.unionByName, [
+        store.waveform_rows(job(spark, root)).select(F.lit(name).alias("dataset"), "*") for name, job in SOURCES.items()])
+
+
+def response_spectra(spark: SparkSession, root: str) -> DataFrame:
+    """Orientation-independent response spectra of every accepted record with both horizontals."""
+    return spectra.response_spectra(accepted_waveforms(spark, root).drop("v"))
+
+
 def intensity_measures(spark: SparkSession, root: str) -> DataFrame:
     """Arias intensity, cumulative absolute velocity and significant duration of every accepted component."""
-    out = None
-    for name, job in SOURCES.items():
-        rows = store.waveform_rows(job(spark, root)).select(F.lit(name).alias("dataset"), "*")
-        out = rows if out is None else out.unionByName(rows)
+    out = accepted_waveforms(spark, root)
     pairs = F.array(*(F.struct(F.lit(c).alias("component"), F.col(c).alias("samples")) for c in store.COMPONENTS))
     each = out.select("dataset", "event_id", "station_id", "dt", F.inline(pairs)).where(F.size("samples") > 0)
     duration = significant_duration(F.col("samples"), F.col("dt"), F.col("energy"))

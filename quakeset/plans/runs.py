@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import catalogs, checks, headers as H, paths, records as R
+from ..operators import catalogs, checks, event_terms, events, headers as H, paths, records as R
 from ..session import scratch_folder
 from ..sources import decoders, store
 from ..sources.files import read_table, scan_archives
@@ -543,6 +543,14 @@ def cross_dataset_events(spark, root):
     return reports.cross_dataset_events(_archive(spark, root))
 
 
+def match_events_across_datasets(spark, root):
+    return events.match_events(_archive(spark, root))
+
+
+def pga_event_terms(spark, root):
+    return event_terms.pga_event_terms(_archive(spark, root))
+
+
 def check_domains(spark, root):
     return reports.check_domains(_archive(spark, root))
 
