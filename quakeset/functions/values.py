@@ -17,8 +17,8 @@ MISSING_TOKENS = ("NA", "N/A", "NaN", "null")
 SENTINELS = (-999.0, -999999.0)
 
 
-# Decimal numbers; a cast alone also takes forms such as 12d or 0x1p3.
-DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A decimal number between blanks; a cast alone also takes forms such as 12d or 0x1p3.
+DECIMAL = r"^ *([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?) *$"
 
 
 def col_(c: str | Column) -> Column:
@@ -37,10 +37,12 @@ def present(c: str | Column) -> Column:
 
 
 def to_double(c: str | Column) -> Column:
-    """Decimal text to DOUBLE; missing, unparseable and NaN become NULL."""
-    t = clean_text(c)
-    d = F.when(t.rlike(DECIMAL), t).try_cast("double")
-    return F.nanvl(d, F.lit(None).cast("double"))
+    """Decimal text to DOUBLE; missing, unparseable and NaN become NULL.
+
+    One expression that reads its column once, as catalogs convert dozens of
+    columns in one projection.
+    """
+    return F.regexp_extract(col_(c), DECIMAL, 1).try_cast("double")
 
 
 def double_or_null(c: str | Column) -> Column:

@@ -207,7 +207,7 @@ def nga_origin_time() -> dict[str, Column]:
     year = F.nullif(to_whole("eq_year"), F.lit(-999))
     mody = to_whole("mody")
     hrmn = to_whole("hrmn")
-    no_time = hrmn.isNull() | (hrmn == -999)
+    no_time = hrmn == -999  # any other text that is no time of day makes the row bad
     hour = F.when(no_time, F.lit(0)).otherwise(F.floor(hrmn / 100))
     minute = F.when(no_time, F.lit(0)).otherwise(hrmn % 100)
     ts = F.try_make_timestamp_ntz(year.cast("int"), F.floor(mody / 100).cast("int"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import times
-from ..functions.values import clean_text, double_or_null
+from ..functions.values import to_double
 from .records import COMPONENTS
 
 # EC8 site classes -> representative Vs30 (m/s).
@@ -62,13 +62,13 @@ def agreed(key: str) -> Column:
 
 
 def agreed_number(key: str) -> Column:
-    return double_or_null(clean_text(agreed(key)).try_cast("double"))
+    return to_double(agreed(key))
 
 
 def own_number(component: str, key: str) -> Column:
     """A component's own header value as a number (blank or bad text is NULL)."""
     v = F.try_element_at(F.col(component)["header"], F.lit(key))
-    return double_or_null(clean_text(v).try_cast("double"))
+    return to_double(v)
 
 
 def header_entries(components: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import times
+from ..functions.values import to_whole
 from ..operators import catalogs, headers as H, paths, records as R
 from ..operators.checks import left_join_skipping_nulls
 from ..session import materialize
@@ -68,7 +69,7 @@ def backfill(joined: DataFrame) -> DataFrame:
     ot_res = F.when(_cat("origin_time").isNotNull(), _cat("origin_time_resolution")).otherwise(res_hdr)
     butter = F.coalesce(H.agreed("FILTER_TYPE") == "BUTTERWORTH", F.lit(False))
     order = H.agreed("FILTER_ORDER")
-    order_n = double_whole(order)
+    order_n = to_whole(order)
     start_txt = H.agreed("DATE_TIME_FIRST_SAMPLE_YYYYMMDD_HHMMSS")
     start = times.parse_underscore(start_txt)
     epi = F.coalesce(_cat("epicentral_distance"), a("EPICENTRAL_DISTANCE_KM"))
@@ -117,11 +118,6 @@ def backfill(joined: DataFrame) -> DataFrame:
                          *[v.alias(k) for k, v in cols.items()])
 
 
-def double_whole(text: Column) -> Column:
-    d = F.nanvl(F.trim(text).try_cast("double"), F.lit(None))
-    return F.when(d == F.floor(d), d.cast("bigint"))
-
-
 def key_domain(catalog: DataFrame, components: DataFrame) -> DataFrame:
     """Known ids: ``kind`` ('event' | 'station'), ``id``, ``in_catalog``, ``in_files``."""
     cat = catalog.select(F.explode(F.array(

@@ -204,12 +204,12 @@ WITH p AS (
          {_WHOLE.format(n=_NUM.format(c='hrmn'))} AS hrmn
   FROM nga_flatfile),
 t AS (
-  SELECT rsn, hrmn IS NULL OR hrmn = -999 AS no_time,
+  SELECT rsn, hrmn = -999 AS no_time,
          CASE WHEN y IS NOT NULL AND mody IS NOT NULL AND mody <> -999 AND mody >= 0
-                   AND (hrmn IS NULL OR hrmn = -999 OR (hrmn >= 0 AND hrmn % 100 < 60))
+                   AND (hrmn = -999 OR (hrmn >= 0 AND hrmn % 100 < 60))
               THEN TRY(make_timestamp(y, mody // 100, mody % 100,
-                                      CASE WHEN hrmn IS NULL OR hrmn = -999 THEN 0 ELSE hrmn // 100 END,
-                                      CASE WHEN hrmn IS NULL OR hrmn = -999 THEN 0 ELSE hrmn % 100 END, 0.0))
+                                      CASE WHEN hrmn = -999 THEN 0 ELSE hrmn // 100 END,
+                                      CASE WHEN hrmn = -999 THEN 0 ELSE hrmn % 100 END, 0.0))
          END AS ts
   FROM p)
 SELECT rsn, ts AS origin_time,

@@ -121,8 +121,7 @@ def ingest_dyna(files: DataFrame, with_samples: bool = False, keep_all: bool = F
     dtype = F.try_element_at(h, F.lit("DATA_TYPE"))
     unit_map = F.create_map(*[F.lit(x) for kv in ESM_UNITS.items() for x in kv])
     factor = F.when(units.isNull(), F.lit(1.0)).otherwise(F.try_element_at(unit_map, units))
-    dt = F.nanvl(F.try_element_at(h, F.lit("SAMPLING_INTERVAL_S")).try_cast("double"),
-                 F.lit(None).cast("double"))
+    dt = to_double(F.try_element_at(h, F.lit("SAMPLING_INTERVAL_S")))
     df = df.select("*", factor.alias("_factor"), dt.alias("_dt"), _tokens(F.col("_body")).alias("_tokens"))
     df = df.select("*", _magnitudes(F.col("_tokens")).alias("_abs"))
     bad_token = ~only_numbers(F.col("_body")) | F.exists("_abs", lambda v: v.isNull() | F.isnan(v) | (v == float("inf")))
@@ -184,7 +183,7 @@ def ingest_at2(files: DataFrame, with_samples: bool = False) -> DataFrame:
     text, valid = file_text(F.col("content"))
     df = df.select("*", F.split(text, "\n", 5).alias("_lines"), valid.alias("_valid"))
     line4 = F.get(F.col("_lines"), 3)
-    dt = F.nanvl(F.regexp_extract(line4, AT2_HEADER, 2).try_cast("double"), F.lit(None))
+    dt = to_double(F.regexp_extract(line4, AT2_HEADER, 2))
     df = df.select("*", F.when(F.coalesce(line4.rlike(AT2_HEADER), F.lit(False)), dt).alias("_dt"),
                    _tokens(F.coalesce(F.get(F.col("_lines"), 4), F.lit(""))).alias("_tokens"))
     df = df.select("*", _magnitudes(F.col("_tokens")).alias("_abs"))
