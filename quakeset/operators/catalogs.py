@@ -49,13 +49,16 @@ def non_blank(c: str) -> Column:
 
 # ------------------------------------------------------------------ ESM
 
+def esm_keys_present() -> Column:
+    return (non_blank("event_id") & non_blank("network_code") & non_blank("station_code")
+            & non_blank("instrument_code"))
+
+
 def esm_station_ids(flatfile: DataFrame) -> DataFrame:
     """Keep rows with every key part and build ``network.station.location.instrument``."""
-    keep = non_blank("event_id") & non_blank("network_code") & non_blank("station_code") \
-        & non_blank("instrument_code")
     sid = F.concat_ws(".", F.col("network_code"), F.col("station_code"),
                       F.coalesce(F.col("location_code"), F.lit("")), F.col("instrument_code"))
-    return flatfile.filter(keep).withColumn("station_id", sid)
+    return flatfile.filter(esm_keys_present()).withColumn("station_id", sid)
 
 
 def esm_magnitude() -> dict[str, Column]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from typing import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from .. import contract as C
@@ -28,6 +28,7 @@ class Harmonized:
     failure of every rejected record; ``samples`` decodes all files, or those whose
     ``path`` is in a given table, into ``(path, samples)`` for the waveform
     store.  Publishing needs a share of at least ``min_success`` accepted records.
+    ``observed`` holds what was counted in files and catalogs as the job read them.
     """
     source: str
     checked: DataFrame
@@ -35,6 +36,7 @@ class Harmonized:
     skipped: DataFrame | None = None
     extra_rejects: DataFrame | None = None
     min_success: float = MIN_SUCCESS_RATIO
+    observed: list[Observation] = field(default_factory=list)
     _metadata: DataFrame | None = field(default=None, repr=False)
 
     @property
@@ -55,6 +57,12 @@ class Harmonized:
         return out
 
 
+def counted(table: DataFrame, name: str, observed: list[Observation], **counts: Column) -> DataFrame:
+    """The same table, whose first full read also makes these counts; they are added to ``observed``."""
+    observed.append(Observation(name))
+    return table.observe(observed[-1], *[v.alias(k) for k, v in counts.items()])
+
+
 def number_records(accepted: DataFrame) -> DataFrame:
     """Dense ids 1..n by (event_id, station_id) and the contract projection."""
     keep = [f.name for f in C.FIELDS if f.name != "id"] + ["record_key"]
@@ -76,4 +84,4 @@ def finish(records: DataFrame, source: str, **kw) -> Harmonized:
     return Harmonized(source=source, checked=checked,
                       samples=kw.get("samples"), skipped=kw.get("skipped"),
                       extra_rejects=kw.get("extra_rejects"),
-                      min_success=kw.get("min_success", MIN_SUCCESS_RATIO))
+                      min_success=kw.get("min_success", MIN_SUCCESS_RATIO), observed=kw.get("observed", []))

@@ -9,7 +9,7 @@ ids taken from file paths.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..functions import times
@@ -19,7 +19,7 @@ from ..operators.checks import left_join_skipping_nulls
 from ..session import materialize
 from ..sources import decoders
 from ..sources.files import only_files, scan_archives
-from .common import Harmonized, finish
+from .common import Harmonized, counted, finish
 from .knet import catalog_matches
 
 
@@ -161,8 +161,8 @@ def bad_archives(expanded: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("value"))
 
 
-def esm_backfilled(flatfile: DataFrame, files: DataFrame,
-                   materialized: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
+def esm_backfilled(flatfile: DataFrame, files: DataFrame, materialized: bool = True,
+                   observed: list[Observation] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(records with final fields and key checks, expanded file index, normalized catalog).
 
     With ``materialized`` the archives are expanded and decoded once: the
@@ -171,14 +171,18 @@ def esm_backfilled(flatfile: DataFrame, files: DataFrame,
     """
     expanded = esm_files(files)
     # one pass over the expanded archive serves the file index and the components
-    decoded = H.keep_used_keys(decoders.ingest_dyna(expanded, keep_all=True))
+    observed = [] if observed is None else observed
+    decoded = counted(H.keep_used_keys(decoders.ingest_dyna(expanded, keep_all=True)), "files", observed,
+                      files_found=F.count_if("decoded"))
     if materialized:
         decoded = materialize(decoded, "esm-decoded")
     index = decoded.select("path", F.col("archive_error").alias("error"), "accepted")
     comps = decoded.filter("decoded").drop("accepted", "archive_error", "decoded")
     catalog = catalogs.normalize_esm(flatfile)
+    listed = counted(flatfile, "catalog", observed, catalog_rows=F.count(F.lit(1)),
+                     catalog_dropped=F.count_if(~catalogs.esm_keys_present()))
     recs = R.assemble_components(comps, keys=("event_id", "station_id")).withColumn("consensus", H.consensus())
-    joined = join_catalog(recs, catalog)
+    joined = join_catalog(recs, catalogs.normalize_esm(listed))
     recs = backfill(joined)
     domain = key_domain(catalog, path_keys(index))
     return check_key_domain(recs, domain), index, catalog
@@ -189,7 +193,8 @@ def harmonize_esm(flatfile: DataFrame, files: DataFrame, rtol: float = 0.25) ->
 
     Raises ``ValueError`` when catalog and files have no station in common.
     """
-    recs, index, catalog = esm_backfilled(flatfile, files)
+    observed: list[Observation] = []
+    recs, index, catalog = esm_backfilled(flatfile, files, observed=observed)
     if catalog.join(path_keys(index), "station_id", "left_semi").isEmpty():
         raise ValueError("the catalog and the files have no station in common")
 
@@ -199,4 +204,4 @@ def harmonize_esm(flatfile: DataFrame, files: DataFrame, rtol: float = 0.25) ->
         members = only_files(esm_files(only_files(files, archives)), wanted)
         return decoders.ingest_dyna(members, with_samples=True).select("record_key", "path", "samples")
 
-    return finish(recs, "esm", rtol=rtol, samples=samples, extra_rejects=bad_archives(index))
+    return finish(recs, "esm", rtol=rtol, samples=samples, extra_rejects=bad_archives(index), observed=observed)

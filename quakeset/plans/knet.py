@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators import catalogs, records as R
+from ..operators import catalogs, paths, records as R
 from ..session import materialize
 from ..sources import decoders
 from ..sources.files import only_files
-from .common import Harmonized, finish
+from .common import Harmonized, counted, finish
 
 
 def knet_components(files: DataFrame) -> DataFrame:
@@ -60,7 +60,11 @@ def harmonize_knet(flatfile: DataFrame, sites: DataFrame, files: DataFrame,
     """
     if not catalogs.site_flags(sites).first()["valid"]:
         raise ValueError("the site table must hold both measured and inferred Vs30 rows")
-    joined = join_catalog(knet_records(files, materialized=True), knet_catalog(flatfile, sites))
+    observed = []
+    seen = counted(files, "files", observed, files_found=F.count_if(paths.knet_accepted(F.col("path"))))
+    listed = counted(flatfile, "catalog", observed, catalog_rows=F.count(F.lit(1)),
+                     catalog_dropped=F.count_if(~catalogs.knet_keys_present()))
+    joined = join_catalog(knet_records(seen, materialized=True), knet_catalog(listed, sites))
     station = F.when(F.col("sensor") != "", F.concat("station_id", F.lit("_"), "sensor")) \
         .otherwise(F.col("station_id"))
     row_fields = [c for c in joined.schema["_row"].dataType.names]
@@ -73,4 +77,4 @@ def harmonize_knet(flatfile: DataFrame, sites: DataFrame, files: DataFrame,
     def samples(wanted: DataFrame | None = None) -> DataFrame:
         return decoders.ingest_knet(only_files(files, wanted), with_samples=True).select("record_key", "path", "samples")
 
-    return finish(recs, "knet", rtol=rtol, samples=samples)
+    return finish(recs, "knet", rtol=rtol, samples=samples, observed=observed)

@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators import catalogs, records as R
+from ..operators import catalogs, paths, records as R
 from ..operators.paths import nga_anchor
 from ..session import materialize
 from ..sources import decoders
 from ..sources.files import only_files
-from .common import Harmonized, finish
+from .common import Harmonized, counted, finish
 
 
 class DuplicateRSNError(ValueError):
@@ -51,12 +51,18 @@ def harmonize_nga(flatfile: DataFrame, files: DataFrame, rtol: float = 0.25,
     """Build checked NGA records; raises ``DuplicateRSNError`` on a repeated RSN."""
     if check_rsn:
         check_unique_rsn(flatfile)
-    recs = materialize(nga_records(files, materialized=True), "nga-records")
-    catalog = catalogs.normalize_nga(flatfile).filter(F.col("rsn").isNotNull())
-    joined = recs.join(catalog, "rsn", "inner")
+    observed = []
+    seen = counted(files, "files", observed, files_found=F.count_if(paths.nga_candidate(F.col("path"))))
+    recs = materialize(R.nga_records(R.match_nga_siblings(files), materialize(decoders.ingest_at2(seen), "nga-components")),
+                       "nga-records")
+    listed = counted(catalogs.normalize_nga(flatfile), "catalog", observed, catalog_rows=F.count(F.lit(1)),
+                     catalog_dropped=F.count_if(F.col("rsn").isNull()))
+    catalog = listed.filter(F.col("rsn").isNotNull()).withColumn("listed", F.lit(True))
+    joined = counted(recs.join(catalog, "rsn", "left"), "anchors", observed, skipped=F.count_if(F.col("listed").isNull()))
+    joined = joined.filter("listed").drop("listed")
     skipped = recs.join(catalog.select("rsn"), "rsn", "left_anti")
 
     def samples(wanted: DataFrame | None = None) -> DataFrame:
         return decoders.ingest_at2(only_files(files, wanted), with_samples=True).select("path", "samples")
 
-    return finish(joined, "nga", rtol=rtol, samples=samples, skipped=skipped)
+    return finish(joined, "nga", rtol=rtol, samples=samples, skipped=skipped, observed=observed)

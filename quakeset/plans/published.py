@@ -20,9 +20,8 @@ SOURCES = {"esm": runs.esm_job, "knet": runs.knet_job, "ngawest2": runs.nga_job}
 def publish_dataset_knet(spark: SparkSession, root: str) -> DataFrame:
     """Publish the K-NET/KiK-net dataset twice to one folder and list what the folder holds."""
     dest = scratch_folder(spark, "knet-dataset")
-    job = runs.knet_job(spark, root)
     for _ in range(2):
-        store.publish(job, dest)
+        store.publish(runs.knet_job(spark, root), dest)
     item = F.concat_ws("/", "event_id", "station_id").alias("item")
     parts = {
         "metadata": [item, F.col("id").alias("position"), "PGA"],
@@ -32,7 +31,7 @@ def publish_dataset_knet(spark: SparkSession, root: str) -> DataFrame:
     }
     out = None
     for part, columns in parts.items():
-        rows = spark.read.parquet(f"{dest}/{part}").select(F.lit(part).alias("part"), *columns)
+        rows = store.read_part(spark, dest, part).select(F.lit(part).alias("part"), *columns)
         out = rows if out is None else out.unionByName(rows, allowMissingColumns=True)
     return out.select("part", "item", "position", "PGA", "dt", "n_h1", "n_h2", "n_v", "reason", "field")
 
@@ -49,8 +48,8 @@ def waveform_peaks_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     out = None
     for name in SOURCES:
         keys = ["event_id", "station_id"]
-        meta = spark.read.parquet(f"{dest}/{name}/metadata").select(*keys, "PGA")
-        waves = store.scan_waveforms(spark, f"{dest}/{name}/waveforms").select(
+        meta = store.read_part(spark, f"{dest}/{name}", "metadata").select(*keys, "PGA")
+        waves = store.scan_waveforms(spark, f"{dest}/{name}").select(
             *keys, *(_peak(F.col(c)).alias(f"peak_{c}") for c in store.COMPONENTS))
         rows = meta.join(waves, keys, "full").select(F.lit(name).alias("dataset"), "*")
         out = rows if out is None else out.unionByName(rows)

@@ -10,6 +10,8 @@ intermediate of the source jobs can be inspected on its own.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,15 +48,11 @@ def manifest_job(spark: SparkSession, root: str) -> Harmonized:
     return manifest.harmonize_manifest(_t(spark, root, "manifest"), _t(spark, root, "knet_files"))
 
 
-def _metadata(h: Harmonized) -> DataFrame:
-    return h.metadata.drop("record_key")
-
-
 def _stored(spark: SparkSession, h: Harmonized) -> DataFrame:
     """Publish a source to a fresh folder and return its stored metadata."""
     dest = scratch_folder(spark, f"{h.source}-dataset")
     store.publish(h, dest)
-    return spark.read.parquet(f"{dest}/metadata")
+    return store.read_part(spark, dest, "metadata")
 
 
 def harmonize_knet(spark: SparkSession, root: str) -> DataFrame:
@@ -70,7 +68,10 @@ def harmonize_nga(spark: SparkSession, root: str) -> DataFrame:
 
 
 def harmonize_manifest(spark: SparkSession, root: str) -> DataFrame:
-    return _metadata(manifest_job(spark, root))
+    """Publish the manifest job whatever its share of errors, and return the stored metadata."""
+    dest = scratch_folder(spark, "manifest-dataset")
+    store.publish_manifest(manifest_job(spark, root), dest, max_error_ratio=None)
+    return store.read_part(spark, dest, "metadata")
 
 
 def harmonize_all_sources(spark: SparkSession, root: str) -> DataFrame:
@@ -133,20 +134,22 @@ def sampling_rate_profile(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def _summary(spark: SparkSession, source: str, h: Harmonized) -> DataFrame:
+    """Publish a source and return, as one row, what was counted while it read and wrote."""
+    found = store.publish(h, scratch_folder(spark, f"{source}-dataset")).summary
+    names = ("files_found", "catalog_rows", "catalog_dropped", "records", "saved", "rejected")
+    row = (source, *(found[k] for k in names), found["rejected"], found.get("skipped", 0))
+    return spark.createDataFrame([row], f"source string, {', '.join(f'{k} long' for k in names)}, errors long, skipped long")
+
+
 def run_summary_knet(spark: SparkSession, root: str) -> DataFrame:
-    files = _t(spark, root, "knet_files")
-    flat = _t(spark, root, "knet_flatfile")
-    h = knet_job(spark, root)
-    f = files.agg(F.count_if(paths.knet_accepted(F.col("path"))).alias("files_found"))
-    c = flat.agg(F.count(F.lit(1)).alias("catalog_rows"),
-                 F.count_if(~catalogs.knet_keys_present()).alias("catalog_dropped"))
-    r = h.checked.agg(F.count(F.lit(1)).alias("records"),
-                      F.count_if(F.size("errors") == 0).alias("saved"))
-    out = f.crossJoin(c).crossJoin(r)
-    return out.select(*[F.col(x).cast("bigint") for x in ("files_found", "catalog_rows", "catalog_dropped",
-                                                         "records", "saved")],
-                      (F.col("records") - F.col("saved")).cast("bigint").alias("rejected"),
-                      (F.col("records") - F.col("saved")).cast("bigint").alias("errors"))
+    return _summary(spark, "knet", knet_job(spark, root)).drop("source", "skipped")
+
+
+def run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """What the run of each source saw and did, also NGA anchors that were skipped for want of a catalog row."""
+    jobs = {"esm": esm_job, "knet": knet_job, "nga": nga_job}
+    return reduce(DataFrame.unionByName, [_summary(spark, name, job(spark, root)) for name, job in jobs.items()])
 
 
 def error_budget_knet(spark: SparkSession, root: str) -> DataFrame:
@@ -155,27 +158,28 @@ def error_budget_knet(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_update_esm(spark: SparkSession, root: str) -> DataFrame:
-    from ..sources.store import new_waveform_keys
-    h = esm_job(spark, root)
+    """Update an ESM dataset twice, with an archive's records stored elsewhere, and list what the first run added."""
+    dest = scratch_folder(spark, "esm-dataset")
     stored = _t(spark, root, "archive_metadata").filter(F.col("dataset") == "esm")
-    return new_waveform_keys(h.accepted, stored)
+    first = store.publish(esm_job(spark, root), dest, mode="update", stored=stored)
+    again = store.publish(esm_job(spark, root), dest, mode="update", stored=stored)
+    if again.added_waveforms:
+        raise RuntimeError(f"a repeated update added {again.added_waveforms} records")
+    added = spark.read.parquet(f"{dest}/waveforms/{first.batch}")
+    return added.select("event_id", "station_id", "dt", *[F.size(c).cast("long").alias(f"n_{c}") for c in store.COMPONENTS])
 
 
 def write_waveforms_esm(spark: SparkSession, root: str) -> DataFrame:
     dest = scratch_folder(spark, "esm-waveforms")
     store.write_waveforms(esm_job(spark, root), dest)
-    return store.scan_waveforms(spark, dest)
+    return spark.read.parquet(dest)
 
 
 def read_back_waveforms(spark: SparkSession, root: str) -> DataFrame:
-    from ..session import scratch_folder, require_checkpoint_dir
-    from ..sources.store import scan_waveforms, write_waveforms
-    require_checkpoint_dir(spark)
-    h = knet_job(spark, root)
-    dest = scratch_folder(spark, "waveforms-readback")
-    write_waveforms(h, dest)
-    keys = h.metadata.select("event_id", "station_id")
-    return scan_waveforms(spark, dest, keys)
+    """Publish K-NET records and read the waveforms of all accepted keys back."""
+    dest = scratch_folder(spark, "knet-dataset")
+    store.publish(knet_job(spark, root), dest)
+    return store.scan_waveforms(spark, dest, store.read_part(spark, dest, "metadata"))
 
 
 # ------------------------------------------------------------------ files and decoders

@@ -100,8 +100,13 @@ def materialize(df, name: str):
     return spark.read.parquet(path)
 
 
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds a path, of any kind that Spark reads, and the path as it takes it."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a path of any file system that Spark reads is an existing folder."""
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    system = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    system, target = file_system(spark, path)
     return system.exists(target) and system.getFileStatus(target).isDirectory()

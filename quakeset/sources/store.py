@@ -1,26 +1,37 @@
 """Parquet stores of a harmonized dataset, and the rules for publishing one.
 
-A dataset folder holds ``metadata`` (the 48 contract fields, contract kept in
-the schema's field metadata and as a ``contract`` table), ``waveforms``
-(``event_id, station_id, dt, h1, h2, v``) and ``rejects``.  Publishing first
-stages the checked records under the shared checkpoint folder and checks the
-error budget, and only then writes the tables of the destination one by one.
-Waveforms are written once, unless they replace older ones: those stay until
-the new ones are staged.  A rerun writes identical tables.
+A dataset folder holds numbered versions and batches of waveforms::
+
+    versions/000002-.../metadata   the 48 contract fields, contract kept in the schema too
+                        rejects, contract, batches
+                        _PUBLISHED
+    waveforms/<batch>/             event_id, station_id, dt, h1, h2, v
+
+Nothing that exists is ever written over.  A run writes its batch of waveforms and
+its version, and only then the empty file ``_PUBLISHED``, which switches all readers
+to it in one step.  What a stopped run left behind is never read.  An update lists the batches
+of the version before it and adds one for new records, so a retry adds nothing twice.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from functools import reduce
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from .. import contract as C
-from ..session import materialize, require_checkpoint_dir, scratch_folder
+from ..session import file_system, materialize
 
 MIN_SUCCESS_RATIO = 0.01
 COMPONENTS = ("h1", "h2", "v")
+#: A version counts from the moment that this file exists in its folder.
+MARK = "_PUBLISHED"
 
 
 class BudgetExceeded(RuntimeError):
@@ -80,35 +91,52 @@ def waveform_rows(h, keys: DataFrame | None = None) -> DataFrame:
 
 
 def write_waveforms(h, dest: str, keys: DataFrame | None = None, mode: str = "overwrite") -> None:
-    """Write waveform rows sorted by (event_id, station_id) within each file."""
+    """Write waveform rows sorted by (event_id, station_id), within each file and over all."""
     rows = waveform_rows(h, keys)
     rows.repartitionByRange("event_id", "station_id").sortWithinPartitions("event_id", "station_id") \
         .write.mode(mode).parquet(dest)
 
 
-def _sorted_copy(spark: SparkSession, staged: str, dest: str, mode: str) -> None:
-    """Copy staged waveforms; a task may read several files, so each sorts what it writes."""
-    spark.read.parquet(staged).sortWithinPartitions("event_id", "station_id").write.mode(mode).parquet(dest)
+def published_versions(spark: SparkSession, dest: str) -> list[str]:
+    """Folders of the published versions of a dataset, oldest first."""
+    system, pattern = file_system(spark, f"{dest.rstrip('/')}/versions/*/{MARK}")
+    return sorted(status.getPath().getParent().toString() for status in system.globStatus(pattern) or [])
+
+
+@contextmanager
+def new_version(spark: SparkSession, dest: str) -> Iterator[str]:
+    """A folder for the next version of a dataset, which is published when the block ends without an error."""
+    last = [int(path.rsplit("/", 1)[1].split("-")[0]) for path in published_versions(spark, dest)[-1:]]
+    version = f"{dest.rstrip('/')}/versions/{sum(last) + 1:06d}-{uuid.uuid4().hex[:12]}"
+    yield version
+    system, mark = file_system(spark, f"{version}/{MARK}")
+    system.create(mark).close()
+
+
+def read_part(spark: SparkSession, dest: str, part: str) -> DataFrame:
+    """``metadata``, ``rejects``, ``contract`` or ``waveforms`` of the newest published version."""
+    versions = published_versions(spark, dest)
+    if not versions:
+        raise FileNotFoundError(f"no published dataset in {dest}")
+    if part != "waveforms":
+        return spark.read.parquet(f"{versions[-1]}/{part}")
+    return spark.read.parquet(*(f"{dest.rstrip('/')}/waveforms/{name}" for name in waveform_batches(spark, dest)))
+
+
+def waveform_batches(spark: SparkSession, dest: str) -> list[str]:
+    """Names of the batches that make up the waveforms of the newest version, one per run that added records."""
+    rows = read_part(spark, dest, "batches").orderBy("place").collect()
+    return [row.batch for row in rows]
 
 
 def scan_waveforms(spark: SparkSession, dest: str, keys: DataFrame | None = None) -> DataFrame:
     """Read stored waveforms back, optionally only those of the given keys."""
-    df = spark.read.parquet(dest)
+    df = read_part(spark, dest, "waveforms")
     if keys is not None:
         df = df.join(keys.select("event_id", "station_id").distinct(), ["event_id", "station_id"], "left_semi")
     return df
 
 
-def new_waveform_keys(accepted: DataFrame, stored: DataFrame) -> DataFrame:
-    """Accepted records whose key is not stored yet, with dt and sample counts per component."""
-    fresh = accepted.join(stored.select("event_id", "station_id").distinct(),
-                          ["event_id", "station_id"], "left_anti")
-    return fresh.select("event_id", "station_id",
-                        F.get(F.array_compact(F.array(*[F.col(c)["dt"] for c in COMPONENTS])), 0).alias("dt"),
-                        *[F.coalesce(F.col(c)["n_samples"], F.lit(0)).cast("bigint").alias(f"n_{c}")
-                          for c in COMPONENTS])
-
-
 def contract_table(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(C.as_records())
 
@@ -130,86 +158,103 @@ def export_metadata_csv(metadata: DataFrame, dest: str) -> None:
 
 @dataclass
 class Published:
+    """What a run did: ``summary`` holds what was counted while its tables were written."""
     dest: str
     records: int
     rejected: int
     added_waveforms: int
+    batch: str | None = None
+    summary: dict = field(default_factory=dict)
 
 
-def publish(h, dest: str, mode: str = "rebuild", min_success: float | None = None) -> Published:
-    """Publish a harmonized source to ``dest`` (``metadata``, ``waveforms``, ``rejects``, ``contract``).
-
-    ``mode`` 'rebuild' rewrites everything; 'update' rewrites the metadata and
-    rejects and appends waveforms only for keys not stored yet, decoding no
-    other files.  The checked records are written once to the shared checkpoint
-    folder, every table is derived from that copy, and the budget (``min_success``,
-    or else that of the source) is checked there before the destination is touched.
+def _staged(h, name: str, **counts) -> tuple:
+    """Write the checked records to the checkpoint folder once, counting them on the way."""
+    spark = h.checked.sparkSession
+    seen = Observation(name)
+    counts = {"records": F.count(F.lit(1)), "rejected": F.count_if(F.size("errors") > 0), **counts}
+    kept = h.checked.drop("consensus").observe(seen, *[v.alias(k) for k, v in counts.items()])
+    checked = materialize(kept, f"{name}-checked")
+    return type(h)(source=h.source, checked=checked, samples=h.samples, skipped=h.skipped,
+                   extra_rejects=h.extra_rejects), {k: seen.get.get(k, 0) for k in counts}
+
+
+def publish(h, dest: str, mode: str = "rebuild", min_success: float | None = None,
+            stored: DataFrame | None = None) -> Published:
+    """Publish a harmonized source as the next version of the dataset in ``dest``.
+
+    ``mode`` 'rebuild' writes everything anew; 'update' writes the metadata and
+    rejects anew and adds waveforms only for keys that the dataset lacks, decoding no
+    other files.  ``stored`` names keys (``event_id, station_id``) whose waveforms are kept
+    elsewhere and are not to be added either.  The checked records are written once
+    to the shared checkpoint folder, and every table is derived from that copy.
+    Below a share of ``min_success`` accepted records (or else that of the source)
+    nothing is written at ``dest``.
     """
     spark = h.checked.sparkSession
-    require_checkpoint_dir(spark)
-    stage = scratch_folder(spark, f"publish-{h.source}")
-    keep = [c for c in h.checked.columns if c not in ("consensus",)]
-    h.checked.select(*keep).write.mode("overwrite").parquet(f"{stage}/checked")
-    checked = spark.read.parquet(f"{stage}/checked")
-    staged = type(h)(source=h.source, checked=checked, samples=h.samples,
-                     skipped=h.skipped, extra_rejects=h.extra_rejects)
+    staged, counts = _staged(h, f"publish-{h.source}")
     min_success = h.min_success if min_success is None else min_success
-    row = budget(checked, min_success).first()
-    if not row["publish"]:
-        raise BudgetExceeded(f"{h.source}: success ratio {row['success_ratio']} below {min_success}")
-    metadata = staged.metadata
-    metadata_for_write(metadata).write.mode("overwrite").parquet(f"{stage}/metadata")
-    staged.rejects.write.mode("overwrite").parquet(f"{stage}/rejects")
-    waveforms = f"{dest}/waveforms"
-    complete = _exists(spark, f"{waveforms}/_SUCCESS")
-    if complete and mode == "update":
-        stored = spark.read.parquet(waveforms).select("event_id", "station_id")
-        new_keys = materialize(spark.read.parquet(f"{stage}/metadata").select("event_id", "station_id")
-                               .join(stored, ["event_id", "station_id"], "left_anti"), "new-keys")
-        added = new_keys.count()
-        if added:
-            write_waveforms(staged, waveforms, keys=new_keys, mode="append")
-    else:
-        if complete:
-            write_waveforms(staged, f"{stage}/waveforms")
-            _sorted_copy(spark, f"{stage}/waveforms", waveforms, "overwrite")
-        else:
-            write_waveforms(staged, waveforms)
-        added = spark.read.parquet(waveforms).count()
-    spark.read.parquet(f"{stage}/metadata").write.mode("overwrite").parquet(f"{dest}/metadata")
-    spark.read.parquet(f"{stage}/rejects").write.mode("overwrite").parquet(f"{dest}/rejects")
-    contract_table(spark).coalesce(1).write.mode("overwrite").parquet(f"{dest}/contract")
-    return Published(dest=dest, records=row["records"], rejected=row["rejected"], added_waveforms=added)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
-def dataset_folders(spark: SparkSession, root: str) -> list[str]:
-    """Names of the folders under ``root`` that hold a ``metadata`` table."""
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/*/metadata")
-    found = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(target)
-    return sorted(status.getPath().getParent().getName() for status in found)
+    ratio = 1 - counts["rejected"] / counts["records"] if counts["records"] else None
+    if ratio is None or ratio < min_success:
+        raise BudgetExceeded(f"{h.source}: success ratio {ratio} below {min_success}")
+    with new_version(spark, dest) as version:
+        metadata_for_write(staged.metadata).write.parquet(f"{version}/metadata")
+        staged.rejects.write.parquet(f"{version}/rejects")
+        contract_table(spark).coalesce(1).write.parquet(f"{version}/contract")
+        batches = waveform_batches(spark, dest) if mode == "update" and published_versions(spark, dest) else []
+        keys = ["event_id", "station_id"]
+        known = [] if stored is None else [stored.select(keys)]
+        if batches:
+            known.append(read_part(spark, dest, "waveforms").select(keys))
+        new = None
+        if known:
+            new = materialize(spark.read.parquet(f"{version}/metadata").select(keys).join(
+                reduce(DataFrame.unionByName, known).distinct(), keys, "left_anti"), "new-keys")
+        batch, added = None, 0
+        if not batches or not new.isEmpty():
+            batch = uuid.uuid4().hex
+            write_waveforms(staged, f"{dest.rstrip('/')}/waveforms/{batch}", keys=new)
+            added = spark.read.parquet(f"{dest.rstrip('/')}/waveforms/{batch}").count()
+        _list_batches(spark, version, batches + [batch] * bool(batch))
+    seen = {name: value for observed in h.observed for name, value in observed.get.items()}
+    return Published(dest=dest, records=counts["records"], rejected=counts["rejected"], added_waveforms=added, batch=batch,
+                     summary={**seen, **counts, "saved": counts["records"] - counts["rejected"]})
+
+
+def _list_batches(spark: SparkSession, version: str, batches: list[str]) -> None:
+    spark.createDataFrame(list(enumerate(batches)), "place int, batch string").coalesce(1).write.parquet(f"{version}/batches")
+
+
+def folder_name(dataset: str) -> str:
+    """The folder of a dataset under a common root, whatever characters its name holds."""
+    return "".join(c if c.isascii() and c.isalnum() or c == "-" else f"%{ord(c):02X}" if c.isascii() else quote(c) for c in dataset)
+
+
+def dataset_folders(spark: SparkSession, root: str) -> dict[str, str]:
+    """Datasets found under ``root`` by their published versions: name to folder."""
+    system, pattern = file_system(spark, f"{root.rstrip('/')}/*/versions/*/{MARK}")
+    found = {status.getPath().getParent().getParent().getParent() for status in system.globStatus(pattern) or []}
+    return {unquote(path.getName()): path.toString() for path in sorted(found, key=str)}
+
+
+def check_readable(table: DataFrame) -> None:
+    """Read every value of a table; raises if one can't be read."""
+    table.write.format("noop").mode("overwrite").save()
 
 
 def scan_datasets(spark: SparkSession, root: str, columns: list[str] | None = None,
                   damaged: dict[str, str] | None = None) -> DataFrame:
-    """Every published ``<root>/<dataset>/metadata`` table, labelled by its dataset folder.
+    """The metadata of every published dataset under ``root``, labelled by its name.
 
     Each table is read once beforehand.  One that cannot be read whole is left
     out whole and named in ``damaged`` with the reason; without ``damaged`` it
     raises.
     """
     out = None
-    for name in dataset_folders(spark, root):
+    for name, folder in dataset_folders(spark, root).items():
         try:
-            df = spark.read.parquet(f"{root.rstrip('/')}/{name}/metadata")
+            df = read_part(spark, folder, "metadata")
             df = df.select(F.lit(name).alias("dataset"), *(columns or df.columns))
-            df.write.format("noop").mode("overwrite").save()
+            check_readable(df)
         except Exception as problem:
             if damaged is None:
                 raise
@@ -221,40 +266,34 @@ def scan_datasets(spark: SparkSession, root: str, columns: list[str] | None = No
     return out
 
 
-def publish_manifest(h, dest: str, max_error_ratio: float = 0.05, after: int = 100) -> Published:
+def publish_manifest(h, dest: str, max_error_ratio: float | None = 0.05, after: int = 100) -> Published:
     """Publish the manifest job: metadata as CSV and Parquet, waveforms, rejects.
 
     Rows without all three components count as errors, as do rejected rows;
     the run fails when errors exceed ``max_error_ratio`` once more than
-    ``after`` rows were read.  Nothing is written at the destination then.
+    ``after`` rows were read, and nothing is written at the destination then.
+    None sets no limit.
     """
     spark = h.checked.sparkSession
-    require_checkpoint_dir(spark)
-    stage = scratch_folder(spark, "publish-manifest")
-    h.checked.write.mode("overwrite").parquet(f"{stage}/checked")
-    checked = spark.read.parquet(f"{stage}/checked")
-    row = checked.agg(F.count(F.lit(1)).alias("rows"),
-                      F.count_if((F.size("errors") > 0) | (F.col("n_files") < 3)).alias("errors"),
-                      F.count_if(F.size("errors") > 0).alias("rejected")).first()
-    if not template_budget(row["rows"], row["errors"], max_error_ratio, after):
-        raise BudgetExceeded(f"manifest: {row['errors']} errors in {row['rows']} rows")
-    staged = type(h)(source=h.source, checked=checked, samples=h.samples)
-    metadata_for_write(staged.metadata).write.mode("overwrite").parquet(f"{stage}/metadata")
-    meta = spark.read.parquet(f"{stage}/metadata")
-    write_waveforms(staged, f"{stage}/waveforms")
-    meta.write.mode("overwrite").parquet(f"{dest}/metadata")
-    export_metadata_csv(meta, f"{dest}/metadata_csv")
-    _sorted_copy(spark, f"{stage}/waveforms", f"{dest}/waveforms", "overwrite")
-    staged.rejects.write.mode("overwrite").parquet(f"{dest}/rejects")
-    return Published(dest=dest, records=row["rows"], rejected=row["rejected"],
-                     added_waveforms=spark.read.parquet(f"{dest}/waveforms").count())
+    staged, counts = _staged(h, "publish-manifest", errors=F.count_if((F.size("errors") > 0) | (F.col("n_files") < 3)))
+    if max_error_ratio is not None and not template_budget(counts["records"], counts["errors"], max_error_ratio, after):
+        raise BudgetExceeded(f"manifest: {counts['errors']} errors in {counts['records']} rows")
+    with new_version(spark, dest) as version:
+        metadata_for_write(staged.metadata).write.parquet(f"{version}/metadata")
+        export_metadata_csv(spark.read.parquet(f"{version}/metadata"), f"{version}/metadata_csv")
+        staged.rejects.write.parquet(f"{version}/rejects")
+        batch = uuid.uuid4().hex
+        write_waveforms(staged, f"{dest.rstrip('/')}/waveforms/{batch}")
+        _list_batches(spark, version, [batch])
+    return Published(dest=dest, records=counts["records"], rejected=counts["rejected"], batch=batch, summary=counts,
+                     added_waveforms=read_part(spark, dest, "waveforms").count())
 
 
 def publish_archive(jobs: dict, root: str, mode: str = "rebuild") -> dict[str, Published]:
-    """Publish several source jobs as ``<root>/<dataset>/{metadata,waveforms,rejects,contract}``.
+    """Publish several source jobs as datasets of one root folder.
 
     ``jobs`` maps a dataset name to its ``Harmonized`` result.  Each dataset
     keeps its own ids and rejects; ``scan_datasets(root)`` reads the metadata
     back as one table labelled by dataset.
     """
-    return {name: publish(h, f"{root.rstrip('/')}/{name}", mode=mode) for name, h in jobs.items()}
+    return {name: publish(h, f"{root.rstrip('/')}/{folder_name(name)}", mode=mode) for name, h in jobs.items()}

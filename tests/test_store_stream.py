@@ -1,5 +1,7 @@
 """Publishing round trips, incremental reruns and the streaming ingestion."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,16 +15,16 @@ def test_publish_round_trip_and_rerun(spark, data_dir, tmp_path):
     dest = str(tmp_path / "knet")
     h = runs.knet_job(spark, root)
     first = store.publish(h, dest)
-    meta = spark.read.parquet(f"{dest}/metadata")
+    meta = store.read_part(spark, dest, "metadata")
     before = sorted(meta.collect())
     assert len(before) == first.records - first.rejected
-    wav = spark.read.parquet(f"{dest}/waveforms")
+    wav = store.read_part(spark, dest, "waveforms")
     assert wav.count() == len(before)
     for r in wav.collect():
         assert len(r.h1) > 0 or len(r.h2) > 0 or len(r.v) > 0
     again = store.publish(runs.knet_job(spark, root), dest, mode="update")
     assert again.added_waveforms == 0
-    assert sorted(spark.read.parquet(f"{dest}/metadata").collect()) == before
+    assert sorted(store.read_part(spark, dest, "metadata").collect()) == before
 
 
 def test_budget_blocks_publish(spark, data_dir, tmp_path):
@@ -50,7 +52,7 @@ def test_manifest_publish_writes_csv(spark, data_dir, tmp_path):
     import glob
     dest = str(tmp_path / "manifest")
     out = store.publish_manifest(runs.manifest_job(spark, f"{data_dir}/sf0.01"), dest)
-    parts = glob.glob(f"{dest}/metadata_csv/*.csv")
+    parts = glob.glob(f"{dest}/versions/*/metadata_csv/*.csv")
     rows = [r for p in parts for r in csv.DictReader(open(p))]
     assert len(rows) == out.records - out.rejected
     assert all(len(r["origin_time"]) in (0, 19) and "T" in (r["origin_time"] or "T") for r in rows)
@@ -88,15 +90,20 @@ def test_archive_round_trip_labels_datasets(spark, data_dir, tmp_path):
     assert got == want
 
 
+def waveforms(spark, dest):
+    return {(r.event_id, r.station_id): r for r in store.read_part(spark, dest, "waveforms").collect()}
+
+
 def test_update_decodes_only_new_records_and_stores_their_samples(spark, data_dir, tmp_path):
-    """One stored record is taken away; the update must bring back exactly its samples."""
+    """The first version lacks one record; the update must add exactly its samples, and only once."""
     dest = str(tmp_path / "knet")
     job = runs.knet_job(spark, f"{data_dir}/sf0.001")
-    store.publish(job, dest)
-    full = {(r.event_id, r.station_id): r for r in spark.read.parquet(f"{dest}/waveforms").collect()}
+    store.publish(job, str(tmp_path / "full"))
+    full = waveforms(spark, str(tmp_path / "full"))
     gone = min(full)
-    less = spark.createDataFrame([r for key, r in full.items() if key != gone], spark.read.parquet(f"{dest}/waveforms").schema)
-    less.write.mode("overwrite").parquet(f"{dest}/waveforms")
+    less = replace(job, checked=job.checked.filter(~((F.col("event_id") == gone[0]) & (F.col("station_id") == gone[1]))))
+    store.publish(less, dest)
+    assert waveforms(spark, dest) == {key: r for key, r in full.items() if key != gone}
     asked = []
 
     def samples(wanted=None):
@@ -106,8 +113,53 @@ def test_update_decodes_only_new_records_and_stores_their_samples(spark, data_di
     decode, job.samples = job.samples, samples
     assert store.publish(job, dest, mode="update").added_waveforms == 1
     assert 1 <= len([path for path in asked if path]) <= 3
-    again = {(r.event_id, r.station_id): r for r in spark.read.parquet(f"{dest}/waveforms").collect()}
-    assert again == full
+    assert waveforms(spark, dest) == full
+    assert store.publish(job, dest, mode="update").added_waveforms == 0
+    assert waveforms(spark, dest) == full and len(store.waveform_batches(spark, dest)) == 2
+
+
+@pytest.mark.parametrize("stopped_at, mode", [("contract_table", "rebuild"), ("write_waveforms", "update"), ("_list_batches", "rebuild")])
+def test_a_stopped_run_leaves_the_dataset_and_a_retry_completes_it(spark, data_dir, tmp_path, monkeypatch, stopped_at, mode):
+    dest = str(tmp_path / "knet")
+    job = runs.knet_job(spark, f"{data_dir}/sf0.001")
+    first = job.checked.filter("size(errors) = 0").agg(F.min("record_key")).first()[0]
+    store.publish(replace(job, checked=job.checked.filter(F.col("record_key") == first)), dest)
+    before = waveforms(spark, dest), store.read_part(spark, dest, "metadata").collect()
+    assert len(before[0]) == 1
+    real = getattr(store, stopped_at)
+
+    def stop(*args, **kw):
+        if stopped_at != "contract_table":
+            real(*args, **kw)  # stopped right after the tables were written
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store, stopped_at, stop)
+        with pytest.raises(KeyboardInterrupt):
+            store.publish(job, dest, mode=mode)
+    assert (waveforms(spark, dest), store.read_part(spark, dest, "metadata").collect()) == before
+    done = store.publish(job, dest, mode=mode)
+    rows = store.read_part(spark, dest, "waveforms").count()
+    assert rows == len(waveforms(spark, dest)) == done.records - done.rejected
+    assert done.added_waveforms == rows - (mode == "update")
+
+
+def test_what_a_run_counts_while_it_writes(spark, data_dir):
+    """Against counts of the source tables themselves."""
+    root = f"{data_dir}/sf0.01"
+    found = {r.source: r for r in runs.run_summary(spark, root).collect()}
+    names = [r.path.rsplit("/", 1)[1] for r in runs._t(spark, root, "knet_files").select("path").collect()]
+    assert found["knet"].files_found == sum(name.rstrip("12").endswith((".EW", ".NS", ".UD")) for name in names)
+    catalog = runs._t(spark, root, "knet_flatfile").collect()
+    assert found["knet"].catalog_rows == len(catalog)
+    assert found["knet"].catalog_dropped == sum(not (r.eq_code or "").strip() or not (r.station_code or "").strip() for r in catalog)
+    numbers = {int(float(r.record_sequence_number)) for r in runs._t(spark, root, "nga_flatfile").collect()}
+    job = runs.nga_job(spark, root)
+    anchors = [r.rsn for r in job.checked.select("rsn").collect()] + [r.rsn for r in job.skipped.select("rsn").collect()]
+    assert found["nga"].skipped == sum(rsn not in numbers for rsn in anchors)
+    assert found["nga"].records == sum(rsn in numbers for rsn in anchors)
+    for r in found.values():
+        assert r.saved + r.rejected == r.records and r.errors == r.rejected
 
 
 def test_custom_source_publishes_the_same_metadata(spark, data_dir):
