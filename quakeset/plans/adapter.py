@@ -17,6 +17,8 @@ An ``Adapter`` describes a source as data plus a few functions:
   a plain Python function ``(path, content) -> (dt, samples)`` that runs per
   file inside ``mapInArrow``; raising marks the file as a parse error.  Samples
   are in m/s^2
+* ``correct`` - samples column -> corrected samples, such as ``without_mean``; it comes
+  before every check, so peaks are those of the corrected and stored samples
 * ``rtol`` and ``min_success`` - how far a peak may be from the catalog's PGA,
   and the least share of accepted records with which the source is published
 
@@ -63,6 +65,7 @@ class Adapter:
     read_waveform: Callable[[str, bytes], tuple[float, Sequence[float]]] | None = None
     post_process: Callable[[DataFrame], DataFrame] | None = None
     column_map: dict[str, str | None] | None = None
+    correct: Callable[[Column], Column] | None = None
     rtol: float = 0.25
     min_success: float = MIN_SUCCESS_RATIO
     csv_options: dict = field(default_factory=dict)
@@ -89,20 +92,36 @@ def python_decoder(read_waveform: Callable[[str, bytes], tuple[float, Sequence[f
             yield pa.RecordBatch.from_arrays([pa.array([row[k] for row in rows], kind)
                                               for k, (_, kind) in enumerate(types)], schema=pa.schema(types))
 
-    def decode(files: DataFrame) -> DataFrame:
+    def decode_files(files: DataFrame) -> DataFrame:
         cloudpickle.register_pickle_by_value(sys.modules[__name__])
         schema = METRICS_SCHEMA.simpleString()[len("struct<"):-1] + ", samples array<double>" * with_samples
         return files.select("path", "content").mapInArrow(run, schema)
 
-    return decode
+    return decode_files
+
+
+def without_mean(samples: Column) -> Column:
+    """Samples minus their mean, which removes any constant offset."""
+    # bound to a variable, so that the mean isn't computed anew for every sample
+    pair = F.struct(samples.alias("samples"), (F.aggregate(samples, F.lit(0.0), lambda s, a: s + a) / F.greatest(F.size(samples), F.lit(1))).alias("mean"))
+    return F.get(F.transform(F.array(pair), lambda p: F.transform(p["samples"], lambda a: a - p["mean"])), 0)
+
+
+def decode(adapter: Adapter, files: DataFrame, with_samples: bool = False) -> DataFrame:
+    """Decoded files of a source, with its own correction applied."""
+    read = adapter.decoder or python_decoder(adapter.read_waveform, with_samples=with_samples or adapter.correct is not None)
+    found = read(files.select("path", "content"))
+    if adapter.correct is not None:
+        found = found.withColumn("samples", adapter.correct(F.col("samples")))
+        found = found.withColumn("peak", F.array_max(F.transform("samples", F.abs)))
+    return found
 
 
 def harmonize(adapter: Adapter, catalog: DataFrame, files: DataFrame) -> Harmonized:
     """Run a user-defined source through the shared chain."""
     p = F.col("path")
     accepted = files.filter(adapter.accept(p))
-    decode = adapter.decoder or python_decoder(adapter.read_waveform)
-    metrics = decode(accepted.select("path", "content"))
+    metrics = decode(adapter, accepted)
     key_cols = adapter.keys(p)
     carried = [k for k in key_cols if k not in ("record_key", "component")]
     keyed = accepted.select("path", *[v.alias(k) for k, v in key_cols.items()])
@@ -126,8 +145,7 @@ def harmonize(adapter: Adapter, catalog: DataFrame, files: DataFrame) -> Harmoni
         out = adapter.post_process(out)
 
     def samples(wanted: DataFrame | None = None) -> DataFrame:
-        read = adapter.decoder or python_decoder(adapter.read_waveform, with_samples=True)
-        return read(only_files(accepted, wanted).select("path", "content")).select(
+        return decode(adapter, only_files(accepted, wanted), with_samples=True).select(
             key_cols["record_key"].alias("record_key"), "path", "samples")
 
     return finish(out, adapter.name, rtol=adapter.rtol, samples=samples, min_success=adapter.min_success)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators.catalogs import map_columns
 from ..sources.catalogs import scan_catalog
+from ..sources import store
 from ..sources.files import scan_files
 from . import esm, knet, nga
 from .common import Harmonized
@@ -75,3 +76,16 @@ def knet_from_files(spark: SparkSession, catalog: str, sites: str, folder: str)
 def nga_from_files(spark: SparkSession, catalog: str, folder: str) -> Harmonized:
     """The NGA-West2 job on a flatfile and a folder of AT2 files."""
     return nga.harmonize_nga(map_columns(scan_catalog(spark, catalog), NGA_COLUMNS), scan_files(spark, folder))
+
+
+def build_datasets(spark: SparkSession, dest: str, esm: tuple[str, str] | None = None, knet: tuple[str, str, str] | None = None,
+                   nga: tuple[str, str] | None = None) -> dict[str, store.Published]:
+    """Publish datasets under ``dest`` from the deliveries that are given.
+
+    Each delivery is the path of a catalog, for K-NET and KiK-net also that of the site
+    database, and the folder of its waveform files.  A source that fails, for example for want of any waveform
+    file, raises before its dataset changes; those before it are published by then.
+    """
+    readers = {"esm": (esm_from_files, esm), "knet": (knet_from_files, knet), "ngawest2": (nga_from_files, nga)}
+    return {name: store.publish(read(spark, *paths), f"{dest.rstrip('/')}/{store.folder_name(name)}")
+            for name, (read, paths) in readers.items() if paths}

@@ -36,23 +36,12 @@ def publish_dataset_knet(spark: SparkSession, root: str) -> DataFrame:
     return out.select("part", "item", "position", "PGA", "dt", "n_h1", "n_h2", "n_v", "reason", "field")
 
 
-def _peak(samples: Column) -> Column:
-    """Largest magnitude; null for an empty array, NaN if a sample is NaN."""
-    return F.array_max(F.transform(samples, F.abs))
-
-
 def waveform_peaks_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Compare the stated PGA of every stored record with the peaks of its stored samples."""
     dest = scratch_folder(spark, "datasets")
     store.publish_archive({name: job(spark, root) for name, job in SOURCES.items()}, dest)
-    out = None
-    for name in SOURCES:
-        keys = ["event_id", "station_id"]
-        meta = store.read_part(spark, f"{dest}/{name}", "metadata").select(*keys, "PGA")
-        waves = store.scan_waveforms(spark, f"{dest}/{name}").select(
-            *keys, *(_peak(F.col(c)).alias(f"peak_{c}") for c in store.COMPONENTS))
-        rows = meta.join(waves, keys, "full").select(F.lit(name).alias("dataset"), "*")
-        out = rows if out is None else out.unionByName(rows)
+    out = reduce(DataFrame.unionByName, [
+        store.waveform_peaks(spark, f"{dest}/{name}").select(F.lit(name).alias("dataset"), "*") for name in SOURCES])
     computed = F.coalesce(F.sqrt(F.col("peak_h1") * F.col("peak_h2")), "peak_h1", "peak_h2", "peak_v")
     ok = F.coalesce(~F.isnan("computed") & (F.abs(F.col("computed") - F.col("PGA")) <= 0.25 * F.abs("PGA")), F.lit(False))
     return out.withColumn("computed", computed).select(

@@ -7,12 +7,13 @@ over many tasks before its rows are packed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import contract as C
 from ..functions.values import is_real_value
+from ..sources import store
 
 SENTINELS = (-999.0, -999999.0)
 
@@ -148,3 +149,27 @@ def check_mandatory(archive: DataFrame) -> DataFrame:
     arr = F.array_compact(F.array(*flags))
     return archive.select("dataset", "id", arr.alias("m")).filter(F.size("m") > 0).select(
         "dataset", "id", F.get("m", 0).alias("field"), F.size("m").cast("bigint").alias("n_missing"))
+
+
+def report_folders(spark: SparkSession, root: str, map_data: str) -> DataFrame:
+    """Report on every published dataset under ``root`` and write the map data of those that can be read.
+
+    One row per dataset: ``dataset, readable, n_records, n_events, n_stations, n_waveforms``.  A dataset whose
+    metadata can't be read whole has nulls for its counts and no map data, and the others are not
+    affected.  ``map_data`` becomes a folder of JSON lines, one per event, with a subfolder for each dataset.
+    """
+    schema = "dataset string, readable boolean, n_records long, n_events long, n_stations long, n_waveforms long"
+    found = []
+    for name, folder in store.dataset_folders(spark, root).items():
+        try:
+            table = store.read_part(spark, folder, "metadata")
+            store.check_readable(table)
+            counts = table.agg(F.count(F.lit(1)), F.count_distinct("event_id"), F.count_distinct("station_id"),
+                               F.coalesce(F.sum(F.length("available_components")), F.lit(0)))
+            found.append((name, True, *counts.first()))
+        except Exception:  # whatever the damage, only this dataset is left out
+            found.append((name, False, None, None, None, None))
+            continue
+        event_map_json(table.withColumn("dataset", F.lit(name))).select("json").write.text(
+            f"{map_data.rstrip('/')}/{store.folder_name(name)}")
+    return spark.createDataFrame(found, schema)

@@ -20,6 +20,7 @@ from ..session import scratch_folder
 from ..sources import decoders, store
 from ..sources.files import read_table, scan_archives
 from . import esm, knet, manifest, nga, reports
+from .adapter import Adapter, harmonize, knet_text_reader
 from .common import Harmonized
 
 DATASET_NAMES = {"esm": "esm", "knet": "knet", "nga": "ngawest2"}
@@ -81,30 +82,33 @@ def harmonize_all_sources(spark: SparkSession, root: str) -> DataFrame:
     return store.scan_datasets(spark, dest)
 
 
-def harmonize_custom_source(spark: SparkSession, root: str) -> DataFrame:
-    """K-NET files through a user-style adapter: path rules, column map and a Python reader."""
-    from .adapter import Adapter, harmonize, knet_text_reader
-
-    # provider column -> name used below (None keeps the name)
-    column_map = {c: None for c in _t(spark, root, "knet_flatfile").columns}
+def knet_adapter(sites: DataFrame, **own) -> Adapter:
+    """K-NET and KiK-net as a user-defined source: path rules, catalog, join and a Python reader.
 
+    ``own`` replaces or adds settings of the source.
+    """
     def catalog(flat: DataFrame) -> DataFrame:
-        cat = knet.knet_catalog(flat, _t(spark, root, "knet_sites"))
-        return cat.withColumnRenamed("station_code", "station_id")
+        return knet.knet_catalog(flat, sites).withColumnRenamed("station_code", "station_id")
 
     def keys(p):
         k = paths.knet_keys(p)
-        return {"record_key": k["record_key"], "component": k["component"],
-                "event_id": k["event_id"], "station_id": k["station_id"], "sensor": k["sensor"]}
+        return {name: k[name] for name in ("record_key", "component", "event_id", "station_id", "sensor")}
 
     def add_sensor(recs: DataFrame) -> DataFrame:
         sid = F.when(F.col("sensor") != "", F.concat("station_id", F.lit("_"), "sensor")).otherwise(F.col("station_id"))
         return recs.withColumn("station_id", sid)
 
-    adapter = Adapter(name="knet-custom", accept=paths.knet_accepted, keys=keys, catalog=catalog,
-                      join_keys=("event_id", "station_id"), join_policy="required",
-                      read_waveform=knet_text_reader, post_process=add_sensor, column_map=column_map)
-    return _stored(spark, harmonize(adapter, _t(spark, root, "knet_flatfile"), _t(spark, root, "knet_files")))
+    return Adapter(**{"name": "knet-custom", "accept": paths.knet_accepted, "keys": keys, "catalog": catalog,
+                      "join_keys": ("event_id", "station_id"), "join_policy": "required",
+                      "read_waveform": knet_text_reader, "post_process": add_sensor} | own)
+
+
+def harmonize_custom_source(spark: SparkSession, root: str) -> DataFrame:
+    """K-NET files through a user-style adapter: path rules, column map and a Python reader."""
+    flatfile = _t(spark, root, "knet_flatfile")
+    # provider column -> name used below (None keeps the name)
+    adapter = knet_adapter(_t(spark, root, "knet_sites"), column_map={c: None for c in flatfile.columns})
+    return _stored(spark, harmonize(adapter, flatfile, _t(spark, root, "knet_files")))
 
 
 def harmonize_rejects_esm(spark: SparkSession, root: str) -> DataFrame:

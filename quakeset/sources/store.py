@@ -137,6 +137,18 @@ def scan_waveforms(spark: SparkSession, dest: str, keys: DataFrame | None = None
     return df
 
 
+def waveform_peaks(spark: SparkSession, dest: str) -> DataFrame:
+    """Sampling interval, sample counts, largest amplitudes and stated PGA of every stored record.
+
+    An absent component has count 0 and a null peak; a NaN sample makes the peak NaN.
+    """
+    keys = ["event_id", "station_id"]
+    waves = read_part(spark, dest, "waveforms").select(
+        *keys, "dt", *[F.size(c).cast("long").alias(f"n_{c}") for c in COMPONENTS],
+        *[F.array_max(F.transform(c, F.abs)).alias(f"peak_{c}") for c in COMPONENTS])
+    return waves.join(read_part(spark, dest, "metadata").select(*keys, "PGA"), keys, "full")
+
+
 def contract_table(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(C.as_records())
 
