@@ -14,6 +14,7 @@ from ..operators.catalogs import map_columns
 from ..sources.catalogs import scan_catalog
 from ..sources import store
 from ..sources.files import scan_files
+from ..sources.zips import scan_unpacked
 from . import esm, knet, nga
 from .common import Harmonized
 
@@ -64,7 +65,7 @@ def knet_sites(spark: SparkSession, path: str) -> DataFrame:
 
 def esm_from_files(spark: SparkSession, catalog: str, folder: str) -> Harmonized:
     """The ESM job on a flatfile parted by semicolons and a folder of ASCII files and archives."""
-    return esm.harmonize_esm(scan_catalog(spark, catalog, sep=";"), scan_files(spark, folder))
+    return esm.harmonize_esm(scan_catalog(spark, catalog, sep=";"), scan_unpacked(spark, folder))
 
 
 def knet_from_files(spark: SparkSession, catalog: str, sites: str, folder: str) -> Harmonized:

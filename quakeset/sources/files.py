@@ -38,11 +38,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def scan_files(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+def scan_files(spark: SparkSession, root: str, glob: str | None = None, archives: DataFrame | None = None) -> DataFrame:
     """List and read every file under ``root`` recursively as a file table.
 
-    Finding no file at all is an error: a run over an empty or wrong folder
-    must not publish an empty dataset.
+    ``archives`` adds a file table of what was unpacked before.  Finding no file
+    at all is an error: a run over an empty or wrong folder must not publish an
+    empty dataset.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
@@ -51,12 +52,14 @@ def scan_files(spark: SparkSession, root: str, glob: str | None = None) -> DataF
         F.col("path"), F.col("modificationTime").alias("modified"),
         F.col("length"), F.col("content"))
     df = df.withColumn("path", F.regexp_replace("path", r"^file:", ""))
-    if df.limit(1).count() == 0:
+    if archives is not None:
+        df = df.unionByName(archives)
+    if df.select("path").isEmpty():
         raise FileNotFoundError(f"no file found under {root}")
     return df
 
 
-def _raw_member_name(info: zipfile.ZipInfo) -> str:
+def raw_member_name(info: zipfile.ZipInfo) -> str:
     """The member name as stored: UTF-8 when the archive flags it, else its bytes as UTF-8."""
     if info.flag_bits & 0x800:
         return info.filename
@@ -81,7 +84,7 @@ def _archive_members(path: str, data: bytes):
             for info in zf.infolist():
                 if info.is_dir():
                     continue
-                rows.append((f"{path}/{_raw_member_name(info)}", path, info.file_size, zf.read(info), None))
+                rows.append((f"{path}/{raw_member_name(info)}", path, info.file_size, zf.read(info), None))
                 size += info.file_size
                 if size >= MEMBER_BATCH_BYTES:
                     yield rows
