@@ -19,7 +19,7 @@ from ..operators import catalogs, checks, event_terms, events, headers as H, pat
 from ..session import scratch_folder
 from ..sources import decoders, store
 from ..sources.files import read_table, scan_archives
-from . import esm, knet, manifest, nga, reports
+from . import archive, esm, knet, manifest, nga, reports
 from .adapter import Adapter, harmonize, knet_text_reader
 from .common import Harmonized
 
@@ -559,6 +559,14 @@ def pga_event_terms(spark, root):
     return event_terms.pga_event_terms(_archive(spark, root))
 
 
+def republish_archive(spark, root):
+    return archive.republish(spark, _archive(spark, root), scratch_folder(spark, "archive"))
+
+
+def merge_datasets(spark, root):
+    return archive.merge_datasets(spark, _archive(spark, root), scratch_folder(spark, "merged"))
+
+
 def check_domains(spark, root):
     return reports.check_domains(_archive(spark, root))
 
