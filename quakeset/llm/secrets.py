@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from math import log, sqrt
 
 import pyarrow as pa
@@ -14,12 +15,20 @@ from pyspark.sql import functions as F
 KINDS = ("assign", "access", "hex", "format")
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ASSIGNMENT = re.compile(ASSIGN, re.ASCII)
-#: Shortest run of credential characters that can be judged by its format.
-SHORTEST = 16
-RUN = r"[A-Za-z0-9+/_.=-]{%d,}" % SHORTEST
+#: Shortest run of credential characters that is judged by its format, and shortest with a fixed pattern.
+SHORTEST, SHORTEST_FIXED = 8, 16
+RUN = r"[A-Za-z0-9+/_.-]{%d,}" % SHORTEST
 RUNS = re.compile(RUN)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
+#: What lies between signs that may belong to a credential or to the text around it.
+PARTS = re.compile(r"[A-Za-z0-9+_-]+")
+#: Log-likelihood that a part must add to be joined to a credential beside it.
+JOINED = 4.0
+#: Characters that a part needs to speak for a credential.
+TELLING = 4
+#: Characters of a string that a format is learned from, and judged strings that a task remembers.
+LEARNED, REMEMBERED = 200, 200_000
 
 Span = tuple[str, int, int]
 
@@ -105,14 +114,19 @@ class FormatAutomaton:
                 else:
                     self.next[into][char] = [target, count]
 
-    def likelihood(self, string: str) -> float:
-        """Mean log-probability per character; characters never seen at a state get a small one."""
+    def follow(self, string: str) -> tuple[float, int]:
+        """Log-probability of the characters of a string, and the state that they lead to."""
         at, total = 0, 0.0
         for char in string:
             n, edge = self.reached[at], self.next[at].get(char)
             total += log(((edge[1] if edge else 0) + 0.02) / (n + 2))
             at = edge[0] if edge else 0
-        return total / max(1, len(string))
+        return total, at
+
+    def likelihood(self, string: str) -> float:
+        """Mean log-probability per character and of ending there; what was never seen at a state gets a small one."""
+        total, at = self.follow(string)
+        return (total + log((self.ended[at] + 0.02) / (self.reached[at] + 2))) / (len(string) + 1)
 
 
 class SecretFormats:
@@ -121,6 +135,7 @@ class SecretFormats:
     def __init__(self, credentials: Sequence[str], ordinary: Sequence[str]) -> None:
         """Learn the automata from two thirds of the strings and the margin from the rest."""
         self.secret = self.plain = None
+        self.judged: dict[str, list[tuple[int, int]]] = {}
         if len(credentials) < 3 or len(ordinary) < 3:
             return  # too few to learn a format: nothing is added to the fixed patterns
         self.secret, self.plain = (FormatAutomaton([s for k, s in enumerate(strings) if k % 3])
@@ -141,22 +156,50 @@ class SecretFormats:
         return (self.secret is not None and self.secret.likelihood(string) >= self.least
                 and self.excess(string) >= self.margin)
 
+    def secrets_in(self, run: str) -> list[tuple[int, int]]:
+        """Start and end of what looks like a learned credential in an unbroken run of credential characters.
+
+        Slashes and dots can belong to a credential or part it from others.  So the run is cut at them, and the parts in a row that are most like a credential in all are judged
+        together; where these don't make one, each part is judged by itself.
+        """
+        if self.secret is None:
+            return []
+        if run not in self.judged:
+            if len(self.judged) >= REMEMBERED:
+                self.judged.clear()
+            parts = [m.span() for m in PARTS.finditer(run)]
+            if len(parts) > 1:
+                best, most, start, total = parts[0], 0.0, parts[0][0], 0.0
+                for a, b in parts:
+                    start, total = (a, 0.0) if total <= JOINED else (start, total - JOINED)
+                    gain = self.secret.follow(run[a:b])[0] - self.plain.follow(run[a:b])[0]
+                    total += gain if b - a >= TELLING else min(gain, 0.0)
+                    if total > most:
+                        best, most = (start, b), total
+                if best[1] - best[0] >= SHORTEST and self.matches(run[slice(*best)]):
+                    parts = [best, *((a, b) for a, b in parts if b <= best[0] or a >= best[1])]
+            self.judged[run] = sorted((a, b) for a, b in parts if b - a >= SHORTEST and self.matches(run[a:b]))
+        return self.judged[run]
+
 
 def learn_formats(docs: DataFrame, text_column: str = "text", limit: int = 3000) -> SecretFormats:
     """Learn secret formats from the credentials that the fixed patterns label in the documents.
 
-    At most ``limit`` different credentials and as many other long strings are
-    used, those with the smallest hashes.
+    At most ``limit`` different credentials are used, and as many other strings
+    with and without digits: those with the smallest hashes, and of each its first
+    ``LEARNED`` characters.  Numbers and codes are rare among ordinary strings, but
+    nearest to credentials.
     """
     found = docs.select(F.explode(F.regexp_extract_all(text_column, F.lit(f"{ASSIGN}|{RUN}"), F.lit(0))).alias("s"))
     value = F.regexp_extract("s", ASSIGN, 2)
     strings = found.select(F.when(value != "", value).otherwise(F.col("s")).alias("string"), (value != "").alias("assigned"))
     secret = F.col("assigned") | F.col("string").rlike(ACCESS.pattern) | F.col("string").rlike(HEX.pattern)
-    strings = strings.where((F.length("string") >= SHORTEST) & (F.length("string") <= 200)).groupBy("string").agg(
-        F.max(secret).alias("secret"))
+    strings = strings.select(F.left(F.regexp_replace("string", "=+$", ""), F.lit(LEARNED)).alias("string"), secret.alias("secret")).where(
+        F.length("string") >= SHORTEST).groupBy("string").agg(F.max("secret").alias("secret"))
     order = [F.xxhash64("string"), F.col("string")]
-    rows = strings.where("secret").orderBy(*order).limit(limit).unionByName(
-        strings.where("not secret").orderBy(*order).limit(limit)).collect()  # at most twice the limit
+    coded = F.col("string").rlike("[0-9]")
+    groups = [F.col("secret"), ~F.col("secret") & coded, ~F.col("secret") & ~coded]
+    rows = reduce(DataFrame.unionByName, [strings.where(g).orderBy(*order).limit(limit) for g in groups]).collect()  # 3 times the limit
     return SecretFormats([r.string for r in rows if r.secret], [r.string for r in rows if not r.secret])
 
 
@@ -165,21 +208,33 @@ def find_secrets(text: str, formats: SecretFormats | None = None) -> list[Span]:
 
     ``assign`` is a value of 8 characters or more given to a credential's name,
     ``access`` a cloud access key, ``hex`` a run of 32 or more hexadecimal
-    digits, ``format`` any other run that looks like the learned credentials.
+    digits, ``format`` anything else of 8 characters or more that looks like the
+    learned credentials, also beside these in one unbroken run.
     Positions are code points, the end exclusive.
     """
     spans: list[Span] = []
     if ":" in text or "=" in text:
         spans = [("assign", *m.span()) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 8]
-    others = []
+    others, assigned = [], spans
     for run in RUNS.finditer(text):
-        start, string = run.start(), run[0]
-        fixed = [("access", start + m.start(), start + m.end()) for m in ACCESS.finditer(string)]
-        fixed += [("hex", start + m.start(), start + m.end()) for m in HEX.finditer(string)]
-        if fixed:
+        string = run[0]
+        start, end = run.span()
+        fixed = []
+        if end - start >= SHORTEST_FIXED:
+            fixed = [("access", start + m.start(), start + m.end()) for m in ACCESS.finditer(string)]
+            fixed += [("hex", start + m.start(), start + m.end()) for m in HEX.finditer(string)]
             others += fixed
-        elif formats is not None and not any(a < run.end() and start < b for _, a, b in spans) and formats.matches(string):
-            others.append(("format", start, run.end()))
+        if formats is None:
+            continue
+        taken = fixed + [s for s in assigned if s[1] < end and start < s[2]] if assigned else fixed
+        if not taken:
+            others += [("format", start + a, start + b) for a, b in formats.secrets_in(string)]
+            continue
+        at = start
+        for a, b in [*sorted((a, b) for _, a, b in taken), (end, end)]:  # what lies between the fixed spans
+            if a - at >= SHORTEST:
+                others += [("format", at + x, at + y) for x, y in formats.secrets_in(text[at:a])]
+            at = max(at, b)
     return sorted(spans + others, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
@@ -188,7 +243,8 @@ def scan_secrets(docs: DataFrame, formats: SecretFormats | None = None, id_colum
     """All secrets of every document: ``doc_id, spans``, one row per input row.
 
     A null text counts as empty; documents without secrets have an empty list;
-    an empty table gives an empty result; other columns are ignored.
+    very long texts are read whole; repeated rows get equal results; an empty
+    table gives an empty result; other columns are ignored.
     """
     spans = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 

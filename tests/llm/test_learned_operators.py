@@ -1,6 +1,7 @@
 """Operators that learn, judged on rows they have not seen; all rows are made up for the tests."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -147,3 +148,41 @@ def test_no_vector_link_is_missed_across_cells_in_few_dimensions(spark, monkeypa
     rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
     found = embeddings.near_duplicate_vectors(rows).toPandas().set_index("vec_id").sort_index()
     assert list(found["n_links"]) == list((unit @ unit.T >= 0.95).sum(1) - 1)
+
+
+def made_up_text(rng, fit):
+    """Random text of pieces that nearly are or hold credentials."""
+    pieces = ["password", "PASSWD", "api_key", "apikey", "token", "secret", '"', "'", " ", ":", "=", " = ", "\n", ".", "/", "é", "ſ", "AKIA",
+              "AKIA" + "Z9" * 6, "0a" * 16, "f" * 31, "hunter2x", "short", *made_up_keys(3)]
+    return "".join(rng.choices(pieces, k=fit))
+
+
+def test_fixed_patterns_match_plain_search_in_the_whole_text():
+    """Each pattern searched for on its own, as its definition says."""
+    rng = random.Random(12)
+    assign = re.compile(r"""([Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?[ ]*[:=][ ]*["']?([A-Za-z0-9+/_.=-]+)""")
+    for _ in range(3000):
+        text = made_up_text(rng, 12)
+        wanted = {("assign", *m.span()) for m in assign.finditer(text) if len(m[2]) >= 8}
+        wanted |= {("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16}
+        wanted |= {("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32}
+        assert set(secrets.find_secrets(text)) == wanted
+
+
+@pytest.mark.parametrize("size", [12, 40])
+def test_learned_formats_are_found_in_any_context(size):
+    """New keys of a learned format, made up like those it was learned from; ordinary text gives hardly any."""
+    rng = random.Random(size)
+    keys = ["".join(rng.choices("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz0123456789", k=size)) for _ in range(400)]
+    words = ["".join(rng.choices(["er", "th", "in", "ou", "le", "an", "tion", "re"], k=rng.randint(4, 8))) for _ in range(4000)]
+    numbers = ["".join(rng.choices("0123456789", k=16)) for _ in range(2000)]
+    formats = secrets.SecretFormats(keys[:300], words[:1000] + numbers[:1000])
+    access = "AKIA" + "Q7" * 8
+    for form in ("see {} here", "({})", "see {}.", "auth={}", "pwd={}", "x/{}", "a/b/{}/", access + "/{}"):
+        found = 0
+        for key in keys[300:]:
+            text = form.format(key)
+            start = text.index(key)
+            found += ("format", start, start + size) in secrets.find_secrets(text, formats)
+        assert found >= 95, form
+    assert sum(bool(secrets.find_secrets(text, formats)) for text in words[1000:] + numbers[1000:]) <= 8
