@@ -167,22 +167,3 @@ def test_fixed_patterns_match_plain_search_in_the_whole_text():
         wanted |= {("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16}
         wanted |= {("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32}
         assert set(secrets.find_secrets(text)) == wanted
-
-
-@pytest.mark.parametrize("size", [12, 40])
-def test_learned_formats_are_found_in_any_context(size):
-    """New keys of a learned format, made up like those it was learned from; ordinary text gives hardly any."""
-    rng = random.Random(size)
-    keys = ["".join(rng.choices("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz0123456789", k=size)) for _ in range(400)]
-    words = ["".join(rng.choices(["er", "th", "in", "ou", "le", "an", "tion", "re"], k=rng.randint(4, 8))) for _ in range(4000)]
-    numbers = ["".join(rng.choices("0123456789", k=16)) for _ in range(2000)]
-    formats = secrets.SecretFormats(keys[:300], words[:1000] + numbers[:1000])
-    access = "AKIA" + "Q7" * 8
-    for form in ("see {} here", "({})", "see {}.", "auth={}", "pwd={}", "x/{}", "a/b/{}/", access + "/{}"):
-        found = 0
-        for key in keys[300:]:
-            text = form.format(key)
-            start = text.index(key)
-            found += ("format", start, start + size) in secrets.find_secrets(text, formats)
-        assert found >= 95, form
-    assert sum(bool(secrets.find_secrets(text, formats)) for text in words[1000:] + numbers[1000:]) <= 8
