@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from math import log, sqrt
 
@@ -14,12 +15,20 @@ from pyspark.sql import functions as F
 KINDS = ("assign", "access", "hex", "format")
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ASSIGNMENT = re.compile(ASSIGN, re.ASCII)
-#: Shortest run of credential characters that can be judged by its format.
-SHORTEST = 16
+#: Shortest string that can be judged by its format.
+SHORTEST = 8
 RUN = r"[A-Za-z0-9+/_.=-]{%d,}" % SHORTEST
 RUNS = re.compile(RUN)
+#: What lies between signs that may belong to a credential or part it from its neighbours.
+PARTS = re.compile(r"[A-Za-z0-9+_-]+")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
+#: How much likelier, as a natural logarithm, a string must be as a credential than as ordinary text, at least.
+EVIDENCE = log(1e6)
+#: Evidence that parts on both sides of a sign must each add to count as one credential.
+JOINED = 4.0
+#: Characters of a string that a format is learned from, and judged strings that a task remembers.
+LEARNED, REMEMBERED = 200, 200_000
 
 Span = tuple[str, int, int]
 
@@ -37,6 +46,8 @@ class FormatAutomaton:
     def __init__(self, strings: Sequence[str], alpha: float = 0.05) -> None:
         self.bound = sqrt(0.5 * log(2 / alpha))
         self.reached, self.ended, self.next = [0], [0], [{}]
+        counts = Counter("".join(strings))
+        self.share = {char: count / counts.total() for char, count in counts.items()}
         for string in strings:
             at = 0
             self.reached[0] += 1
@@ -105,59 +116,108 @@ class FormatAutomaton:
                 else:
                     self.next[into][char] = [target, count]
 
-    def likelihood(self, string: str) -> float:
-        """Mean log-probability per character; characters never seen at a state get a small one."""
-        at, total = 0, 0.0
+    def follow(self, string: str, at: int = 0) -> tuple[float, int]:
+        """Log-probability of the characters of a string from a state on, and the state they lead to.
+
+        The more different characters follow a state, the more its frequencies
+        are mixed with those of all strings (Witten and Bell's rule).  Characters
+        never seen at a state lead back to the start.
+        """
+        total = 0.0
         for char in string:
-            n, edge = self.reached[at], self.next[at].get(char)
-            total += log(((edge[1] if edge else 0) + 0.02) / (n + 2))
+            edges = self.next[at]
+            edge, unseen = edges.get(char), len(edges) + 1
+            total += log(((edge[1] if edge else 0) + unseen * self.share.get(char, 0.001)) / (self.reached[at] + unseen))
             at = edge[0] if edge else 0
-        return total / max(1, len(string))
+        return total, at
+
+    def likelihood(self, string: str) -> float:
+        """Mean log-probability per character."""
+        return self.follow(string)[0] / max(1, len(string))
 
 
 class SecretFormats:
-    """Automata of credentials and of ordinary long strings, and the margin that parts them."""
+    """Automata of credentials and of ordinary strings, which tell how far a string speaks for either."""
 
     def __init__(self, credentials: Sequence[str], ordinary: Sequence[str]) -> None:
-        """Learn the automata from two thirds of the strings and the margin from the rest."""
+        """Learn the automata, that of credentials from two thirds, whose rest tells how clearly these stand out."""
         self.secret = self.plain = None
+        self.judged: dict[str, list[tuple[int, int]]] = {}
         if len(credentials) < 3 or len(ordinary) < 3:
             return  # too few to learn a format: nothing is added to the fixed patterns
-        self.secret, self.plain = (FormatAutomaton([s for k, s in enumerate(strings) if k % 3])
-                                   for strings in (credentials, ordinary))
+        self.secret = FormatAutomaton([s for k, s in enumerate(credentials) if k % 3])
+        self.plain = FormatAutomaton(ordinary)
         likely = sorted(self.secret.likelihood(s) for s in credentials[::3])
         self.least = likely[len(likely) // 100] - 0.25
-        good = sorted(self.excess(s) for s in credentials[::3])
-        bad = sorted(self.excess(s) for s in ordinary[::3])
-        # closer to nearly all credentials than to most other strings, as some of those are unlabelled secrets
-        self.margin = max(0.25, 0.2 * bad[int(0.75 * (len(bad) - 1))] + 0.8 * good[len(good) // 20])
+        clear = sorted(self.secret.follow(s)[0] - self.plain.follow(s)[0] for s in credentials[::3])
+        self.evidence = max(EVIDENCE, 0.5 * clear[len(clear) // 20])
+
+    def secrets_in(self, run: str) -> list[tuple[int, int]]:
+        """Start and end of all that looks like a learned credential in an unbroken run of credential characters.
 
-    def excess(self, string: str) -> float:
-        """Mean log-likelihood ratio per character of a credential to an ordinary string."""
-        return self.secret.likelihood(string) - self.plain.likelihood(string)
+        Signs such as slashes and dots can belong to a credential or part it
+        from others.  So the evidence is summed up part by part: a part goes on
+        with those before it while they speak for a credential, and what lies
+        behind the highest sum is judged anew.
+        """
+        if self.secret is None or len(run) < SHORTEST:
+            return []
+        found = self.judged.get(run)
+        if found is None:
+            if len(self.judged) >= REMEMBERED:
+                self.judged.clear()
+            found = self.judged[run] = self._search(run)
+        return found
 
-    def matches(self, string: str) -> bool:
-        """Whether a string is as likely as the learned credentials, and more so than as an ordinary string."""
-        return (self.secret is not None and self.secret.likelihood(string) >= self.least
-                and self.excess(string) >= self.margin)
+    def _search(self, run: str) -> list[tuple[int, int]]:
+        found, start, end, best, total, read, states = [], 0, 0, 0.0, 0.0, 0, (0, 0)
 
+        def close() -> None:
+            if best >= self.evidence and end - start >= SHORTEST and self.secret.likelihood(run[start:end]) >= self.least:
+                found.append((start, end))
 
-def learn_formats(docs: DataFrame, text_column: str = "text", limit: int = 3000) -> SecretFormats:
+        for part in PARTS.finditer(run):
+            if total > JOINED:
+                (secret, a), (plain, b) = (side.follow(run[read:part.end()], state)
+                                           for side, state in zip((self.secret, self.plain), states))
+                if secret - plain > JOINED:
+                    total, read, states = total + secret - plain, part.end(), (a, b)
+                    end, best = read, total
+                    continue
+                close()
+            (secret, a), (plain, b) = self.secret.follow(part[0]), self.plain.follow(part[0])
+            start, (end, best), total, read, states = part.start(), (part.end(), secret - plain), secret - plain, part.end(), (a, b)
+        close()
+        return found
+
+
+def learn_formats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", limit: int = 3000,
+                  sample: int = 5000) -> SecretFormats:
     """Learn secret formats from the credentials that the fixed patterns label in the documents.
 
-    At most ``limit`` different credentials and as many other long strings are
-    used, those with the smallest hashes.
+    At most ``limit`` different credentials of all documents are used.  Ordinary
+    strings come from ``sample`` documents: a third of ``limit`` each of those
+    with digits, with capitals and with neither, as the first two are rare but
+    nearest to credentials.  Those with the smallest hashes are taken, and of each
+    its first ``LEARNED`` characters.
     """
-    found = docs.select(F.explode(F.regexp_extract_all(text_column, F.lit(f"{ASSIGN}|{RUN}"), F.lit(0))).alias("s"))
-    value = F.regexp_extract("s", ASSIGN, 2)
-    strings = found.select(F.when(value != "", value).otherwise(F.col("s")).alias("string"), (value != "").alias("assigned"))
-    secret = F.col("assigned") | F.col("string").rlike(ACCESS.pattern) | F.col("string").rlike(HEX.pattern)
-    strings = strings.where((F.length("string") >= SHORTEST) & (F.length("string") <= 200)).groupBy("string").agg(
-        F.max(secret).alias("secret"))
-    order = [F.xxhash64("string"), F.col("string")]
-    rows = strings.where("secret").orderBy(*order).limit(limit).unionByName(
-        strings.where("not secret").orderBy(*order).limit(limit)).collect()  # at most twice the limit
-    return SecretFormats([r.string for r in rows if r.secret], [r.string for r in rows if not r.secret])
+    def strings(rows: DataFrame, pattern: str) -> DataFrame:
+        found = rows.select(F.explode(F.regexp_extract_all(text_column, F.lit(pattern), F.lit(0))).alias("s"))
+        value = F.regexp_extract("s", ASSIGN, 2)
+        return found.select(F.left(F.when(value != "", value).otherwise(F.col("s")), F.lit(LEARNED)).alias("string"),
+                            (value != "").alias("assigned")).where(F.length("string") >= SHORTEST)
+
+    def chosen(rows: DataFrame, count: int) -> list[str]:  # at most ``count`` short strings
+        return [r.string for r in rows.select("string").distinct().orderBy(F.xxhash64("string"), "string").limit(count).collect()]
+
+    credentials = chosen(strings(docs, f"{ASSIGN}|{ACCESS.pattern}|{HEX.pattern}"), limit)
+    key = F.col(id_column)
+    some = docs.select(key.alias("id")).orderBy(F.xxhash64("id"), "id").limit(sample).distinct()
+    words = strings(docs.join(F.broadcast(some), key == some.id, "left_semi"), f"{ASSIGN}|{RUN}").where(
+        ~F.col("assigned") & ~F.col("string").rlike(f"{ACCESS.pattern}|{HEX.pattern}"))
+    digits, capitals = F.col("string").rlike("[0-9]"), F.col("string").rlike("[A-Z]")
+    kinds = [digits, ~digits & capitals, ~digits & ~capitals]
+    return SecretFormats(credentials, [s for kind in kinds for s in chosen(words.where(kind), limit // 3)])
 
 
 def find_secrets(text: str, formats: SecretFormats | None = None) -> list[Span]:
@@ -165,21 +225,32 @@ def find_secrets(text: str, formats: SecretFormats | None = None) -> list[Span]:
 
     ``assign`` is a value of 8 characters or more given to a credential's name,
     ``access`` a cloud access key, ``hex`` a run of 32 or more hexadecimal
-    digits, ``format`` any other run that looks like the learned credentials.
+    digits, ``format`` anything else of 8 characters or more that looks like the
+    learned credentials, also beside these in one unbroken run.
     Positions are code points, the end exclusive.
     """
     spans: list[Span] = []
     if ":" in text or "=" in text:
         spans = [("assign", *m.span()) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 8]
-    others = []
+    others, assigned = [], spans
     for run in RUNS.finditer(text):
-        start, string = run.start(), run[0]
-        fixed = [("access", start + m.start(), start + m.end()) for m in ACCESS.finditer(string)]
-        fixed += [("hex", start + m.start(), start + m.end()) for m in HEX.finditer(string)]
-        if fixed:
+        string = run[0]
+        start, end = run.span()
+        fixed = []
+        if end - start >= 16:
+            fixed = [("access", start + m.start(), start + m.end()) for m in ACCESS.finditer(string)]
+            fixed += [("hex", start + m.start(), start + m.end()) for m in HEX.finditer(string)]
             others += fixed
-        elif formats is not None and not any(a < run.end() and start < b for _, a, b in spans) and formats.matches(string):
-            others.append(("format", start, run.end()))
+        if formats is None:
+            continue
+        taken = fixed + [s for s in assigned if s[1] < end and start < s[2]] if assigned else fixed
+        if not taken:
+            others += [("format", start + a, start + b) for a, b in formats.secrets_in(string)]
+            continue
+        at = start
+        for a, b in [*sorted((a, b) for _, a, b in taken), (end, end)]:  # what lies between the fixed spans
+            others += [("format", at + x, at + y) for x, y in formats.secrets_in(text[at:max(at, a)])]
+            at = max(at, b)
     return sorted(spans + others, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
@@ -188,7 +259,8 @@ def scan_secrets(docs: DataFrame, formats: SecretFormats | None = None, id_colum
     """All secrets of every document: ``doc_id, spans``, one row per input row.
 
     A null text counts as empty; documents without secrets have an empty list;
-    an empty table gives an empty result; other columns are ignored.
+    very long texts are read whole; repeated rows get equal results; an empty
+    table gives an empty result; other columns are ignored.
     """
     spans = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 

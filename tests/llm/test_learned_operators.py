@@ -99,6 +99,26 @@ def test_formats_learned_from_assignments_are_found_elsewhere(spark):
     assert not found[120] and not found[121] and not found[122]
 
 
+def test_learned_formats_are_found_in_any_context():
+    """Keys and words are invented; the keys are none of those learned from."""
+    rng = random.Random(8)
+    words = ["".join(rng.choices(("en", "ta", "ris", "ho", "lu", "me"), k=rng.randint(4, 7))) for _ in range(900)]
+    words += [w.upper() for w in words[:300]] + [str(rng.randrange(10**9, 10**12)) for _ in range(300)]
+    formats = secrets.SecretFormats(made_up_keys(300), words[::2])
+    access, code = "AKIA" + "Z9" * 6, "0a" * 16
+    for context in ("see {} here", "see {}.", "({})", "auth={}", "pwd={}", "x/{}", "u.org/a/{}/b", access + ".{}", "{}/" + code,
+                    "token=abcdefgh {}", "語{}語"):
+        for key in made_up_keys(50, seed=9):
+            text = context.format(key)
+            assert [text[a:b] for kind, a, b in secrets.find_secrets(text, formats) if kind == "format"] == [key], text
+    assert not secrets.find_secrets(" ".join(words) + "/".join(words), formats)
+
+    rng = random.Random(9)
+    short = ["".join(rng.choices("0123456789", k=4)) + "".join(rng.choices("XYZWQK", k=4)) for _ in range(200)]
+    formats = secrets.SecretFormats(short[:150], words[::2])
+    assert sum(bool(secrets.find_secrets(f"pwd={key};", formats)) for key in short[150:]) >= 45
+
+
 def test_fixed_patterns_and_their_order():
     """All credentials here are invented."""
     key, code = "AKIA" + "Z9" * 6, "0123456789abcdef" * 2
