@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from quakeset.llm.components import connected_components
 from quakeset.session import materialize
@@ -136,6 +137,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
 
 def _links(nodes: DataFrame, count: int, threshold: float) -> DataFrame:
     """Links among distinct vectors of one length: rows ``node, n`` to sum up and rows ``node, other``."""
+    kind = nodes.schema["node"].dataType
     sample = nodes.orderBy(F.xxhash64("node"), "node").limit(SAMPLE).select("vector").toPandas()["vector"]
     centres = spherical_kmeans(unit_rows(sample), int(min(MAX_CELLS, max(1, count // PER_CELL), len(sample))))
     # the slack is for rounding, which must not keep both partners at home
@@ -155,7 +157,7 @@ def _links(nodes: DataFrame, count: int, threshold: float) -> DataFrame:
             yield batch.iloc[row].assign(cell=cell)
 
     assigned = materialize(nodes.select("node", "copies", "vector").mapInPandas(
-        assign, "node long, copies long, home long, vector binary, visits binary, cell long"), "cells")
+        assign, f"node {kind.simpleString()}, copies long, home long, vector binary, visits binary, cell long"), "cells")
     # a cell's own vectors meet all that are there; two visitors never need to meet; at most MAX_CELLS rows
     at_home = F.col("home") == F.col("cell")
     blocks = assigned.groupBy("cell").agg(F.ceil(F.count_if(at_home) / BLOCK).alias("own"),
@@ -168,18 +170,21 @@ def _links(nodes: DataFrame, count: int, threshold: float) -> DataFrame:
         "cell", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
         "block", "node", "copies", "vector", "home", "visits")
 
+    ids = "Int64" if isinstance(kind, IntegralType) else "object"  # nullable, and exact for large integers
+    types = {"node": ids, "n": "Int64", "other": ids}
+
     def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         cell, i, j = key
         a, b = rows[rows["block"] == i], rows[rows["block"] == j]
         if not len(a) or not len(b):
-            return pd.DataFrame({"node": [], "n": [], "other": []})
+            return pd.DataFrame({"node": [], "n": [], "other": []}).astype(types)
         x = from_bytes(a["vector"], np.float64)
         linked = compare_blocks(x, x if i == j else from_bytes(b["vector"], np.float64), from_bytes(a["visits"], np.uint8),
                                 b["home"].to_numpy(), cell, i == j, threshold)
         counts = [(a, linked @ b["copies"].to_numpy())] + ([] if i == j else [(b, a["copies"].to_numpy() @ linked)])
         links = spanning_links(linked, a["node"].to_numpy(), b["node"].to_numpy())
         return pd.concat([*(pd.DataFrame({"node": side["node"], "n": n})[n > 0] for side, n in counts),
-                          pd.DataFrame(links, columns=["node", "other"])]).astype(
-            {"node": "Int64", "n": "Int64", "other": "Int64"})
+                          pd.DataFrame(links, columns=["node", "other"])]).astype(types)
 
-    return pairs.groupBy("cell", "i", "j").applyInPandas(compare, "node long, n long, other long")
+    return pairs.groupBy("cell", "i", "j").applyInPandas(
+        compare, f"node {kind.simpleString()}, n long, other {kind.simpleString()}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,12 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def added_tokens(folder: str | None = None) -> dict[str, int]:
+    """Tokens that the vocabulary takes whole wherever a text holds them, with their ids."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts of the fixed kinds, a digest of their spans, and all spans."""
     docs = table(spark, folder, "documents")
@@ -49,9 +56,9 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where the tokens of every document lie in training sequences of 2048 tokens."""
     docs = table(spark, folder, "documents")
-    pieces = packing.tokenize(docs, tokenizer_file()).select(
+    pieces = packing.tokenize(docs, tokenizer_file(), added=added_tokens()).select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return packing.pack(pieces, docs.count())
+    return packing.pack(pieces, packing.most_pieces(docs))
 
 
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,8 +101,8 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with the shard that holds it."""
-    placed = sharding.place_on_shards(table(spark, folder, "documents"), SHARDS)
+    """Every document with its slot and the shard that holds it, in place of any such columns before."""
+    placed = sharding.place_on_shards(table(spark, folder, "documents").drop("slot", "shard"), SHARDS)
     return placed.select("doc.*", "slot", "shard")
 
 

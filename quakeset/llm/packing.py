@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from base64 import b64decode
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
 from struct import pack as pack_ids
 
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tiktoken import Encoding
 
-#: Documents packed together by one task: enough that the few sequences left partly empty do not count.
-DOCS_PER_SHARD = 4096
+#: Pieces packed together by one task, at most: enough that the few sequences left partly empty do not count.
+PIECES_PER_SHARD = 4096
 #: Words whose token ids a worker remembers, and the longest of them.
 CACHED_WORDS, CACHED_LENGTH = 400_000, 48
 
@@ -29,16 +29,21 @@ class WordCache(dict):
     """Token ids of words as little-endian unsigned 32-bit integers.
 
     ``path`` names a file of byte-level ranks: one token per line in Base64,
-    and its id.  Special tokens in a text are ordinary text.
+    and its id.  ``added`` are tokens that stand for themselves wherever a text
+    holds them, with their ids; they hold no white space.
     """
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, added: Sequence[tuple[str, int]] = ()) -> None:
         with open(path, "rb") as lines:
             ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=dict(added))
+        self.added = [token for token, _ in added]
 
     def encode(self, text: str) -> bytes:
-        ids = self.encoding.encode_ordinary(text)
+        if any(token in text for token in self.added):
+            ids = self.encoding.encode(text, allowed_special="all")
+        else:
+            ids = self.encoding.encode_ordinary(text)
         return pack_ids(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: str) -> bytes:
@@ -51,8 +56,8 @@ class WordCache(dict):
 
 
 @lru_cache(maxsize=1)
-def word_cache(path: str) -> WordCache:
-    return WordCache(path)
+def word_cache(path: str, added: tuple[tuple[str, int], ...] = ()) -> WordCache:
+    return WordCache(path, added)
 
 
 #: White space before a space: there, the tokenizer may join what splitting at spaces would part.
@@ -73,7 +78,7 @@ def encode_text(text: str, words: WordCache) -> bytes:
 
 
 def tokenize(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0,
-             id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+             id_column: str = "doc_id", text_column: str = "text", added: Mapping[str, int] | None = None) -> DataFrame:
     """Cut the token ids of every document into pieces of at most ``capacity``.
 
     Each document is its ids, then ``end_id``; a null text has only that.
@@ -81,8 +86,12 @@ def tokenize(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int
     are full.  Returns ``doc_id, piece, start, length, ids``: ``start`` counts
     the ids before the piece, ``ids`` holds them as little-endian unsigned
     32-bit integers.  ``tokenizer`` is the path of a file of byte-level
-    ranks, which every executor can read.
+    ranks, which every executor can read; ``added`` gives the ids of tokens
+    such as end marks that stand for themselves in a text.  Very long texts are
+    cut like others; repeated rows give repeated pieces; an empty table gives an
+    empty result; other columns are ignored.
     """
+    marks = tuple(sorted((added or {}).items()))
     id_type = docs.schema[id_column].dataType
     schema = T.StructType([T.StructField("doc_id", id_type), T.StructField("piece", T.IntegerType()),
                            T.StructField("start", T.LongType()), T.StructField("length", T.LongType()),
@@ -90,7 +99,7 @@ def tokenize(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = word_cache(tokenizer)
+        words = word_cache(tokenizer, marks)
         for batch in batches:
             for low in range(0, len(batch), 256):
                 part = batch.iloc[low:low + 256]
@@ -157,25 +166,36 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> tuple[list[int], l
     return bins, offsets
 
 
-def pack(pieces: DataFrame, documents: int, capacity: int = 2048) -> DataFrame:
+def most_pieces(docs: DataFrame, capacity: int = 2048, text_column: str = "text") -> int:
+    """A number that the pieces of all documents never exceed, as no token is shorter than a byte."""
+    pieces = F.floor(F.coalesce(F.octet_length(text_column), F.lit(0)) / capacity) + 1
+    return docs.agg(F.sum(pieces)).first()[0] or 0
+
+
+def pack(pieces: DataFrame, most: int, capacity: int = 2048) -> DataFrame:
     """Place pieces into as few sequences of ``capacity`` tokens as best-fit decreasing needs.
 
     ``pieces`` has a column ``length`` from 1 to ``capacity``; all its columns
-    stay, and ``sequence_id`` and ``offset`` follow.  Offsets in a sequence are
-    gapless from 0.  ``documents`` is their number, which sets how many shards
-    of about ``DOCS_PER_SHARD`` documents are packed apart.  Rows go to the
-    shards in turn, so neither repeated rows nor one large source can fill one.
-    An empty table gives an empty result.
+    stay, and ``sequence_id`` and ``offset`` follow, in place of any such
+    columns before.  Offsets in a sequence are gapless from 0.  ``most`` is a
+    number that the pieces do not exceed, which sets how many shards of at most
+    about ``PIECES_PER_SHARD`` pieces are packed apart.  Rows go to the shards in
+    turn, so neither repeated rows nor one large source can fill one.  An empty
+    table gives an empty result.
     """
-    shards = max(1, -(-documents // DOCS_PER_SHARD))
+    shards = max(1, -(-most // PIECES_PER_SHARD))
+    pieces = pieces.drop("sequence_id", "offset")
+    turn = "turn"
+    while turn in map(str.lower, pieces.columns):
+        turn += "_"
     schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()),
                            T.StructField("offset", T.LongType())])
 
     def place(shard: pd.DataFrame) -> pd.DataFrame:
-        number = int(shard["shard"].iloc[0])
-        shard = shard.drop(columns="shard").sort_values("length", ascending=False, kind="stable")
+        number = int(shard[turn].iloc[0])
+        shard = shard.drop(columns=turn).sort_values("length", ascending=False, kind="stable")
         bins, offsets = best_fit_decreasing(shard["length"].tolist(), capacity)
         return shard.assign(sequence_id=[(number << 32) + b for b in bins], offset=offsets)
 
-    numbered = pieces.withColumn("shard", F.monotonically_increasing_id() % shards)
-    return numbered.groupBy("shard").applyInPandas(place, schema)
+    numbered = pieces.withColumn(turn, F.monotonically_increasing_id() % shards)
+    return numbered.groupBy(turn).applyInPandas(place, schema)

@@ -66,6 +66,7 @@ def place_on_shards(docs: DataFrame, shards: Sequence[str], id_column: str = "do
     return rows.join(table, "slot").select("doc", "slot", "shard")
 
 
-def write_shards(placed: DataFrame, folder: str) -> None:
-    """Write the documents as Parquet, one subfolder per shard."""
-    placed.select("doc", "shard").write.partitionBy("shard").parquet(folder)
+def write_shards(placed: DataFrame, folder: str, files: int = 8) -> None:
+    """Write the documents as Parquet, one subfolder with at most ``files`` files per shard."""
+    part = F.pmod(F.xxhash64("doc"), F.lit(files))
+    placed.select("doc", "shard").repartition("shard", part).write.partitionBy("shard").parquet(folder)

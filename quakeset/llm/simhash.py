@@ -158,11 +158,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
             if high - low > 1:
                 found += [(node[low + a], node[low + b])
                           for a, b in link_shard([int(v) & (1 << 64) - 1 for v in values[low:high]], max_bits)]
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+        return pd.DataFrame(found, columns=["a", "b"])
 
+    kind = docs.schema[id_column].dataType.simpleString()
     edges = (shards.select("shard.mask", "shard.bits", "fingerprint", "node")
              .repartition("mask", "bits").sortWithinPartitions("mask", "bits", "fingerprint")
-             .mapInPandas(link, "a long, b long"))
+             .mapInPandas(link, f"a {kind}, b {kind}"))
     groups = connected_components(edges)
     labels = materialize(
         nodes.join(groups, "node", "left")

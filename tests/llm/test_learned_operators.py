@@ -159,6 +159,9 @@ def test_vector_groups_match_comparison_of_all_pairs(spark, monkeypatch, block):
     odd = found.loc[[9001, 9002, 9003, 9004, 9005, 9008]]
     assert (odd["n_links"] == 0).all() and odd["kept"].all()
     assert found.loc[9007, "component_id"] == 9006
+    named = spark.createDataFrame([(f"v{k:04d}", v) for k, v in rows], "vec_id string, embedding array<float>")
+    names = {r.vec_id: r.component_id for r in embeddings.near_duplicate_vectors(named).collect()}
+    assert names == {f"v{k:04d}": f"v{c:04d}" for k, c in found["component_id"].items()}
 
 
 def test_no_vector_link_is_missed_across_cells_in_few_dimensions(spark, monkeypatch):

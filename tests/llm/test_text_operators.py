@@ -61,6 +61,18 @@ def test_simhash_groups_match_comparison_of_all_pairs(docs):
         assert found[start].component_id == min(reached)
 
 
+def test_simhash_takes_ids_that_are_text(docs):
+    named = docs.withColumn("doc_id", F.format_string("d%03d", "doc_id"))
+    found, wanted = ({r.doc_id: r.component_id for r in simhash.near_duplicates(rows, max_bits=12).collect()} for rows in (named, docs))
+    assert found == {f"d{k:03d}": f"d{v:03d}" for k, v in wanted.items()}
+
+
+def test_shards_are_written_in_few_files(spark, docs, tmp_path):
+    sharding.write_shards(sharding.place_on_shards(docs.repartition(7), ["a", "b"]), str(tmp_path / "out"), files=2)
+    assert all(len(list((tmp_path / "out" / f"shard={s}").glob("*.parquet"))) <= 2 for s in "ab")
+    assert spark.read.parquet(str(tmp_path / "out")).count() == docs.count()
+
+
 def test_bk_tree_finds_all_within_the_radius():
     rng = random.Random(1)
     values = [rng.getrandbits(12) for _ in range(300)]
@@ -81,8 +93,14 @@ def test_packing_restores_every_document(docs):
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ["TOKENIZER_DIR"]
     plain = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    pieces = packing.tokenize(docs, os.path.join(folder, "byte_bpe_50k.tiktoken"), capacity=64)
-    packed = packing.pack(pieces, docs.count(), capacity=64).toPandas()
+    marked = docs.limit(1).selectExpr("900L doc_id", "'x <|endoftext|> y<|endoftext|>' text", *docs.columns[2:])
+    docs = docs.unionByName(marked)
+    pieces = packing.tokenize(docs, os.path.join(folder, "byte_bpe_50k.tiktoken"), capacity=64, added={"<|endoftext|>": 50256})
+    clash = pieces.selectExpr("*", "1 shard", "2 turn", "3 `offset`")
+    most = packing.most_pieces(docs, 64)
+    assert most >= pieces.count()
+    packed = packing.pack(clash, most, capacity=64).toPandas()
+    assert (packed["shard"] == 1).all() and (packed["turn"] == 2).all()
     for _, sequence in packed.sort_values("offset").groupby("sequence_id"):
         assert list(sequence["offset"]) == [0, *sequence["length"].cumsum()[:-1]] and sequence["length"].sum() <= 64
     assert packed["sequence_id"].nunique() <= packed["length"].sum() / 64 * 1.05 + 1
