@@ -22,9 +22,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose id is in the first column of ``kept``."""
-    kept = kept.toDF("kept_id").distinct()
-    return docs.join(kept, docs.doc_id.eqNullSafe(kept.kept_id), "left_semi")
+    """The documents whose id is in the first column of ``kept``, each once even where its row is repeated.
+
+    The key is a struct, so that null ids match too; the join already brings
+    equal keys together, and the second step reuses that.
+    """
+    rows = docs.select(F.struct("doc_id").alias("key"), F.struct("*").alias("doc"))
+    kept = kept.toDF("doc_id").select(F.struct("doc_id").alias("key")).distinct()
+    text = F.translate(F.coalesce("doc.text", F.lit("")), exact_dedup.WHITE_SPACE, "")
+    return (rows.join(kept, "key", "left_semi").withColumn("content", exact_dedup.content_hash(text))
+            .dropDuplicates(["key", "content"]).select("doc.*"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,7 +52,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of all documents, placed in sequences of 2048 tokens."""
-    return packing.pack(packing.tokenize(docs, jobs.tokenizer_file()), docs.count())
+    pieces = packing.tokenize(docs, jobs.tokenizer_file(), added=jobs.added_tokens())
+    return packing.pack(pieces, packing.most_pieces(docs))
 
 
 STAGES = [
