@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quakeset.session import materialize
+
 #: Kinds of secrets in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "format")
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -27,7 +29,7 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 EVIDENCE = log(1e6)
 #: Evidence that parts on both sides of a sign must each add to count as one credential.
 JOINED = 4.0
-#: Characters of a string that a format is learned from, and judged strings that a task remembers.
+#: Characters of a string that a format is learned from, and harmless strings that a task remembers.
 LEARNED, REMEMBERED = 200, 200_000
 
 Span = tuple[str, int, int]
@@ -142,15 +144,18 @@ class SecretFormats:
     def __init__(self, credentials: Sequence[str], ordinary: Sequence[str]) -> None:
         """Learn the automata, that of credentials from two thirds, whose rest tells how clearly these stand out."""
         self.secret = self.plain = None
-        self.judged: dict[str, list[tuple[int, int]]] = {}
+        self.harmless: set[str] = set()
+        self.shortest = SHORTEST
         if len(credentials) < 3 or len(ordinary) < 3:
             return  # too few to learn a format: nothing is added to the fixed patterns
         self.secret = FormatAutomaton([s for k, s in enumerate(credentials) if k % 3])
         self.plain = FormatAutomaton(ordinary)
         likely = sorted(self.secret.likelihood(s) for s in credentials[::3])
         self.least = likely[len(likely) // 100] - 0.25
+        # length is part of a format: nearly all credentials have this many characters or more
+        self.shortest = max(SHORTEST, sorted(map(len, credentials))[len(credentials) // 100])
         clear = sorted(self.secret.follow(s)[0] - self.plain.follow(s)[0] for s in credentials[::3])
-        self.evidence = max(EVIDENCE, 0.5 * clear[len(clear) // 20])
+        self.evidence = max(EVIDENCE, 0.75 * clear[len(clear) // 20])
 
     def secrets_in(self, run: str) -> list[tuple[int, int]]:
         """Start and end of all that looks like a learned credential in an unbroken run of credential characters.
@@ -160,20 +165,12 @@ class SecretFormats:
         with those before it while they speak for a credential, and what lies
         behind the highest sum is judged anew.
         """
-        if self.secret is None or len(run) < SHORTEST:
+        if self.secret is None or len(run) < self.shortest:
             return []
-        found = self.judged.get(run)
-        if found is None:
-            if len(self.judged) >= REMEMBERED:
-                self.judged.clear()
-            found = self.judged[run] = self._search(run)
-        return found
-
-    def _search(self, run: str) -> list[tuple[int, int]]:
         found, start, end, best, total, read, states = [], 0, 0, 0.0, 0.0, 0, (0, 0)
 
         def close() -> None:
-            if best >= self.evidence and end - start >= SHORTEST and self.secret.likelihood(run[start:end]) >= self.least:
+            if best >= self.evidence and end - start >= self.shortest and self.secret.likelihood(run[start:end]) >= self.least:
                 found.append((start, end))
 
         for part in PARTS.finditer(run):
@@ -191,18 +188,19 @@ class SecretFormats:
         return found
 
 
-def learn_formats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", limit: int = 3000,
-                  sample: int = 5000) -> SecretFormats:
+def learn_formats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", limit: int = 1000,
+                  sample: int = 2000) -> SecretFormats:
     """Learn secret formats from the credentials that the fixed patterns label in the documents.
 
     At most ``limit`` different credentials of all documents are used.  Ordinary
-    strings come from ``sample`` documents: a third of ``limit`` each of those
-    with digits, with capitals and with neither, as the first two are rare but
-    nearest to credentials.  Those with the smallest hashes are taken, and of each
-    its first ``LEARNED`` characters.
+    strings come from ``sample`` documents: at most ``limit`` each of those with
+    digits, with capitals and with neither, as the first two are rare but nearest
+    to credentials.  Those with the smallest hashes are taken, and of each its
+    first ``LEARNED`` characters.
     """
     def strings(rows: DataFrame, pattern: str) -> DataFrame:
-        found = rows.select(F.explode(F.regexp_extract_all(text_column, F.lit(pattern), F.lit(0))).alias("s"))
+        # the outer form keeps Spark from searching each text twice, first for whether it has a match
+        found = rows.select(F.explode_outer(F.regexp_extract_all(text_column, F.lit(pattern), F.lit(0))).alias("s"))
         value = F.regexp_extract("s", ASSIGN, 2)
         return found.select(F.left(F.when(value != "", value).otherwise(F.col("s")), F.lit(LEARNED)).alias("string"),
                             (value != "").alias("assigned")).where(F.length("string") >= SHORTEST)
@@ -213,11 +211,11 @@ def learn_formats(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     credentials = chosen(strings(docs, f"{ASSIGN}|{ACCESS.pattern}|{HEX.pattern}"), limit)
     key = F.col(id_column)
     some = docs.select(key.alias("id")).orderBy(F.xxhash64("id"), "id").limit(sample).distinct()
-    words = strings(docs.join(F.broadcast(some), key == some.id, "left_semi"), f"{ASSIGN}|{RUN}").where(
-        ~F.col("assigned") & ~F.col("string").rlike(f"{ACCESS.pattern}|{HEX.pattern}"))
+    words = materialize(strings(docs.join(F.broadcast(some), key == some.id, "left_semi"), f"{ASSIGN}|{RUN}").where(
+        ~F.col("assigned") & ~F.col("string").rlike(f"{ACCESS.pattern}|{HEX.pattern}")).select("string").distinct(), "words")
     digits, capitals = F.col("string").rlike("[0-9]"), F.col("string").rlike("[A-Z]")
     kinds = [digits, ~digits & capitals, ~digits & ~capitals]
-    return SecretFormats(credentials, [s for kind in kinds for s in chosen(words.where(kind), limit // 3)])
+    return SecretFormats(credentials, [s for kind in kinds for s in chosen(words.where(kind), limit)])
 
 
 def find_secrets(text: str, formats: SecretFormats | None = None) -> list[Span]:
@@ -226,15 +224,19 @@ def find_secrets(text: str, formats: SecretFormats | None = None) -> list[Span]:
     ``assign`` is a value of 8 characters or more given to a credential's name,
     ``access`` a cloud access key, ``hex`` a run of 32 or more hexadecimal
     digits, ``format`` anything else of 8 characters or more that looks like the
-    learned credentials, also beside these in one unbroken run.
+    learned credentials and is as long, also beside these in one unbroken run.
     Positions are code points, the end exclusive.
     """
     spans: list[Span] = []
     if ":" in text or "=" in text:
         spans = [("assign", *m.span()) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 8]
     others, assigned = [], spans
+    shortest = 16 if formats is None else min(16, formats.shortest)  # of any kind that is sought here
+    harmless = formats.harmless if formats is not None and not assigned else set()
     for run in RUNS.finditer(text):
         string = run[0]
+        if string in harmless or len(string) < shortest:
+            continue
         start, end = run.span()
         fixed = []
         if end - start >= 16:
@@ -245,7 +247,12 @@ def find_secrets(text: str, formats: SecretFormats | None = None) -> list[Span]:
             continue
         taken = fixed + [s for s in assigned if s[1] < end and start < s[2]] if assigned else fixed
         if not taken:
-            others += [("format", start + a, start + b) for a, b in formats.secrets_in(string)]
+            found = formats.secrets_in(string)
+            others += [("format", start + a, start + b) for a, b in found]
+            if not found and not assigned:
+                if len(harmless) >= REMEMBERED:
+                    harmless.clear()
+                harmless.add(string)
             continue
         at = start
         for a, b in [*sorted((a, b) for _, a, b in taken), (end, end)]:  # what lies between the fixed spans
