@@ -7,9 +7,10 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quakeset import contract as C
-from quakeset.operators import signals
+from quakeset.operators import events, signals
 from quakeset.operators.events import match_events
 from quakeset.plans import archive, studies
 from quakeset.sources import store
@@ -131,3 +132,21 @@ def test_chosen_records_fit_the_target_best(spark):
     rows = sorted(found.collect(), key=lambda r: r["rank"])
     assert [(r.event_id, r.station_id) for r in rows] == [key[1:] for _, key, _ in best] and rows[0].station_id == "half"
     assert [(r.scale, r.misfit) for r in rows] == [pytest.approx((scale, misfit), abs=1e-9) for misfit, _, scale in best]
+
+
+def test_places_in_reach_meet_in_few_cells(spark):
+    rng = random.Random(6)
+    rows = [(k, rng.choice([-90.0, 0.0, 89.9995, 41.0]) + rng.uniform(0, 5e-4), rng.choice([-180.0, 0.0, 179.9995]) + rng.uniform(0, 5e-4)) for k in range(80)]
+    places = spark.createDataFrame(rows, "k int, lat double, lon double")
+    reached = events.in_reached_cells(places, 0.201, 0.1)
+    assert reached.count() <= 8 * len(rows)
+    pairs = reached.select("x", "y", "z", F.col("k").alias("other")).join(events.in_own_cell(places, 0.201), ["x", "y", "z"]).select("k", "other").collect()
+    near = {(a[0], b[0]) for a in rows for b in rows if metres(a[1:], b[1:]) <= 100}
+    assert len(pairs) == len(set(pairs)) and near <= {tuple(p) for p in pairs} and len(near) > len(rows)
+
+
+def test_repeated_events_are_not_gathered(spark):
+    data = table(spark, [good_row(k, dataset="ab"[k % 2], event_id=f"e{k}") for k in range(4)])
+    matches = match_events(data)
+    matches.collect()
+    assert "Broadcast" not in matches._jdf.queryExecution().executedPlan().toString()
