@@ -1,6 +1,8 @@
 """Publishing round trips, incremental reruns and the streaming ingestion."""
 
 from dataclasses import replace
+from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -166,3 +168,15 @@ def test_custom_source_publishes_the_same_metadata(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     assert sorted(map(tuple, runs.harmonize_custom_source(spark, root).collect()), key=str) == sorted(
         map(tuple, runs.harmonize_knet(spark, root).collect()), key=str)
+
+
+def test_arrivals_are_counted_in_one_batch(spark, tmp_path):
+    start, rows = datetime(2020, 1, 1), 12
+    for source in ("esm", "knet", "nga"):
+        files = [(f"/{source}/e{k % 2}/f{k}_1", start, k, b"") for k in range(rows)]
+        spark.createDataFrame(files, "path string, modified timestamp, length long, content binary").repartition(6) \
+            .write.parquet(str(tmp_path / f"{source}_files.parquet"))
+    counts = arrivals.stream_file_arrivals(spark, str(tmp_path))
+    commits = Path(counts.inputFiles()[0].removeprefix("file:")).parents[1] / "checkpoint" / "commits"
+    written = [p.name for p in commits.iterdir() if p.name.isdigit()]
+    assert sum(r.n_files for r in counts.collect()) == 3 * rows and len(written) == 1
