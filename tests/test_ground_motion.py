@@ -5,11 +5,14 @@ import random
 from datetime import datetime, timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import types as T
 
 from quakeset.operators import spectra
 from quakeset.operators.event_terms import pga_event_terms
 from quakeset.operators.events import match_events
+from quakeset.plans import adapter
 
 
 @pytest.mark.parametrize("period", [0.1, 0.5, 5.0])
@@ -127,3 +130,24 @@ def test_event_terms_match_a_dense_solver(spark):
         assert r.spread == pytest.approx(math.sqrt((own ** 2).mean()), abs=1e-6)
     for dataset in ("flat", "line"):
         assert tuple(found[dataset, "x"])[2:] == (5, None, None, None, None)
+
+
+class Rows:
+    """Stands for a table and hands out the function that would run over its batches."""
+
+    def __init__(self, schema):
+        self.schema, self.columns = schema, schema.names
+
+    def select(self, *columns):
+        return self
+
+    def mapInArrow(self, run, schema):
+        return run
+
+
+def test_decoded_files_leave_a_few_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"path": [f"f{k}" for k in range(100)], "content": [b"1 2"] * 100})
+    decode = adapter.python_decoder(lambda path, content: (0.01, [float(x) for x in content.split()]), with_samples=True)
+    found = list(decode(Rows(T.StructType().add("path", "string").add("content", "binary")))(iter([batch])))
+    assert [p for b in found for p in b.column("path").to_pylist()] == batch.column("path").to_pylist()
+    assert max(b.num_rows for b in found) <= 16
