@@ -5,9 +5,11 @@ All file contents below are made up for the tests.
 
 import datetime as dt
 import io
+import time
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quakeset.sources import decoders
@@ -145,3 +147,12 @@ def test_scan_catalog_with_preamble(spark, tmp_path):
     assert df.columns == ["Site Code", "VS30", "VS30  "]
     rows = sorted(tuple(r) for r in df.collect())
     assert rows == [("ABC001", "300.5", "NA"), ("ABC002", None, "250")]
+
+
+def test_header_lines_are_read_once(spark):
+    lines = [f"KEY_{k % 2900}: value {k}" for k in range(3000)] + ["DATA_CITATION: none"]
+    table = spark.createDataFrame([("\n".join(lines),)], "head string").repartition(1)
+    start = time.perf_counter()
+    found = table.select(decoders.esm_header_map(F.col("head")).alias("header")).first().header
+    assert found == {f"KEY_{k % 2900}": f"value {k}" for k in range(3000)}
+    assert time.perf_counter() - start < 20
