@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import types as T
 
-from quakeset.operators import spectra
+from quakeset.operators import signals, spectra
 from quakeset.operators.event_terms import pga_event_terms
 from quakeset.operators.events import match_events
 from quakeset.plans import adapter
@@ -145,6 +145,14 @@ class Rows:
         return run
 
 
+def test_series_leave_a_few_rows_at_a_time():
+    types = T.StructType().add("dt", "double").add("samples", T.ArrayType(T.DoubleType())).add("low", "double").add("high", "double")
+    batch = pa.RecordBatch.from_pydict({"dt": [0.01] * 100, "samples": [[float(k), 1.0, 2.0] for k in range(100)],
+                                        "low": [0.1] * 100, "high": [20.0] * 100})
+    sizes = [b.num_rows for b in signals.ground_motion(Rows(types))(iter([batch]))]
+    assert sum(sizes) == 100 and max(sizes) <= 16
+
+
 def test_decoded_files_leave_a_few_at_a_time():
     batch = pa.RecordBatch.from_pydict({"path": [f"f{k}" for k in range(100)], "content": [b"1 2"] * 100})
     decode = adapter.python_decoder(lambda path, content: (0.01, [float(x) for x in content.split()]), with_samples=True)
