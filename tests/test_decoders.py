@@ -5,6 +5,7 @@ All file contents below are made up for the tests.
 
 import datetime as dt
 import io
+import re
 import time
 import zipfile
 
@@ -12,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quakeset.plans import runs
 from quakeset.sources import decoders
 from quakeset.sources.files import scan_archives
 
@@ -156,3 +158,11 @@ def test_header_lines_are_read_once(spark):
     found = table.select(decoders.esm_header_map(F.col("head")).alias("header")).first().header
     assert found == {f"KEY_{k % 2900}": f"value {k}" for k in range(3000)}
     assert time.perf_counter() - start < 20
+
+
+def test_durations_decode_no_file_twice(spark, tmp_path):
+    for name in ("esm", "knet", "nga"):
+        files(spark, [("/archive/e1/made-up.txt", b"")]).write.parquet(str(tmp_path / f"{name}_files.parquet"))
+    plan = runs.record_durations(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    nodes = re.split(r"\n[ :]*[+:]- ", plan)
+    assert len(nodes) > 10 and not [node for node in nodes if node.startswith("Filter") and "regexp_extract_all" in node]
