@@ -166,3 +166,35 @@ def test_durations_decode_no_file_twice(spark, tmp_path):
     plan = runs.record_durations(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
     nodes = re.split(r"\n[ :]*[+:]- ", plan)
     assert len(nodes) > 10 and not [node for node in nodes if node.startswith("Filter") and "regexp_extract_all" in node]
+
+
+def test_looking_for_other_characters_takes_less_than_reading_the_numbers(spark, tmp_path):
+    body = "-12.5e-3 \n" * 100_000
+    spark.createDataFrame([(body,)] * 20, "body string").repartition(1).write.parquet(str(tmp_path / "bodies"))
+    table = spark.read.parquet(str(tmp_path / "bodies"))
+
+    def seconds(value):
+        taken = []
+        for _ in range(3):
+            start = time.perf_counter()
+            assert table.select(F.count_if(value)).first()[0] == 20
+            taken.append(time.perf_counter() - start)
+        return min(taken)
+
+    words = F.size(F.regexp_extract_all("body", F.lit(r"\S+"), 0)) == 100_000
+    assert seconds(decoders.only_numbers(F.col("body"))) < 1.5 * seconds(words)
+
+
+def test_blanks_of_any_kind_part_numbers(spark):
+    heads = {"esm": "SAMPLING_INTERVAL_S: 0.5\n", "knet": "Sampling Freq(Hz) 2Hz\nScale Factor 100(gal)/1\nMemo.\n"}
+    names = {"esm": "/a/e{}/IT.AAA..HNN.D.ASC", "knet": "/a/e{}/AAA001.EW"}
+    decode = {"esm": lambda f: decoders.ingest_dyna(f, with_samples=True), "knet": lambda f: decoders.ingest_knet(f, with_samples=True)}
+    # made-up bodies: those with None can't be read
+    bodies = {" 1\t-2 \x0b.5\f\r\n+3. \n": [1.0, -2.0, 0.5, 3.0], "": [], " \n ": [], "-0.0": [0.0], "1 - 2": None, "1d 2": None,
+              "NaN 1": None, "1\x002": None, "1\u00a02": None}
+    for kind, head in heads.items():
+        found = decode[kind](files(spark, [(names[kind].format(k), (head + body).encode()) for k, body in enumerate(bodies)])).collect()
+        assert {row.path: row.samples for row in found} == {names[kind].format(k): want for k, want in enumerate(bodies.values())}
+        for row in found:
+            assert row.peak == (max(map(abs, row.samples)) if row.samples else None)
+            assert (row.error == "parse_error") == (row.samples is None)
