@@ -31,6 +31,18 @@ def test_oscillator_follows_the_closed_solution_of_a_sine(period):
     assert np.abs(found - exact).max() < 2e-5 * np.abs(exact).max()
 
 
+def test_oscillators_of_all_periods_move_together(monkeypatch):
+    ground, calls = np.random.default_rng(5).normal(size=(2, 700)), []
+    alone = {period: spectra.relative_displacement(ground, 0.01, period) * (2 * math.pi / period) ** 2 for period in (0.1, 0.5, 5.0)}
+    move = spectra.relative_displacements
+    monkeypatch.setattr(spectra, "relative_displacements", lambda *args: calls.append(1) or move(*args))
+    found = spectra.spectrum(*ground, 0.01, (0.5, 0.0, 5.0, 0.1))
+    assert len(calls) == 1 and [row[0] for row in found] == [0.5, 0.0, 5.0, 0.1]
+    for period, _, largest in found:
+        by_angle = spectra.largest_by_direction(alone.get(period, ground))
+        assert largest == pytest.approx(by_angle.max(), rel=1e-12)
+
+
 @pytest.mark.parametrize("samples", [1, 2, 3, 10, 1000])
 def test_blocks_give_the_same_as_single_steps(samples):
     ground = np.random.default_rng(samples).normal(size=(2, samples))
