@@ -165,7 +165,7 @@ def test_durations_decode_no_file_twice(spark, tmp_path):
         files(spark, [("/archive/e1/made-up.txt", b"")]).write.parquet(str(tmp_path / f"{name}_files.parquet"))
     plan = runs.record_durations(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
     nodes = re.split(r"\n[ :]*[+:]- ", plan)
-    assert len(nodes) > 10 and not [node for node in nodes if node.startswith("Filter") and "regexp_extract_all" in node]
+    assert len(nodes) > 10 and not [node for node in nodes if node.startswith("Filter") and ("regexp_extract_all" in node or "parts(" in node)]
 
 
 def test_looking_for_other_characters_takes_less_than_reading_the_numbers(spark, tmp_path):
@@ -198,3 +198,9 @@ def test_blanks_of_any_kind_part_numbers(spark):
         for row in found:
             assert row.peak == (max(map(abs, row.samples)) if row.samples else None)
             assert (row.error == "parse_error") == (row.samples is None)
+
+
+@pytest.mark.parametrize("decode", [decoders.ingest_dyna, decoders.ingest_knet, decoders.ingest_at2])
+def test_numbers_are_read_once_and_in_arrow_batches(spark, decode):
+    plan = decode(files(spark, [])).select("path", "peak", "error")._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract_all" not in plan and plan.count("parts(") == 1
