@@ -87,3 +87,8 @@ def test_other_sources_do_not_depend_on_partitioning(spark, data_dir, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == b
+
+
+def test_esm_records_are_stored_before_their_keys_are_checked(spark, data_dir):
+    read = runs._esm_backfilled(spark, f"{data_dir}/sf0.001").inputFiles()
+    assert any("/esm-records-" in path for path in read)
