@@ -89,6 +89,12 @@ def test_other_sources_do_not_depend_on_partitioning(spark, data_dir, job):
     assert a == b
 
 
+@pytest.mark.parametrize("job", [runs.esm_job, runs.knet_job, runs.nga_job])
+def test_samples_come_from_the_first_decoding(spark, data_dir, job):
+    read = job(spark, f"{data_dir}/sf0.001").samples(None).inputFiles()
+    assert read and not [path for path in read if "_files.parquet" in path]
+
+
 def test_esm_records_are_stored_before_their_keys_are_checked(spark, data_dir):
     read = runs._esm_backfilled(spark, f"{data_dir}/sf0.001").inputFiles()
     assert any("/esm-records-" in path for path in read)
