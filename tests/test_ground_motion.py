@@ -43,6 +43,13 @@ def test_oscillators_of_all_periods_move_together(monkeypatch):
         assert largest == pytest.approx(by_angle.max(), rel=1e-12)
 
 
+def test_one_complex_factor_carries_an_oscillator(monkeypatch):
+    ground, step = np.random.default_rng(6).normal(size=(2, 500)), spectra.oscillator
+    expected = spectra.relative_displacement(ground, 0.01, 0.5)
+    monkeypatch.setattr(spectra, "oscillator", lambda *args: (np.full((2, 2), np.nan), step(*args)[1]))
+    assert spectra.relative_displacement(ground, 0.01, 0.5) == pytest.approx(expected, abs=1e-12)
+
+
 @pytest.mark.parametrize("samples", [1, 2, 3, 10, 1000])
 def test_blocks_give_the_same_as_single_steps(samples):
     ground = np.random.default_rng(samples).normal(size=(2, samples))
