@@ -89,6 +89,23 @@ def test_other_sources_do_not_depend_on_partitioning(spark, data_dir, job):
     assert a == b
 
 
+def test_repeated_update_stores_no_samples(spark, data_dir, monkeypatch):
+    root, job, kept = f"{data_dir}/sf0.001", runs.esm_job, []
+    monkeypatch.setattr(runs, "esm_job", lambda *args, keep_samples=True: kept.append(keep_samples) or job(*args, keep_samples=keep_samples))
+    runs.incremental_update_esm(spark, root)
+    assert kept == [True, False]
+
+
+def test_samples_decoded_again_equal_those_kept(spark, data_dir):
+    kept, again = (runs.esm_job(spark, f"{data_dir}/sf0.01", keep_samples=keep).samples for keep in (True, False))
+    expected = {row.path: row for row in kept(None).collect()}
+    assert {row.path: row for row in again(None).where("samples IS NOT NULL").collect()} == expected
+    # loose files and members of archives
+    some = sorted(expected, key=lambda path: (".zip/" not in path, path))[:3] + sorted(expected)[-3:]
+    wanted = spark.createDataFrame([(path,) for path in some], "path string")
+    assert {row.path: row for row in again(wanted).collect()} == {path: expected[path] for path in some}
+
+
 @pytest.mark.parametrize("job", [runs.esm_job, runs.knet_job, runs.nga_job])
 def test_samples_come_from_the_first_decoding(spark, data_dir, job):
     read = job(spark, f"{data_dir}/sf0.001").samples(None).inputFiles()
