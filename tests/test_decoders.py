@@ -204,3 +204,8 @@ def test_blanks_of_any_kind_part_numbers(spark):
 def test_numbers_are_read_once_and_in_arrow_batches(spark, decode):
     plan = decode(files(spark, [])).select("path", "peak", "error")._jdf.queryExecution().optimizedPlan().toString()
     assert "regexp_extract_all" not in plan and plan.count("parts(") == 1
+
+
+def test_reading_numbers_makes_no_object_for_each(monkeypatch):
+    monkeypatch.setattr(decoders, "float", None, raising=False)
+    assert decoders.read_numbers(" 1.5\n-2e-3 .25\t7\r\n").tolist() == [1.5, -0.002, 0.25, 7.0]
