@@ -209,3 +209,9 @@ def test_numbers_are_read_once_and_in_arrow_batches(spark, decode):
 def test_reading_numbers_makes_no_object_for_each(monkeypatch):
     monkeypatch.setattr(decoders, "float", None, raising=False)
     assert decoders.read_numbers(" 1.5\n-2e-3 .25\t7\r\n").tolist() == [1.5, -0.002, 0.25, 7.0]
+
+
+@pytest.mark.parametrize("decode", [decoders.ingest_dyna, decoders.ingest_knet, decoders.ingest_at2])
+def test_largest_number_comes_with_the_numbers(spark, decode):
+    plan = decode(files(spark, []))._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search("array_(max|min|contains)\\(_?(values|parts)", plan)
